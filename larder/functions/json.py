@@ -27,6 +27,11 @@ def is_json_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
+def is_valid_payload(text: Column | str) -> Column:
+    """True when the text is a well-formed JSON object (parsed without extracting fields)."""
+    return is_json_object(parse_payload(text, T.StructType([])))
+
+
 def payload_field(parsed: Column, path: str) -> Column:
     """A (possibly nested) payload field, e.g. ``user.id``; NULL when missing or JSON null."""
     out = parsed
