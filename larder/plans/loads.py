@@ -328,21 +328,22 @@ def write_settlement(wh: Warehouse, rows: DataFrame, cursor) -> _dt.datetime | N
 def fold_settlement(wh: Warehouse, increment: DataFrame, cursor) -> _dt.datetime | None:
     """Add an increment's six measures to the stored rows of the dates it touches.
 
-    Unmatched increment rows are inserted and stored names are kept. The merged dates
-    are checkpointed, which cuts the read of the table about to be rewritten, and then
-    replace their partitions. The cursor advances to the latest order time folded in.
+    Unmatched increment rows are inserted and stored names are kept. The increment is
+    checkpointed once (it is read for its cursor and for the merge), the merged dates
+    are checkpointed too, which cuts the read of the table about to be rewritten, and
+    then replace their partitions. The cursor advances to the latest order folded in.
     """
-    touched = increment.select("settlement_date").distinct()
-    observed, obs = _observe(increment, batch_max=F.max("last_order_ts"), rows=F.count(F.lit(1)))
+    inc = increment.checkpoint(eager=True)
+    stats = inc.agg(F.max("last_order_ts").alias("batch_max"), F.count(F.lit(1)).alias("rows")).first()
+    if not stats["rows"]:
+        return cursor
+    touched = inc.select("settlement_date").distinct()
     stored = read_settlement(wh).join(touched, "settlement_date", "left_semi")
     merged = merge_additive(
-        stored, observed.select(*schemas.SETTLEMENT.fieldNames()), SETTLEMENT_KEYS, list(schemas.SETTLEMENT_MEASURES)
+        stored, inc.select(*schemas.SETTLEMENT.fieldNames()), SETTLEMENT_KEYS, list(schemas.SETTLEMENT_MEASURES)
     ).checkpoint(eager=True)
-    stats = obs.get
-    if not stats.get("rows"):
-        return cursor
     wh.overwrite_partitions("dm_settlement_report", merged.select(*SETTLEMENT_STORED.fieldNames()), ["settlement_date"])
-    new_cursor = advance(cursor, stats.get("batch_max"))
+    new_cursor = advance(cursor, stats["batch_max"])
     wh.write_cursors([Cursor("dm_settlement_report", new_cursor, None, None)])
     return new_cursor
 
