@@ -22,6 +22,17 @@ def parse_payload(text: Column | str, schema: T.StructType) -> Column:
     return F.from_json(col, with_corrupt, _OPTIONS)
 
 
+def with_parsed(df, text: str, schema: T.StructType, name: str = "_p"):
+    """``df`` plus the parsed payload as struct column ``name``, parsed exactly once.
+
+    The parse sits inside a one-element ``inline`` generator. Catalyst does not push
+    filters on generated columns below the generator, so a filter on a payload field
+    (validity, status, key) cannot copy the parse into the filter and run it again.
+    """
+    one = F.array(F.struct(parse_payload(text, schema).alias(name)))
+    return df.select("*", F.inline(one))
+
+
 def is_json_object(parsed: Column) -> Column:
     """True when the parsed payload was a well-formed JSON object."""
     return parsed.isNotNull() & parsed[CORRUPT].isNull()

@@ -112,8 +112,21 @@ QUARANTINE_STORED = T.StructType(
 )
 
 
-def quarantine_invalid(wh: Warehouse, table_name: str, env: DataFrame, payload_col: str) -> None:
-    """Append payloads that are not JSON objects to the quarantine table."""
+def count_invalid(parsed: DataFrame) -> tuple[DataFrame, Observation]:
+    """Observe how many parsed rows are not JSON objects while the load runs."""
+    return _observe(parsed, invalid=F.count(F.when(~F.col("valid"), F.lit(1))))
+
+
+def quarantine_invalid(
+    wh: Warehouse, table_name: str, env: DataFrame, payload_col: str, seen: Observation | None = None
+) -> None:
+    """Append payloads that are not JSON objects to the quarantine table.
+
+    With ``seen`` (an observation from ``count_invalid`` on the same batch) the extra
+    pass over the batch only runs when the load actually met invalid payloads.
+    """
+    if seen is not None and not seen.get.get("invalid"):
+        return
     bad = env.where(~is_valid_payload(payload_col)).select(
         F.lit(table_name).alias("table_name"),
         F.lit("invalid_json").alias("problem"),
@@ -129,13 +142,14 @@ def load_dim_users(stg: Staging, wh: Warehouse) -> Load:
     """Upsert users staged after the cursor; a match overwrites name and login, even with NULL."""
     cursor = wh.cursor_ts("dm_users")
     batch = cursor_filter(stg.users, "update_ts", cursor)
-    quarantine_invalid(wh, "ordersystem_users", batch, "object_value")
-    delta = dims.dim_users(shred.users(batch))
+    parsed, seen = count_invalid(shred.users(batch))
+    delta = dims.dim_users(parsed)
     keyed = delta.select(surrogate_key("user_id").alias("id"), *delta.columns)
     stored = wh.read_snapshot("dm_users", STORED_USERS)
     merged = merge_upsert(stored, keyed, ["user_id"], ["user_name", "user_login", "update_ts"], ACTION)
     cursor = _commit_snapshot(wh, "dm_users", merged, "update_ts", cursor)
-    return Load(wh.read_snapshot("dm_users", STORED_USERS), delta, cursor)
+    quarantine_invalid(wh, "ordersystem_users", batch, "object_value", seen)
+    return Load(wh.read_snapshot("dm_users", STORED_USERS), dims.dim_users(shred.users(batch)), cursor)
 
 
 def load_dim_restaurants(stg: Staging, wh: Warehouse) -> Load:
@@ -257,8 +271,7 @@ def load_fact_deliveries(stg: Staging, wh: Warehouse) -> Load:
     with a NULL link and also returned as rejects.
     """
     cursor = wh.cursor_ts("fct_deliveries")
-    parsed = shred.deliveries(stg.deliveries)
-    quarantine_invalid(wh, "deliveries", stg.deliveries, "object_value")
+    parsed, seen = count_invalid(shred.deliveries(stg.deliveries))
     batch = cursor_filter(parsed, "payload_order_ts", cursor)
     first = facts.first_deliveries(batch)
     first, read_obs = _observe(first, read_max=F.max("payload_order_ts"))
@@ -268,6 +281,7 @@ def load_fact_deliveries(stg: Staging, wh: Warehouse) -> Load:
     stored = wh.read_appended("fct_deliveries", STORED_DELIVERIES)
     _, inserted = merge_insert_absent(stored, delta, ["delivery_id"])
     cursor = _commit_append(wh, "fct_deliveries", inserted, "order_ts", cursor, read_obs)
+    quarantine_invalid(wh, "deliveries", stg.deliveries, "object_value", seen)
     table = wh.read_appended("fct_deliveries", STORED_DELIVERIES)
     return Load(table, inserted, cursor, facts.unmatched_deliveries(table))
 
@@ -337,11 +351,14 @@ def fold_settlement(wh: Warehouse, increment: DataFrame, cursor) -> _dt.datetime
     stats = inc.agg(F.max("last_order_ts").alias("batch_max"), F.count(F.lit(1)).alias("rows")).first()
     if not stats["rows"]:
         return cursor
-    touched = inc.select("settlement_date").distinct()
-    stored = read_settlement(wh).join(touched, "settlement_date", "left_semi")
-    merged = merge_additive(
-        stored, inc.select(*schemas.SETTLEMENT.fieldNames()), SETTLEMENT_KEYS, list(schemas.SETTLEMENT_MEASURES)
-    ).checkpoint(eager=True)
+    if wh.exists("dm_settlement_report"):
+        touched = inc.select("settlement_date").distinct()
+        stored = read_settlement(wh).join(touched, "settlement_date", "left_semi")
+        merged = merge_additive(
+            stored, inc.select(*schemas.SETTLEMENT.fieldNames()), SETTLEMENT_KEYS, list(schemas.SETTLEMENT_MEASURES)
+        ).checkpoint(eager=True)
+    else:
+        merged = inc
     wh.overwrite_partitions("dm_settlement_report", merged.select(*SETTLEMENT_STORED.fieldNames()), ["settlement_date"])
     new_cursor = advance(cursor, stats["batch_max"])
     wh.write_cursors([Cursor("dm_settlement_report", new_cursor, None, None)])
@@ -354,15 +371,15 @@ def refresh_ledger_month(wh: Warehouse, month_rows: DataFrame, now: _dt.datetime
     The seven measures are replaced and a stored courier name is kept. Only the months
     present are rewritten, so repeating a refresh changes nothing.
     """
-    stored = read_ledger(wh)
-    months = month_rows.select("settlement_year", "settlement_month").distinct()
-    stored_months = stored.join(months, ["settlement_year", "settlement_month"], "left_semi")
     computed = month_rows.select(*schemas.LEDGER.fieldNames())
-    merged = merge_upsert(stored_months, computed, LEDGER_KEYS, list(schemas.LEDGER_MEASURES))
+    if wh.exists("dm_courier_ledger"):
+        months = month_rows.select("settlement_year", "settlement_month").distinct()
+        stored = read_ledger(wh).join(months, ["settlement_year", "settlement_month"], "left_semi")
+        merged = merge_upsert(stored, computed, LEDGER_KEYS, list(schemas.LEDGER_MEASURES)).checkpoint(eager=True)
+    else:
+        merged = computed
     wh.overwrite_partitions(
-        "dm_courier_ledger",
-        merged.checkpoint(eager=True).select(*LEDGER_STORED.fieldNames()),
-        ["settlement_year", "settlement_month"],
+        "dm_courier_ledger", merged.select(*LEDGER_STORED.fieldNames()), ["settlement_year", "settlement_month"]
     )
     run_time = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     wh.write_cursors([Cursor("dm_courier_ledger", run_time, None, None)])

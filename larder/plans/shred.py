@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.functions.json import int_from_text, is_json_object, parse_payload, ts_from_text
+from larder.functions.json import int_from_text, is_json_object, ts_from_text, with_parsed
 
 _P = "_p"
 
@@ -19,7 +19,7 @@ _P = "_p"
 def users(env: DataFrame) -> DataFrame:
     """id, object_id, update_ts, valid, name, login."""
     p = F.col(_P)
-    return env.withColumn(_P, parse_payload("object_value", schemas.USER)).select(
+    return with_parsed(env, "object_value", schemas.USER, _P).select(
         "id",
         "object_id",
         "update_ts",
@@ -32,7 +32,7 @@ def users(env: DataFrame) -> DataFrame:
 def restaurants(env: DataFrame) -> DataFrame:
     """id, object_id, update_ts (envelope), valid, restaurant_id, name, version_ts (payload), menu."""
     p = F.col(_P)
-    return env.withColumn(_P, parse_payload("object_value", schemas.RESTAURANT)).select(
+    return with_parsed(env, "object_value", schemas.RESTAURANT, _P).select(
         "id",
         "object_id",
         "update_ts",
@@ -80,7 +80,7 @@ def orders(env: DataFrame) -> DataFrame:
     bonus_grant, item_count.
     """
     p = F.col(_P)
-    return env.withColumn(_P, parse_payload("object_value", schemas.ORDER)).select(
+    return with_parsed(env, "object_value", schemas.ORDER, _P).select(
         "id",
         "object_id",
         F.col("update_ts").alias("staged_ts"),
@@ -107,7 +107,7 @@ def final_orders(parsed_orders: DataFrame) -> DataFrame:
 def bonus_events(env: DataFrame) -> DataFrame:
     """id, event_ts, event_type, valid, user_id, order_id, product_payments."""
     p = F.col(_P)
-    return env.withColumn(_P, parse_payload("event_value", schemas.BONUS_EVENT)).select(
+    return with_parsed(env, "event_value", schemas.BONUS_EVENT, _P).select(
         "id",
         "event_ts",
         "event_type",
@@ -156,7 +156,7 @@ def bonus_lines(events_env: DataFrame) -> DataFrame:
 def couriers(env: DataFrame) -> DataFrame:
     """id, courier_id (envelope), valid, payload_id, name."""
     p = F.col(_P)
-    return env.withColumn(_P, parse_payload("object_value", schemas.COURIER)).select(
+    return with_parsed(env, "object_value", schemas.COURIER, _P).select(
         "id",
         "courier_id",
         is_json_object(p).alias("valid"),
@@ -172,7 +172,7 @@ def deliveries(env: DataFrame) -> DataFrame:
     payload_order_ts, rate, tip_sum.
     """
     p = F.col(_P)
-    return env.withColumn(_P, parse_payload("object_value", schemas.DELIVERY)).select(
+    return with_parsed(env, "object_value", schemas.DELIVERY, _P).select(
         "order_ts",
         "object_value",
         is_json_object(p).alias("valid"),

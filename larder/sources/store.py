@@ -20,7 +20,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.config import run_stamp
@@ -134,6 +133,14 @@ class Warehouse:
         """Write rows as a new version of an append-only table."""
         return self.write_snapshot(table, df)
 
+    def exists(self, table: str) -> bool:
+        """Whether a partitioned table has been written."""
+        try:
+            self.spark.read.schema(T.StructType([T.StructField("_x", T.StringType())])).parquet(self.path(table))
+            return True
+        except AnalysisException:
+            return False
+
     def read_partitioned(self, table: str, schema: T.StructType) -> DataFrame:
         """A partitioned table (marts, staging); empty if never written."""
         try:
@@ -157,10 +164,3 @@ class Warehouse:
             writer = writer.partitionBy(*partition_cols)
         writer.parquet(self.path(table))
 
-
-def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def with_version_column(df: DataFrame, version: str) -> DataFrame:
-    return df.withColumn("version", F.lit(version))
