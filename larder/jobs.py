@@ -8,6 +8,7 @@ their own ``Warehouse`` instead.
 
 from __future__ import annotations
 
+import datetime as _dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -479,3 +480,57 @@ def shred_restaurant_menus(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per menu item of every staged restaurant version."""
     items = shred.menu_items(shred.restaurants(read_staging(spark, root).restaurants))
     return items.select("id", "position", "restaurant_id", "version_ts", "product_id", "product_name", "price", "category")
+
+
+# feeds and staging ---------------------------------------------------------------
+
+
+def feed_range(spark: SparkSession, root: str, start: str = "2024-04-01 00:00:00", end: str = "2024-04-08 00:00:00") -> DataFrame:
+    """Delivery records in a half-open time range of the feed, read in parallel partitions."""
+    from larder.sources import feed
+
+    lo, hi = _dt.datetime.fromisoformat(start), _dt.datetime.fromisoformat(end)
+    records = feed.delivery_feed(feed.feed_range(read_staging(spark, root).deliveries, lo, hi))
+    return records.select("delivery_id", "order_id", "courier_id", "order_ts", "rate", "tip_sum")
+
+
+def feed_offset_page(spark: SparkSession, root: str, offset: int = 100, limit: int = 50) -> DataFrame:
+    """One page of delivery records by offset from the date-ordered feed."""
+    from larder.sources import feed
+
+    page = feed.feed_page(feed.delivery_feed(read_staging(spark, root).deliveries), offset, limit)
+    return page.select("position", "delivery_id", "order_ts")
+
+
+def _staging_warehouse(spark: SparkSession, stg: Staging, name: str) -> Warehouse:
+    """A fresh staging area that takes over the feed cursors stored by earlier runs."""
+    wh = _warehouse(spark, name)
+    wh.import_cursors(stg.wf_settings.where(F.col("settings").isNotNull()))
+    return wh
+
+
+def stage_deliveries_day(spark: SparkSession, root: str, day: str = "2024-02-18") -> DataFrame:
+    """Stage one day of delivery records, replacing that day so reloads never duplicate."""
+    from larder.plans import staging_loads
+
+    stg = read_staging(spark, root)
+    wh = _staging_warehouse(spark, stg, "stage_deliveries_day")
+    return staging_loads.stage_deliveries_day(stg.deliveries, wh, _dt.date.fromisoformat(day))
+
+
+def stage_deliveries_since(spark: SparkSession, root: str) -> DataFrame:
+    """Stage one page of up to 50 delivery records from the stored feed cursor."""
+    from larder.plans import staging_loads
+
+    stg = read_staging(spark, root)
+    wh = _staging_warehouse(spark, stg, "stage_deliveries_since")
+    return staging_loads.stage_deliveries_since(stg.deliveries, wh)
+
+
+def stage_couriers(spark: SparkSession, root: str) -> DataFrame:
+    """Stage couriers past the stored offset of the courier feed and advance the offset."""
+    from larder.plans import staging_loads
+
+    stg = read_staging(spark, root)
+    wh = _staging_warehouse(spark, stg, "stage_couriers")
+    return staging_loads.stage_couriers(stg.couriers, wh)

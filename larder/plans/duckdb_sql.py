@@ -256,6 +256,44 @@ SELECT d.courier_id, c.courier_name, CAST(d.order_ts AS DATE) AS day, count(*) A
 FROM fact_deliveries d LEFT JOIN dim_couriers c ON c.courier_id = d.courier_id
 WHERE d.courier_id IS NOT NULL GROUP BY d.courier_id, c.courier_name, CAST(d.order_ts AS DATE)"""
 
+FEED_CTE = f"""
+feed AS (
+  SELECT order_ts, object_value, object_value->>'$.delivery_id' AS delivery_id,
+         object_value->>'$.order_id' AS order_id, object_value->>'$.courier_id' AS courier_id,
+         {_INT_TEXT.format(v="(object_value->>'$.rate')")} AS rate,
+         TRY_CAST(object_value->>'$.tip_sum' AS DECIMAL(14,2)) AS tip_sum
+  FROM (SELECT DISTINCT order_ts, object_value FROM deliveries) WHERE {_valid('object_value')}
+)"""
+FEED_FIRST_APRIL_WEEK = f"""WITH {FEED_CTE}
+SELECT delivery_id, order_id, courier_id, order_ts, rate, tip_sum FROM feed
+WHERE order_ts >= TIMESTAMP '2024-04-01 00:00:00' AND order_ts < TIMESTAMP '2024-04-08 00:00:00'"""
+FEED_PAGE_101_TO_150 = f"""WITH {FEED_CTE}
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY order_ts, delivery_id, object_value) AS position, delivery_id, order_ts FROM feed
+) WHERE position BETWEEN 101 AND 150"""
+FEED_DAY_2024_02_18 = f"""WITH {FEED_CTE}
+SELECT order_ts, delivery_id, object_value FROM feed
+WHERE order_ts >= TIMESTAMP '2024-02-18 00:00:00' AND order_ts < TIMESTAMP '2024-02-19 00:00:00'"""
+FEED_PAGE_AFTER_STORED_CURSOR = f"""WITH {FEED_CTE},
+cursor AS (
+  SELECT coalesce(max(CAST(settings->>'$.next_load_ts' AS TIMESTAMP)), TIMESTAMP '2022-01-01 00:00:00') AS c
+  FROM wf_settings WHERE entity_name = 'deliveries'
+)
+SELECT order_ts, delivery_id, object_value FROM feed, cursor WHERE order_ts >= c
+ORDER BY order_ts, delivery_id, object_value LIMIT 50"""
+COURIERS_AFTER_STORED_OFFSET = f"""
+WITH latest AS (
+  SELECT courier_id, arg_max(object_value, id) AS object_value FROM couriers GROUP BY courier_id
+),
+feed AS (
+  SELECT courier_id, object_value->>'$.name' AS courier_name, row_number() OVER (ORDER BY courier_id) AS position
+  FROM latest WHERE {_valid('object_value')}
+),
+stored AS (
+  SELECT coalesce(max(CAST(settings->>'$.offset' AS BIGINT)), 0) AS o FROM wf_settings WHERE entity_name = 'couriers'
+)
+SELECT courier_id, courier_name FROM feed, stored WHERE position > o"""
+
 # Query name -> oracle statement.
 ORACLE_SQL = {
     "dim_users": USER_DIMENSION,
@@ -280,4 +318,9 @@ ORACLE_SQL = {
     "warehouse_refresh": RESTAURANT_SETTLEMENT,
     "mart_backfill": COURIER_LEDGER,
     "mart_ledger_refresh": COURIER_LEDGER,
+    "feed_range": FEED_FIRST_APRIL_WEEK,
+    "feed_offset_page": FEED_PAGE_101_TO_150,
+    "stage_deliveries_day": FEED_DAY_2024_02_18,
+    "stage_deliveries_since": FEED_PAGE_AFTER_STORED_CURSOR,
+    "stage_couriers": COURIERS_AFTER_STORED_OFFSET,
 }

@@ -35,6 +35,11 @@ CASES = [
     (jobs.courier_delivery_counts_daily, sql.COURIER_WORK_PER_DAY),
     (jobs.warehouse_refresh, sql.RESTAURANT_SETTLEMENT),
     (jobs.mart_ledger_refresh, sql.COURIER_LEDGER),
+    (jobs.feed_range, sql.FEED_FIRST_APRIL_WEEK),
+    (jobs.feed_offset_page, sql.FEED_PAGE_101_TO_150),
+    (jobs.stage_deliveries_day, sql.FEED_DAY_2024_02_18),
+    (jobs.stage_deliveries_since, sql.FEED_PAGE_AFTER_STORED_CURSOR),
+    (jobs.stage_couriers, sql.COURIERS_AFTER_STORED_OFFSET),
 ]
 
 
