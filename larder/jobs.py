@@ -534,3 +534,73 @@ def stage_couriers(spark: SparkSession, root: str) -> DataFrame:
     stg = read_staging(spark, root)
     wh = _staging_warehouse(spark, stg, "stage_couriers")
     return staging_loads.stage_couriers(stg.couriers, wh)
+
+
+# streams -------------------------------------------------------------------------
+
+
+def _complete(df: DataFrame) -> DataFrame:
+    """A dimension that is complete before a stream starts, cut from its lineage once."""
+    return df.checkpoint(eager=True)
+
+
+def stream_incremental_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load delivery facts from staged delivery files as a resumable stream."""
+    from larder.streaming import jobs as streams
+
+    model = _model(spark, root)
+    wh, checkpoint = streams.fresh_run(spark, "stream_incremental_load")
+    stream = streams.staged_stream(spark, root, "deliveries")
+    fact = streams.stream_delivery_facts(stream, wh, checkpoint, _complete(model.orders), _complete(model.couriers))
+    return _cols(fact, schemas.FCT_DELIVERIES)
+
+
+def stream_daily_settlement(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the daily settlement current as bonus transactions stream in, late ones included."""
+    from larder.streaming import jobs as streams
+
+    model = _model(spark, root)
+    wh, checkpoint = streams.fresh_run(spark, "stream_daily_settlement")
+    stream = streams.staged_stream(spark, root, "bonussystem_events")
+    return streams.stream_daily_settlement(
+        stream, wh, checkpoint, _complete(model.orders), _complete(model.products), _complete(model.restaurants)
+    )
+
+
+def stream_stage_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Stage delivery records continuously, dropping records already staged."""
+    from larder.streaming import jobs as streams
+
+    wh, checkpoint = streams.fresh_run(spark, "stream_stage_deliveries")
+    return streams.stream_stage_deliveries(streams.staged_stream(spark, root, "deliveries"), wh, checkpoint)
+
+
+def stream_order_latest_state(spark: SparkSession, root: str) -> DataFrame:
+    """The latest known state of every order, from order versions streaming in any order."""
+    from larder.streaming import jobs as streams
+
+    wh, checkpoint = streams.fresh_run(spark, "stream_order_latest_state")
+    return streams.stream_order_latest_state(streams.staged_stream(spark, root, "ordersystem_orders"), wh, checkpoint)
+
+
+def stream_product_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Load product sales continuously from the loyalty event stream."""
+    from larder.streaming import jobs as streams
+
+    model = _model(spark, root)
+    wh, checkpoint = streams.fresh_run(spark, "stream_product_sales")
+    stream = streams.staged_stream(spark, root, "bonussystem_events")
+    sales = streams.stream_product_sales(stream, wh, checkpoint, _complete(model.orders), _complete(model.products))
+    return _cols(sales, schemas.FCT_PRODUCT_SALES)
+
+
+def stream_courier_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the monthly courier ledger current as deliveries stream in."""
+    from larder.streaming import jobs as streams
+
+    model = _model(spark, root)
+    wh, checkpoint = streams.fresh_run(spark, "stream_courier_ledger")
+    stream = streams.staged_stream(spark, root, "deliveries")
+    return streams.stream_courier_ledger(
+        stream, wh, checkpoint, _complete(model.orders), _complete(model.sales), _complete(model.couriers)
+    )

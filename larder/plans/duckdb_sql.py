@@ -294,6 +294,13 @@ stored AS (
 )
 SELECT courier_id, courier_name FROM feed, stored WHERE position > o"""
 
+ALL_STAGED_DELIVERY_RECORDS = f"WITH {FEED_CTE} SELECT order_ts, delivery_id, object_value FROM feed"
+LATEST_ORDER_STATE = f"""WITH {ORDERS_V_CTE}
+SELECT order_key, final_status, user_id, restaurant_id, update_ts, cost FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_key ORDER BY update_ts DESC NULLS LAST, staged_ts DESC, id DESC) AS rn
+  FROM orders_v WHERE order_key IS NOT NULL
+) WHERE rn = 1"""
+
 # Query name -> oracle statement.
 ORACLE_SQL = {
     "dim_users": USER_DIMENSION,
@@ -323,4 +330,10 @@ ORACLE_SQL = {
     "stage_deliveries_day": FEED_DAY_2024_02_18,
     "stage_deliveries_since": FEED_PAGE_AFTER_STORED_CURSOR,
     "stage_couriers": COURIERS_AFTER_STORED_OFFSET,
+    "stream_incremental_load": DELIVERY_FACT,
+    "stream_daily_settlement": RESTAURANT_SETTLEMENT,
+    "stream_product_sales": PRODUCT_SALES_FACT,
+    "stream_courier_ledger": COURIER_LEDGER,
+    "stream_stage_deliveries": ALL_STAGED_DELIVERY_RECORDS,
+    "stream_order_latest_state": LATEST_ORDER_STATE,
 }

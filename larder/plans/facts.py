@@ -73,7 +73,7 @@ def first_deliveries(parsed_deliveries: DataFrame) -> DataFrame:
         valid,
         ["delivery_id"],
         ["order_ts", "object_value"],
-        ["order_id", "courier_id", "payload_order_ts", "rate", "tip_sum", "order_ts"],
+        ["order_id", "courier_id", "payload_order_ts", "rate", "tip_sum", "order_ts", "object_value"],
     )
 
 
