@@ -604,3 +604,15 @@ def stream_courier_ledger(spark: SparkSession, root: str) -> DataFrame:
     return streams.stream_courier_ledger(
         stream, wh, checkpoint, _complete(model.orders), _complete(model.sales), _complete(model.couriers)
     )
+
+
+def product_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Full validity history of each menu item's name and price across restaurant versions."""
+    return reports.product_price_history(_model(spark, root).parsed_restaurants)
+
+
+def warehouse_daily_catchup(spark: SparkSession, root: str) -> DataFrame:
+    """The settlement report a day-by-day catch-up leaves, with the cursor skipping late sales."""
+    from larder.plans.catchup import daily_catchup_settlement
+
+    return _cols(daily_catchup_settlement(_model(spark, root)), schemas.SETTLEMENT)

@@ -301,6 +301,47 @@ SELECT order_key, final_status, user_id, restaurant_id, update_ts, cost FROM (
   FROM orders_v WHERE order_key IS NOT NULL
 ) WHERE rn = 1"""
 
+PRICE_HISTORY = f"""WITH {RESTAURANTS_CTE},
+versions AS (
+  SELECT rid, vts, arg_max(menu, (update_ts, id)) AS menu FROM rest_v
+  WHERE rid IS NOT NULL AND vts IS NOT NULL GROUP BY rid, vts
+),
+seq AS (
+  SELECT rid, vts, menu, lag(vts) OVER (PARTITION BY rid ORDER BY vts) AS prev_ts FROM versions
+),
+listed AS (
+  SELECT rid, vts, prev_ts, item._id AS pid, item.name AS nm, item.price AS pr, position FROM (
+    SELECT rid, vts, prev_ts, generate_subscripts(menu, 1) AS position, unnest(menu) AS item
+    FROM seq WHERE menu IS NOT NULL AND len(menu) > 0
+  )
+),
+items AS (
+  SELECT rid, vts, prev_ts, pid, arg_min(nm, position) AS nm, arg_min(pr, position) AS pr
+  FROM listed WHERE pid IS NOT NULL GROUP BY rid, vts, prev_ts, pid
+),
+states AS (
+  -- every (version, product) pair of products the restaurant ever listed: listed or not
+  SELECT s.rid, s.vts, p.pid, i.nm, i.pr, i.pid IS NOT NULL AS is_listed
+  FROM seq s JOIN (SELECT DISTINCT rid, pid FROM items) p ON p.rid = s.rid
+  LEFT JOIN items i ON i.rid = s.rid AND i.vts = s.vts AND i.pid = p.pid
+),
+marked AS (
+  SELECT *, lag(is_listed) OVER w AS prev_listed, lag(nm) OVER w AS prev_nm, lag(pr) OVER w AS prev_pr
+  FROM states WINDOW w AS (PARTITION BY rid, pid ORDER BY vts)
+),
+bounds AS (
+  SELECT rid, pid, vts, nm, pr, is_listed AND (NOT coalesce(prev_listed, false)
+         OR nm IS DISTINCT FROM prev_nm OR pr IS DISTINCT FROM prev_pr) AS is_start,
+         NOT is_listed AND coalesce(prev_listed, false) AS is_drop
+  FROM marked
+),
+events AS (SELECT * FROM bounds WHERE is_start OR is_drop)
+SELECT rid AS restaurant_id, pid AS product_id, vts AS valid_from,
+       coalesce(lead(vts) OVER (PARTITION BY rid, pid ORDER BY vts), TIMESTAMP '2099-12-31 00:00:00') AS valid_to,
+       nm AS product_name, pr AS price,
+       lead(vts) OVER (PARTITION BY rid, pid ORDER BY vts) IS NULL AS is_current
+FROM events QUALIFY is_start"""
+
 # Query name -> oracle statement.
 ORACLE_SQL = {
     "dim_users": USER_DIMENSION,
@@ -336,4 +377,5 @@ ORACLE_SQL = {
     "stream_courier_ledger": COURIER_LEDGER,
     "stream_stage_deliveries": ALL_STAGED_DELIVERY_RECORDS,
     "stream_order_latest_state": LATEST_ORDER_STATE,
+    "product_price_history": PRICE_HISTORY,
 }

@@ -380,3 +380,76 @@ def cursor_lag(model: WarehouseModel, wf_settings: DataFrame) -> DataFrame:
         "max_source_ts",
         F.coalesce(F.col("pending_rows"), F.lit(0)).cast("long").alias("pending_rows"),
     )
+
+
+def restaurant_versions(parsed_restaurants: DataFrame) -> DataFrame:
+    """One row per (restaurant_id, version_ts) with its previous and next version times.
+
+    Rows sharing a payload time are one version: the latest by envelope time, then id.
+    """
+    versions = latest_per_key(
+        parsed_restaurants.where("valid and restaurant_id is not null and version_ts is not null"),
+        ["restaurant_id", "version_ts"],
+        ["update_ts", "id"],
+        ["menu", "update_ts", "id", "name"],
+    )
+    w = Window.partitionBy("restaurant_id").orderBy("version_ts")
+    return versions.withColumn("prev_ts", F.lag("version_ts").over(w)).withColumn("next_ts", F.lead("version_ts").over(w))
+
+
+def product_price_history(parsed_restaurants: DataFrame) -> DataFrame:
+    """Validity intervals of each menu item's name and price across restaurant versions.
+
+    An interval starts at a version listing the item when the previous version did not
+    list it or listed another name or price; it ends at the next version that starts
+    another interval or drops the item, else it stays open (2099-12-31). Versions are
+    compared with their predecessor by equi-joins, never by pairing all versions.
+    """
+    from larder.plans.dimensions import open_end
+
+    versions = restaurant_versions(parsed_restaurants)
+    listed = shred.menu_items(versions.withColumn("valid", F.lit(True))).where("product_id is not null")
+    items = earliest_per_key(
+        listed, ["restaurant_id", "version_ts", "product_id"], ["position"], ["product_name", "price"]
+    )
+    links = versions.select("restaurant_id", "version_ts", "prev_ts", "next_ts")
+    items = items.join(links, ["restaurant_id", "version_ts"])
+    prev_items = items.select(
+        "restaurant_id",
+        F.col("version_ts").alias("prev_ts"),
+        "product_id",
+        F.col("product_name").alias("prev_name"),
+        F.col("price").alias("prev_price"),
+        F.lit(True).alias("prev_listed"),
+    )
+    compared = items.join(prev_items, ["restaurant_id", "prev_ts", "product_id"], "left")
+    starts = compared.where(
+        F.col("prev_listed").isNull()
+        | ~F.col("product_name").eqNullSafe(F.col("prev_name"))
+        | ~F.col("price").eqNullSafe(F.col("prev_price"))
+    ).select("restaurant_id", "product_id", F.col("version_ts").alias("ts"), "product_name", "price", F.lit(True).alias("is_start"))
+    following = items.select("restaurant_id", F.col("version_ts").alias("next_ts"), "product_id").withColumn("next_listed", F.lit(True))
+    drops = (
+        items.where("next_ts is not null")
+        .join(following, ["restaurant_id", "next_ts", "product_id"], "left")
+        .where("next_listed is null")
+        .select(
+            "restaurant_id",
+            "product_id",
+            F.col("next_ts").alias("ts"),
+            F.lit(None).cast("string").alias("product_name"),
+            F.lit(None).cast(schemas.MONEY).alias("price"),
+            F.lit(False).alias("is_start"),
+        )
+    )
+    w = Window.partitionBy("restaurant_id", "product_id").orderBy("ts")
+    bounds = starts.unionByName(drops).withColumn("valid_to", F.lead("ts").over(w))
+    out = bounds.where("is_start").select(
+        "restaurant_id",
+        "product_id",
+        F.col("ts").alias("valid_from"),
+        F.coalesce(F.col("valid_to"), open_end()).alias("valid_to"),
+        "product_name",
+        "price",
+    )
+    return out.withColumn("is_current", F.col("valid_to") == open_end())
