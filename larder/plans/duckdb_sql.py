@@ -7,20 +7,25 @@ plain joins, not from the Spark code.
 
 from __future__ import annotations
 
-# A payload is usable when it is well-formed JSON whose top level is an object.
-_VALID = "(CASE WHEN json_valid({c}) THEN json_type({c}) END = 'OBJECT')"
+# A payload is usable when it is well-formed JSON whose top level is an object. Tables
+# are read through _checked, which blanks malformed payloads before any extraction.
+_VALID = "({c} IS NOT NULL AND json_type({c}) = 'OBJECT')"
 
 
 def _valid(col: str) -> str:
     return _VALID.format(c=col)
 
 
+def _checked(table: str, col: str = "object_value") -> str:
+    return f"(SELECT * REPLACE (CASE WHEN json_valid({col}) THEN {col} END AS {col}) FROM {table})"
+
+
 _INT_TEXT = "CASE WHEN regexp_full_match(trim({v}), '[+-]?[0-9]+') THEN CAST(trim({v}) AS INTEGER) END"
 
 USERS_CTE = f"""
 users_v AS (
   SELECT id, object_id, update_ts, object_value->>'$.name' AS name, object_value->>'$.login' AS login
-  FROM ordersystem_users WHERE {_valid('object_value')}
+  FROM {_checked('ordersystem_users', 'object_value')} WHERE {_valid('object_value')}
 ),
 dim_users AS (
   SELECT object_id AS user_id, name AS user_name, login AS user_login, update_ts FROM (
@@ -34,7 +39,7 @@ rest_v AS (
          TRY_CAST(object_value->>'$.update_ts' AS TIMESTAMP) AS vts,
          json_transform(object_value->'$.menu',
            '[{{"_id":"VARCHAR","name":"VARCHAR","price":"DECIMAL(14,2)","category":"VARCHAR"}}]') AS menu
-  FROM ordersystem_restaurants WHERE {_valid('object_value')}
+  FROM {_checked('ordersystem_restaurants', 'object_value')} WHERE {_valid('object_value')}
 ),
 dim_restaurants AS (
   SELECT object_id AS restaurant_id,
@@ -66,7 +71,7 @@ orders_v AS (
          TRY_CAST(object_value->>'$.update_ts' AS TIMESTAMP) AS update_ts,
          TRY_CAST(object_value->>'$.date' AS TIMESTAMP) AS order_date,
          TRY_CAST(object_value->>'$.cost' AS DECIMAL(14,2)) AS cost
-  FROM ordersystem_orders WHERE {_valid('object_value')}
+  FROM {_checked('ordersystem_orders', 'object_value')} WHERE {_valid('object_value')}
 )"""
 
 ORDERS_CTE = ORDERS_V_CTE + """,
@@ -93,7 +98,7 @@ bonus_v AS (
          json_transform(event_value->'$.product_payments',
            '[{{"product_id":"VARCHAR","price":"DECIMAL(14,2)","quantity":"VARCHAR","product_cost":"DECIMAL(14,2)",
               "bonus_payment":"DECIMAL(14,2)","bonus_grant":"DECIMAL(14,2)"}}]') AS pp
-  FROM bonussystem_events WHERE event_type = 'bonus_transaction' AND {_valid('event_value')}
+  FROM {_checked('bonussystem_events', 'event_value')} WHERE event_type = 'bonus_transaction' AND {_valid('event_value')}
 ),
 bonus_lines AS (
   SELECT event_id, event_ts, order_key, user_id, generate_subscripts(pp, 1) AS position, unnest(pp) AS l
@@ -117,7 +122,7 @@ fact_sales AS (
 COURIERS_CTE = f"""
 dim_couriers AS (
   SELECT courier_id, arg_max(object_value->>'$.name', id) AS courier_name
-  FROM couriers WHERE {_valid('object_value')} AND courier_id IS NOT NULL GROUP BY courier_id
+  FROM {_checked('couriers', 'object_value')} WHERE {_valid('object_value')} AND courier_id IS NOT NULL GROUP BY courier_id
 )"""
 
 DELIVERIES_CTE = f"""
@@ -127,7 +132,7 @@ deliv_v AS (
          TRY_CAST(object_value->>'$.order_ts' AS TIMESTAMP) AS order_ts,
          {_INT_TEXT.format(v="(object_value->>'$.rate')")} AS rate,
          TRY_CAST(object_value->>'$.tip_sum' AS DECIMAL(14,2)) AS tip_sum
-  FROM deliveries WHERE {_valid('object_value')}
+  FROM {_checked('deliveries', 'object_value')} WHERE {_valid('object_value')}
 ),
 first_deliv AS (
   SELECT * FROM (
@@ -262,7 +267,7 @@ feed AS (
          object_value->>'$.order_id' AS order_id, object_value->>'$.courier_id' AS courier_id,
          {_INT_TEXT.format(v="(object_value->>'$.rate')")} AS rate,
          TRY_CAST(object_value->>'$.tip_sum' AS DECIMAL(14,2)) AS tip_sum
-  FROM (SELECT DISTINCT order_ts, object_value FROM deliveries) WHERE {_valid('object_value')}
+  FROM (SELECT DISTINCT order_ts, object_value FROM {_checked('deliveries')}) WHERE {_valid('object_value')}
 )"""
 FEED_FIRST_APRIL_WEEK = f"""WITH {FEED_CTE}
 SELECT delivery_id, order_id, courier_id, order_ts, rate, tip_sum FROM feed
@@ -283,7 +288,7 @@ SELECT order_ts, delivery_id, object_value FROM feed, cursor WHERE order_ts >= c
 ORDER BY order_ts, delivery_id, object_value LIMIT 50"""
 COURIERS_AFTER_STORED_OFFSET = f"""
 WITH latest AS (
-  SELECT courier_id, arg_max(object_value, id) AS object_value FROM couriers GROUP BY courier_id
+  SELECT courier_id, arg_max(object_value, id) AS object_value FROM {_checked('couriers')} GROUP BY courier_id
 ),
 feed AS (
   SELECT courier_id, object_value->>'$.name' AS courier_name, row_number() OVER (ORDER BY courier_id) AS position
