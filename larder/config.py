@@ -11,7 +11,11 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC session time (payload times carry no zone),
 # adaptive execution for runtime broadcast decisions, skew splitting and partition
 # coalescing, and ANSI casts so malformed numbers fail loudly unless a try_ form is used.
+# Capturing the Python call site of every expression (only used to decorate error
+# messages) is switched off: it dominates the time to build the long warehouse plans.
 SESSION_SETTINGS = {
+    "spark.sql.dataFrameQueryContext.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -51,6 +55,11 @@ def apply_sql_settings(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def plan_quickly(spark: SparkSession) -> None:
+    """Skip call-site capture while building plans (a runtime setting of the session)."""
+    spark.conf.set("spark.sql.dataFrameQueryContext.enabled", "false")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

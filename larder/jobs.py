@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.config import fresh_warehouse_root
+from larder.config import fresh_warehouse_root, plan_quickly
 from larder.operators.cursors import cursor_filter, stored_cursor, until_cursor
 from larder.plans import loads, marts, quality, reports, shred
 from larder.plans.model import WarehouseModel, build_model
@@ -23,6 +23,11 @@ from larder.sources.staging import Staging, read_staging
 from larder.sources.store import Cursor, Warehouse
 
 
+def _read(spark: SparkSession, root: str) -> Staging:
+    plan_quickly(spark)
+    return read_staging(spark, root)
+
+
 def _cols(df: DataFrame, schema) -> DataFrame:
     return df.select(*schema.fieldNames())
 
@@ -32,7 +37,7 @@ def _warehouse(spark: SparkSession, name: str) -> Warehouse:
 
 
 def _model(spark: SparkSession, root: str) -> WarehouseModel:
-    return build_model(read_staging(spark, root))
+    return build_model(_read(spark, root))
 
 
 def _load_dimensions(stg: Staging, wh: Warehouse) -> None:
@@ -45,44 +50,44 @@ def _load_dimensions(stg: Staging, wh: Warehouse) -> None:
 
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
     """Load the user dimension; the latest staged version of each user wins."""
-    load = loads.load_dim_users(read_staging(spark, root), _warehouse(spark, "dim_users"))
+    load = loads.load_dim_users(_read(spark, root), _warehouse(spark, "dim_users"))
     return _cols(load.table, schemas.DIM_USERS)
 
 
 def dim_restaurants(spark: SparkSession, root: str) -> DataFrame:
     """Load the restaurant dimension; a newer version updates only the name."""
-    load = loads.load_dim_restaurants(read_staging(spark, root), _warehouse(spark, "dim_restaurants"))
+    load = loads.load_dim_restaurants(_read(spark, root), _warehouse(spark, "dim_restaurants"))
     return _cols(load.table, schemas.DIM_RESTAURANTS)
 
 
 def dim_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """Build the time dimension from final-status times of closed and cancelled orders."""
-    load = loads.load_dim_timestamps(read_staging(spark, root), _warehouse(spark, "dim_timestamps"))
+    load = loads.load_dim_timestamps(_read(spark, root), _warehouse(spark, "dim_timestamps"))
     return _cols(load.table, schemas.DIM_TIMESTAMPS)
 
 
 def dim_couriers(spark: SparkSession, root: str) -> DataFrame:
     """Load the courier dimension; the latest staged name of each courier wins."""
-    load = loads.load_dim_couriers(read_staging(spark, root), _warehouse(spark, "dim_couriers"))
+    load = loads.load_dim_couriers(_read(spark, root), _warehouse(spark, "dim_couriers"))
     return _cols(load.table, schemas.DIM_COURIERS)
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
     """Load the product dimension from restaurant menus."""
-    load = loads.load_dim_products(read_staging(spark, root), _warehouse(spark, "dim_products"))
+    load = loads.load_dim_products(_read(spark, root), _warehouse(spark, "dim_products"))
     return _cols(load.table, schemas.DIM_PRODUCTS)
 
 
 def dim_orders(spark: SparkSession, root: str) -> DataFrame:
     """Load closed and cancelled orders with known user and restaurant; first final version wins."""
-    stg, wh = read_staging(spark, root), _warehouse(spark, "dim_orders")
+    stg, wh = _read(spark, root), _warehouse(spark, "dim_orders")
     _load_dimensions(stg, wh)
     return _cols(loads.load_dim_orders(stg, wh).table, schemas.DIM_ORDERS)
 
 
 def fact_product_sales(spark: SparkSession, root: str) -> DataFrame:
     """Load product sales from bonus transactions, one row per order and product."""
-    stg, wh = read_staging(spark, root), _warehouse(spark, "fact_product_sales")
+    stg, wh = _read(spark, root), _warehouse(spark, "fact_product_sales")
     _load_dimensions(stg, wh)
     loads.load_dim_products(stg, wh)
     loads.load_dim_orders(stg, wh)
@@ -91,7 +96,7 @@ def fact_product_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Load delivery facts, linked to their order and courier when known."""
-    stg, wh = read_staging(spark, root), _warehouse(spark, "fact_deliveries")
+    stg, wh = _read(spark, root), _warehouse(spark, "fact_deliveries")
     _load_dimensions(stg, wh)
     loads.load_dim_couriers(stg, wh)
     loads.load_dim_orders(stg, wh)
@@ -114,7 +119,7 @@ def _resume(stg: Staging, wh: Warehouse, entity: str, load, until) -> loads.Load
 
 def dim_users_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Upsert only users staged after the stored cursor; returns the upserted rows."""
-    stg, wh = read_staging(spark, root), _warehouse(spark, "dim_users_incremental")
+    stg, wh = _read(spark, root), _warehouse(spark, "dim_users_incremental")
     load = _resume(
         stg, wh, "dm_users", loads.load_dim_users, lambda s, c: replace(s, users=until_cursor(s.users, "update_ts", c))
     )
@@ -123,7 +128,7 @@ def dim_users_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_restaurants_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Upsert restaurants staged after the stored cursor; returns them with insert/update."""
-    stg, wh = read_staging(spark, root), _warehouse(spark, "dim_restaurants_incremental")
+    stg, wh = _read(spark, root), _warehouse(spark, "dim_restaurants_incremental")
     load = _resume(
         stg,
         wh,
@@ -143,7 +148,7 @@ def _restaurants_until(s: Staging, c) -> Staging:
 
 def dim_products_change_set(spark: SparkSession, root: str) -> DataFrame:
     """Upsert menu items of versions newer than the stored cursor, labelled insert or update."""
-    stg, wh = read_staging(spark, root), _warehouse(spark, "dim_products_change_set")
+    stg, wh = _read(spark, root), _warehouse(spark, "dim_products_change_set")
     load = _resume(stg, wh, "dm_products", loads.load_dim_products, _restaurants_until)
     return load.changes.select(
         "restaurant_id", "product_id", "product_name", "product_price", "active_from", "action"
@@ -158,7 +163,7 @@ def _orders_until(s: Staging, c) -> Staging:
 
 def dim_orders_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Insert final orders newer than the stored cursor that are not yet present."""
-    stg, wh = read_staging(spark, root), _warehouse(spark, "dim_orders_incremental")
+    stg, wh = _read(spark, root), _warehouse(spark, "dim_orders_incremental")
     _load_dimensions(stg, wh)
     load = _resume(stg, wh, "dm_orders", loads.load_dim_orders, _orders_until)
     return _cols(load.changes, schemas.DIM_ORDERS)
@@ -173,7 +178,7 @@ def _all_dimensions(stg: Staging, wh: Warehouse) -> None:
 
 def fact_deliveries_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Add deliveries whose order time is after the stored cursor and whose id is new."""
-    stg, wh = read_staging(spark, root), _warehouse(spark, "fact_deliveries_incremental")
+    stg, wh = _read(spark, root), _warehouse(spark, "fact_deliveries_incremental")
     _all_dimensions(stg, wh)
 
     def until(s: Staging, c) -> Staging:
@@ -187,7 +192,7 @@ def fact_deliveries_incremental(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_product_sales_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Add sales from bonus events after the stored cursor whose (order, product) is new."""
-    stg, wh = read_staging(spark, root), _warehouse(spark, "fact_product_sales_incremental")
+    stg, wh = _read(spark, root), _warehouse(spark, "fact_product_sales_incremental")
     _all_dimensions(stg, wh)
     load = _resume(
         stg,
@@ -279,7 +284,7 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
     Returns the settlement mart; unmatched orders, sales and deliveries are written to
     retry tables and unparseable payloads to quarantine.
     """
-    stg, wh = read_staging(spark, root), _warehouse(spark, "warehouse_refresh")
+    stg, wh = _read(spark, root), _warehouse(spark, "warehouse_refresh")
     return run_warehouse_refresh(stg, wh)
 
 
@@ -341,7 +346,7 @@ def user_order_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def user_bonus_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per loyalty user: bonuses granted and spent, and the balance."""
-    return reports.user_bonus_balance(read_staging(spark, root).events)
+    return reports.user_bonus_balance(_read(spark, root).events)
 
 
 def restaurant_delivery_rating_month(spark: SparkSession, root: str) -> DataFrame:
@@ -352,7 +357,7 @@ def restaurant_delivery_rating_month(spark: SparkSession, root: str) -> DataFram
 
 def bonus_event_type_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily loyalty events by type, with and without re-sent copies."""
-    return reports.bonus_event_type_daily(read_staging(spark, root).events)
+    return reports.bonus_event_type_daily(_read(spark, root).events)
 
 
 def restaurant_current_menu(spark: SparkSession, root: str) -> DataFrame:
@@ -447,7 +452,7 @@ def unmatched_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def staging_validation(spark: SparkSession, root: str) -> DataFrame:
     """Failing staged rows per table and problem; failing rows are written to quarantine."""
-    stg, wh = read_staging(spark, root), _warehouse(spark, "staging_validation")
+    stg, wh = _read(spark, root), _warehouse(spark, "staging_validation")
     failing = quality.failing_rows(stg)
     wh.append_rows("quarantine", failing, ["table_name"])
     return quality.validation_report(wh.read_partitioned("quarantine", loads.QUARANTINE_STORED))
@@ -455,12 +460,12 @@ def staging_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def staging_duplicates_report(spark: SparkSession, root: str) -> DataFrame:
     """Repeated and versioned records per staged table."""
-    return quality.staging_duplicates_report(read_staging(spark, root))
+    return quality.staging_duplicates_report(_read(spark, root))
 
 
 def shred_orders(spark: SparkSession, root: str) -> DataFrame:
     """Every staged order version as typed columns."""
-    parsed = shred.orders(read_staging(spark, root).orders)
+    parsed = shred.orders(_read(spark, root).orders)
     return parsed.select(
         "id", "order_key", "final_status", "user_id", "restaurant_id", "order_date", "update_ts", "staged_ts",
         "cost", "payment", "bonus_payment", "bonus_grant", "item_count",
@@ -469,7 +474,7 @@ def shred_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def shred_bonus_transactions(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per product payment of every bonus transaction."""
-    lines = shred.bonus_lines(read_staging(spark, root).events)
+    lines = shred.bonus_lines(_read(spark, root).events)
     return lines.select(
         "event_id", "position", "event_ts", "order_key", "product_id", "price", "quantity", "product_cost",
         "bonus_payment", "bonus_grant",
@@ -478,7 +483,7 @@ def shred_bonus_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 def shred_restaurant_menus(spark: SparkSession, root: str) -> DataFrame:
     """One typed row per menu item of every staged restaurant version."""
-    items = shred.menu_items(shred.restaurants(read_staging(spark, root).restaurants))
+    items = shred.menu_items(shred.restaurants(_read(spark, root).restaurants))
     return items.select("id", "position", "restaurant_id", "version_ts", "product_id", "product_name", "price", "category")
 
 
@@ -490,7 +495,7 @@ def feed_range(spark: SparkSession, root: str, start: str = "2024-04-01 00:00:00
     from larder.sources import feed
 
     lo, hi = _dt.datetime.fromisoformat(start), _dt.datetime.fromisoformat(end)
-    records = feed.delivery_feed(feed.feed_range(read_staging(spark, root).deliveries, lo, hi))
+    records = feed.delivery_feed(feed.feed_range(_read(spark, root).deliveries, lo, hi))
     return records.select("delivery_id", "order_id", "courier_id", "order_ts", "rate", "tip_sum")
 
 
@@ -498,7 +503,7 @@ def feed_offset_page(spark: SparkSession, root: str, offset: int = 100, limit: i
     """One page of delivery records by offset from the date-ordered feed."""
     from larder.sources import feed
 
-    page = feed.feed_page(feed.delivery_feed(read_staging(spark, root).deliveries), offset, limit)
+    page = feed.feed_page(feed.delivery_feed(_read(spark, root).deliveries), offset, limit)
     return page.select("position", "delivery_id", "order_ts")
 
 
@@ -513,7 +518,7 @@ def stage_deliveries_day(spark: SparkSession, root: str, day: str = "2024-02-18"
     """Stage one day of delivery records, replacing that day so reloads never duplicate."""
     from larder.plans import staging_loads
 
-    stg = read_staging(spark, root)
+    stg = _read(spark, root)
     wh = _staging_warehouse(spark, stg, "stage_deliveries_day")
     return staging_loads.stage_deliveries_day(stg.deliveries, wh, _dt.date.fromisoformat(day))
 
@@ -522,7 +527,7 @@ def stage_deliveries_since(spark: SparkSession, root: str) -> DataFrame:
     """Stage one page of up to 50 delivery records from the stored feed cursor."""
     from larder.plans import staging_loads
 
-    stg = read_staging(spark, root)
+    stg = _read(spark, root)
     wh = _staging_warehouse(spark, stg, "stage_deliveries_since")
     return staging_loads.stage_deliveries_since(stg.deliveries, wh)
 
@@ -531,7 +536,7 @@ def stage_couriers(spark: SparkSession, root: str) -> DataFrame:
     """Stage couriers past the stored offset of the courier feed and advance the offset."""
     from larder.plans import staging_loads
 
-    stg = read_staging(spark, root)
+    stg = _read(spark, root)
     wh = _staging_warehouse(spark, stg, "stage_couriers")
     return staging_loads.stage_couriers(stg.couriers, wh)
 
@@ -616,3 +621,11 @@ def warehouse_daily_catchup(spark: SparkSession, root: str) -> DataFrame:
     from larder.plans.catchup import daily_catchup_settlement
 
     return _cols(daily_catchup_settlement(_model(spark, root)), schemas.SETTLEMENT)
+
+
+def settlement_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Restaurant-days the daily catch-up settled short of a full recomputation."""
+    from larder.plans.catchup import daily_catchup_settlement
+
+    model = _model(spark, root)
+    return reports.settlement_corrections(daily_catchup_settlement(model), model.settlement)

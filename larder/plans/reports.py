@@ -453,3 +453,30 @@ def product_price_history(parsed_restaurants: DataFrame) -> DataFrame:
         "price",
     )
     return out.withColumn("is_current", F.col("valid_to") == open_end())
+
+
+def settlement_corrections(reported: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Restaurant-days where a stored settlement differs from a full recomputation.
+
+    Typically late sales: the daily runs settled a day before all its sales arrived.
+    Returns both versions and what is missing, for re-issuing the statements.
+    """
+    keys = ["restaurant_id", "settlement_date"]
+    r = reported.select(*keys, F.col("orders_count").alias("reported_orders"), F.col("orders_total_sum").alias("reported_total"))
+    c = recomputed.select(
+        *keys, "restaurant_name", F.col("orders_count").alias("correct_orders"), F.col("orders_total_sum").alias("correct_total")
+    )
+    both = c.join(r, keys, "full")
+    zero = F.lit(0)
+    out = both.select(
+        *keys,
+        "restaurant_name",
+        F.coalesce("reported_orders", zero).cast("long").alias("reported_orders"),
+        F.coalesce("correct_orders", zero).cast("long").alias("correct_orders"),
+        as_total(F.coalesce("reported_total", zero)).alias("reported_total"),
+        as_total(F.coalesce("correct_total", zero)).alias("correct_total"),
+    )
+    out = out.withColumn("missing_orders", F.col("correct_orders") - F.col("reported_orders")).withColumn(
+        "missing_total", as_total(F.col("correct_total") - F.col("reported_total"))
+    )
+    return out.where((F.col("missing_orders") != 0) | (F.col("missing_total") != 0))
