@@ -74,25 +74,30 @@ orders_v AS (
   FROM {_checked('ordersystem_orders', 'object_value')} WHERE {_valid('object_value')}
 )"""
 
-ORDERS_CTE = ORDERS_V_CTE + """,
-first_final AS (
+def orders_cte(where: str = "TRUE", suffix: str = "") -> str:
+    """First final versions and the order dimension over candidates passing ``where``."""
+    return f"""
+first_final{suffix} AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY order_key
                                  ORDER BY update_ts ASC NULLS LAST, staged_ts ASC, id ASC) AS rn
-    FROM orders_v WHERE final_status IN ('CLOSED', 'CANCELLED') AND order_key IS NOT NULL
+    FROM orders_v WHERE final_status IN ('CLOSED', 'CANCELLED') AND order_key IS NOT NULL AND ({where})
   ) WHERE rn = 1
 ),
-resolved AS (
+resolved{suffix} AS (
   SELECT f.*, f.user_id IN (SELECT user_id FROM dim_users) AS user_known,
          f.restaurant_id IN (SELECT restaurant_id FROM dim_restaurants) AS restaurant_known
-  FROM first_final f
+  FROM first_final{suffix} f
 ),
-dim_orders AS (
+dim_orders{suffix} AS (
   SELECT order_key, final_status AS order_status, user_id, restaurant_id, update_ts AS order_ts, cost
-  FROM resolved WHERE coalesce(user_known, false) AND coalesce(restaurant_known, false)
+  FROM resolved{suffix} WHERE coalesce(user_known, false) AND coalesce(restaurant_known, false)
 )"""
 
-SALES_CTE = f"""
+
+ORDERS_CTE = ORDERS_V_CTE + "," + orders_cte()
+
+LINES_CTE = f"""
 bonus_v AS (
   SELECT id AS event_id, event_ts, event_value->>'$.order_id' AS order_key, event_value->>'$.user_id' AS user_id,
          json_transform(event_value->'$.product_payments',
@@ -108,24 +113,32 @@ lines AS (
   SELECT event_id, event_ts, order_key, user_id, position, l.product_id AS product_id, l.price AS price,
          {_INT_TEXT.format(v='l.quantity')} AS quantity, l.bonus_payment AS bonus_payment, l.bonus_grant AS bonus_grant
   FROM bonus_lines
-),
-fact_sales AS (
+)"""
+
+
+def sales_cte(where: str = "TRUE", suffix: str = "", orders: str = "dim_orders") -> str:
+    """The product sales fact over bonus lines passing ``where``."""
+    return f"""
+fact_sales{suffix} AS (
   SELECT order_key, product_id, restaurant_id, quantity AS "count", price,
          CAST(quantity * price AS DECIMAL(18,2)) AS total_sum, bonus_payment, bonus_grant, event_ts FROM (
     SELECT l.*, p.restaurant_id,
            row_number() OVER (PARTITION BY l.order_key, l.product_id ORDER BY l.event_ts, l.event_id, l.position) AS rn
     FROM lines l JOIN dim_products p ON p.product_id = l.product_id
-    WHERE l.order_key IN (SELECT order_key FROM dim_orders)
+    WHERE l.order_key IN (SELECT order_key FROM {orders}) AND ({where})
   ) WHERE rn = 1
 )"""
 
+
+SALES_CTE = LINES_CTE + "," + sales_cte()
+
 COURIERS_CTE = f"""
 dim_couriers AS (
   SELECT courier_id, arg_max(object_value->>'$.name', id) AS courier_name
   FROM {_checked('couriers', 'object_value')} WHERE {_valid('object_value')} AND courier_id IS NOT NULL GROUP BY courier_id
 )"""
 
-DELIVERIES_CTE = f"""
+DELIV_V_CTE = f"""
 deliv_v AS (
   SELECT order_ts AS env_ts, object_value, object_value->>'$.delivery_id' AS delivery_id,
          object_value->>'$.order_id' AS order_id, object_value->>'$.courier_id' AS courier_id,
@@ -133,21 +146,29 @@ deliv_v AS (
          {_INT_TEXT.format(v="(object_value->>'$.rate')")} AS rate,
          TRY_CAST(object_value->>'$.tip_sum' AS DECIMAL(14,2)) AS tip_sum
   FROM {_checked('deliveries', 'object_value')} WHERE {_valid('object_value')}
-),
-first_deliv AS (
+)"""
+
+
+def deliveries_cte(where: str = "TRUE", suffix: str = "") -> str:
+    """The delivery fact over valid delivery records passing ``where``."""
+    return f"""
+first_deliv{suffix} AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY env_ts, object_value) AS rn
-    FROM deliv_v WHERE delivery_id IS NOT NULL
+    FROM deliv_v WHERE delivery_id IS NOT NULL AND ({where})
   ) WHERE rn = 1
 ),
-fact_deliveries AS (
+fact_deliveries{suffix} AS (
   SELECT delivery_id,
          CASE WHEN order_id IN (SELECT order_key FROM dim_orders) THEN order_id END AS order_key,
          CASE WHEN courier_id IN (SELECT courier_id FROM dim_couriers) THEN courier_id END AS courier_id,
          order_ts, rate, tip_sum, order_id AS raw_order_id, courier_id AS raw_courier_id
-  FROM first_deliv
+  FROM first_deliv{suffix}
 )"""
 
+
+DELIVERIES_CTE = DELIV_V_CTE + "," + deliveries_cte()
+
 SETTLEMENT_CTE = """
 settlement AS (
   SELECT s.restaurant_id, r.restaurant_name, CAST(o.order_ts AS DATE) AS settlement_date,
@@ -347,6 +368,250 @@ SELECT rid AS restaurant_id, pid AS product_id, vts AS valid_from,
        lead(vts) OVER (PARTITION BY rid, pid ORDER BY vts) IS NULL AS is_current
 FROM events QUALIFY is_start"""
 
+
+_BASE = ",".join([USERS_CTE, RESTAURANTS_CTE, ORDERS_CTE, SALES_CTE, COURIERS_CTE, DELIVERIES_CTE])
+
+
+def _cursor(entity: str) -> str:
+    return f"(SELECT max(update_ts) FROM wf_settings WHERE entity_name = '{entity}')"
+
+
+TOP_THREE_PRODUCTS = f"""WITH {_BASE},
+per_product AS (
+  SELECT s.restaurant_id, CAST(year(o.order_ts) AS INTEGER) AS year, CAST(month(o.order_ts) AS INTEGER) AS month,
+         s.product_id, CAST(sum(s.total_sum) AS DECIMAL(18,2)) AS revenue, sum(s."count") AS quantity
+  FROM fact_sales s JOIN dim_orders o ON o.order_key = s.order_key AND o.order_status = 'CLOSED'
+  GROUP BY ALL
+)
+SELECT p.restaurant_id, year, month, CAST(rank AS INTEGER) AS rank, p.product_id, d.product_name, revenue, quantity FROM (
+  SELECT *, row_number() OVER (PARTITION BY restaurant_id, year, month ORDER BY revenue DESC, product_id) AS rank
+  FROM per_product
+) p LEFT JOIN dim_products d ON d.restaurant_id = p.restaurant_id AND d.product_id = p.product_id
+WHERE rank <= 3"""
+
+CUSTOMER_SUMMARY = f"""WITH {_BASE},
+per_order AS (
+  SELECT order_key, sum(total_sum) AS t, sum(bonus_payment) AS b, sum(bonus_grant) AS g FROM fact_sales GROUP BY order_key
+)
+SELECT o.user_id, u.user_name, count(*) AS closed_orders, CAST(sum(p.t) AS DECIMAL(18,2)) AS total_spent,
+       CAST(sum(p.b) AS DECIMAL(18,2)) AS bonus_paid, CAST(sum(p.g) AS DECIMAL(18,2)) AS bonus_granted,
+       min(o.order_ts) AS first_order_ts, max(o.order_ts) AS last_order_ts
+FROM dim_orders o LEFT JOIN per_order p ON p.order_key = o.order_key LEFT JOIN dim_users u ON u.user_id = o.user_id
+WHERE o.order_status = 'CLOSED' GROUP BY o.user_id, u.user_name"""
+
+LOYALTY_BALANCES = f"""
+WITH ev AS (
+  SELECT DISTINCT event_ts, event_value FROM {_checked('bonussystem_events', 'event_value')}
+  WHERE event_type = 'bonus_transaction' AND {_valid('event_value')}
+),
+parsed AS (
+  SELECT row_number() OVER () AS k, event_value->>'$.user_id' AS user_id,
+         json_transform(event_value->'$.product_payments', '[{{"bonus_payment":"DECIMAL(14,2)","bonus_grant":"DECIMAL(14,2)"}}]') AS pp
+  FROM ev
+),
+per_event AS (
+  SELECT k, user_id, coalesce(sum(l.bonus_grant), 0) AS g, coalesce(sum(l.bonus_payment), 0) AS p
+  FROM (SELECT k, user_id, unnest(coalesce(pp, [])) AS l FROM parsed) GROUP BY k, user_id
+  UNION ALL
+  SELECT k, user_id, 0, 0 FROM parsed WHERE pp IS NULL OR len(pp) = 0
+)
+SELECT user_id, count(*) AS transactions, CAST(sum(g) AS DECIMAL(18,2)) AS granted, CAST(sum(p) AS DECIMAL(18,2)) AS spent,
+       CAST(sum(g) - sum(p) AS DECIMAL(18,2)) AS balance
+FROM per_event WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+DELIVERY_RATINGS_PER_RESTAURANT_MONTH = f"""WITH {_BASE}
+SELECT o.restaurant_id, CAST(year(o.order_ts) AS INTEGER) AS year, CAST(month(o.order_ts) AS INTEGER) AS month,
+       count(*) AS deliveries, count(d.rate) AS rated, avg(d.rate) AS rate_avg, count(*) FILTER (WHERE d.rate <= 2) AS low_rated
+FROM fact_deliveries d JOIN dim_orders o ON o.order_key = d.order_key AND o.order_status = 'CLOSED'
+GROUP BY ALL"""
+
+CURRENT_MENUS = f"""WITH {RESTAURANTS_CTE},
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY rid ORDER BY vts DESC NULLS LAST, update_ts DESC, id DESC) AS rn
+    FROM rest_v WHERE rid IS NOT NULL
+  ) WHERE rn = 1
+),
+items AS (
+  SELECT rid, name, generate_subscripts(menu, 1) AS position, unnest(menu) AS item FROM latest
+  WHERE menu IS NOT NULL AND len(menu) > 0
+)
+SELECT rid AS restaurant_id, name AS restaurant_name, item._id AS product_id,
+       arg_min(item.name, position) AS product_name, arg_min(item.price, position) AS price
+FROM items WHERE item._id IS NOT NULL GROUP BY rid, name, item._id"""
+
+ORDER_COST_VS_SALES = f"""WITH {_BASE},
+per_order AS (SELECT order_key, sum(total_sum) AS t, count(*) AS n FROM fact_sales GROUP BY order_key)
+SELECT o.order_key, o.cost AS order_cost, CAST(p.t AS DECIMAL(18,2)) AS sales_total, coalesce(p.n, 0) AS sales_lines,
+       CAST(o.cost - p.t AS DECIMAL(18,2)) AS difference
+FROM dim_orders o LEFT JOIN per_order p ON p.order_key = o.order_key WHERE o.order_status = 'CLOSED'"""
+
+CLOSED_WITHOUT_SALES = f"""WITH {_BASE}
+SELECT order_key, restaurant_id, order_ts,
+       order_key IN (SELECT order_key FROM fact_deliveries WHERE order_key IS NOT NULL) AS delivered
+FROM dim_orders WHERE order_status = 'CLOSED' AND order_key NOT IN (SELECT order_key FROM fact_sales)"""
+
+LATE_SALES = f"""WITH {_BASE}
+SELECT s.order_key, o.order_ts, min(s.event_ts) AS first_event_ts, count(*) AS late_lines,
+       CAST(sum(s.total_sum) AS DECIMAL(18,2)) AS late_total
+FROM fact_sales s JOIN dim_orders o ON o.order_key = s.order_key AND o.order_status = 'CLOSED'
+WHERE o.order_ts <= {_cursor('dm_settlement_report')} AND s.event_ts > {_cursor('dm_settlement_report')}
+GROUP BY s.order_key, o.order_ts"""
+
+CURSOR_LAG = f"""WITH {_BASE},
+times AS (
+  SELECT 'dm_users' AS e, update_ts AS t FROM users_v
+  UNION ALL SELECT 'dm_restaurants', update_ts FROM rest_v
+  UNION ALL SELECT 'dm_products', vts FROM rest_v
+  UNION ALL SELECT 'dm_orders', update_ts FROM orders_v WHERE final_status IN ('CLOSED', 'CANCELLED')
+  UNION ALL SELECT 'fct_product_sales', event_ts FROM bonus_v
+  UNION ALL SELECT 'fct_deliveries', order_ts FROM deliv_v
+  UNION ALL SELECT 'dm_settlement_report', order_ts FROM dim_orders WHERE order_status = 'CLOSED'
+)
+SELECT w.entity_name, w.update_ts AS cursor_ts, max(t.t) AS max_source_ts, count(t.t) FILTER (WHERE t.t > w.update_ts) AS pending_rows
+FROM wf_settings w LEFT JOIN times t ON t.e = w.entity_name
+WHERE w.update_ts IS NOT NULL GROUP BY w.entity_name, w.update_ts"""
+
+MART_TOTALS_PER_MONTH = f"""WITH {_ALL},
+s AS (SELECT CAST(year(settlement_date) AS INTEGER) AS year, CAST(month(settlement_date) AS INTEGER) AS month,
+             sum(orders_count) AS so, sum(orders_total_sum) AS st FROM settlement GROUP BY ALL),
+l AS (SELECT settlement_year AS year, settlement_month AS month, sum(orders_count) AS lo, sum(orders_total_sum) AS lt
+      FROM ledger_base GROUP BY ALL)
+SELECT coalesce(s.year, l.year) AS year, coalesce(s.month, l.month) AS month, coalesce(so, 0) AS settlement_orders,
+       CAST(coalesce(st, 0) AS DECIMAL(18,2)) AS settlement_total, coalesce(lo, 0) AS ledger_orders,
+       CAST(coalesce(lt, 0) AS DECIMAL(18,2)) AS ledger_total, CAST(coalesce(lt, 0) - coalesce(st, 0) AS DECIMAL(18,2)) AS difference
+FROM s FULL JOIN l ON s.year = l.year AND s.month = l.month"""
+
+COURIER_RENAMES = f"""
+WITH c AS (
+  SELECT courier_id, id, object_value->>'$.name' AS name,
+         lag(object_value->>'$.name') OVER (PARTITION BY courier_id ORDER BY id) AS old_name,
+         lag(id) OVER (PARTITION BY courier_id ORDER BY id) AS prev_id
+  FROM {_checked('couriers')} WHERE {_valid('object_value')} AND courier_id IS NOT NULL
+)
+SELECT courier_id, id AS load_id, old_name, name AS new_name FROM c
+WHERE prev_id IS NOT NULL AND name IS DISTINCT FROM old_name"""
+
+ORDERS_PER_DAY_AND_STATUS = f"""WITH {ORDERS_V_CTE}
+SELECT CAST(order_date AS DATE) AS day, final_status AS status, count(*) AS orders FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_key ORDER BY update_ts DESC NULLS LAST, staged_ts DESC, id DESC) AS rn
+  FROM orders_v WHERE order_key IS NOT NULL
+) WHERE rn = 1 GROUP BY ALL"""
+
+UNLINKED_SALE_LINES = f"""WITH {USERS_CTE},{RESTAURANTS_CTE},{ORDERS_CTE},{LINES_CTE}
+SELECT event_id, CAST(position AS INTEGER) AS position, order_key, product_id,
+       CASE WHEN NOT ok_o AND NOT ok_p THEN 'both' WHEN NOT ok_o THEN 'order' ELSE 'product' END AS reason FROM (
+  SELECT *, coalesce(order_key IN (SELECT order_key FROM dim_orders), false) AS ok_o,
+            coalesce(product_id IN (SELECT product_id FROM dim_products), false) AS ok_p
+  FROM lines
+) WHERE NOT (ok_o AND ok_p)"""
+
+SHREDDED_ORDERS = f"""
+SELECT id, object_value->>'$._id' AS order_key, object_value->>'$.final_status' AS final_status,
+       object_value->>'$.user.id' AS user_id, object_value->>'$.restaurant.id' AS restaurant_id,
+       TRY_CAST(object_value->>'$.date' AS TIMESTAMP) AS order_date, TRY_CAST(object_value->>'$.update_ts' AS TIMESTAMP) AS update_ts,
+       update_ts AS staged_ts, TRY_CAST(object_value->>'$.cost' AS DECIMAL(14,2)) AS cost,
+       TRY_CAST(object_value->>'$.payment' AS DECIMAL(14,2)) AS payment,
+       TRY_CAST(object_value->>'$.bonus_payment' AS DECIMAL(14,2)) AS bonus_payment,
+       TRY_CAST(object_value->>'$.bonus_grant' AS DECIMAL(14,2)) AS bonus_grant,
+       CAST(coalesce(json_array_length(object_value, '$.order_items'), 0) AS INTEGER) AS item_count
+FROM {_checked('ordersystem_orders')}"""
+
+SHREDDED_BONUS_LINES = f"""WITH {LINES_CTE}
+SELECT l.event_id, CAST(l.position AS INTEGER) AS position, l.event_ts, l.order_key, l.product_id, l.price, l.quantity,
+       b.l.product_cost AS product_cost, l.bonus_payment, l.bonus_grant
+FROM lines l JOIN bonus_lines b ON b.event_id = l.event_id AND b.position = l.position"""
+
+SHREDDED_MENUS = f"""WITH {RESTAURANTS_CTE}
+SELECT id, CAST(position AS INTEGER) AS position, rid AS restaurant_id, vts AS version_ts, item._id AS product_id,
+       item.name AS product_name, item.price AS price, item.category AS category
+FROM menu_rows"""
+
+USERS_AFTER_CURSOR = f"""WITH users_v AS (
+  SELECT id, object_id, update_ts, object_value->>'$.name' AS name, object_value->>'$.login' AS login
+  FROM {_checked('ordersystem_users')} WHERE {_valid('object_value')}
+    AND ({_cursor('dm_users')} IS NULL OR update_ts > {_cursor('dm_users')})
+)
+SELECT object_id AS user_id, name AS user_name, login AS user_login, update_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC, id DESC) AS rn FROM users_v
+) WHERE rn = 1"""
+
+RESTAURANTS_AFTER_CURSOR = f"""WITH {RESTAURANTS_CTE},
+delta AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY object_id ORDER BY update_ts DESC, id DESC) AS rn FROM rest_v
+    WHERE {_cursor('dm_restaurants')} IS NULL OR update_ts > {_cursor('dm_restaurants')}
+  ) WHERE rn = 1
+)
+SELECT object_id AS restaurant_id, name AS restaurant_name, update_ts,
+       CASE WHEN object_id IN (SELECT object_id FROM rest_v WHERE update_ts <= {_cursor('dm_restaurants')})
+            THEN 'update' ELSE 'insert' END AS action
+FROM delta"""
+
+MENU_ITEMS_AFTER_CURSOR = f"""WITH {RESTAURANTS_CTE},
+delta AS (
+  SELECT rid, item._id AS pid, item.name AS product_name, item.price AS product_price, vts FROM (
+    SELECT *, row_number() OVER (PARTITION BY rid, item._id ORDER BY vts DESC, update_ts DESC, id DESC, position) AS rn
+    FROM menu_rows WHERE rid IS NOT NULL AND item._id IS NOT NULL AND vts > {_cursor('dm_products')}
+  ) WHERE rn = 1
+),
+stored AS (
+  SELECT DISTINCT rid, item._id AS pid FROM menu_rows WHERE vts <= {_cursor('dm_products')}
+)
+SELECT d.rid AS restaurant_id, d.pid AS product_id, product_name, product_price, vts AS active_from,
+       CASE WHEN s.pid IS NULL THEN 'insert' ELSE 'update' END AS action
+FROM delta d LEFT JOIN stored s ON s.rid = d.rid AND s.pid = d.pid"""
+
+ORDERS_AFTER_CURSOR = f"""WITH {USERS_CTE},{RESTAURANTS_CTE},{ORDERS_V_CTE},
+{orders_cte(f"{_cursor('dm_orders')} IS NOT NULL AND update_ts <= {_cursor('dm_orders')}", "_stored")},
+{orders_cte(f"{_cursor('dm_orders')} IS NULL OR update_ts > {_cursor('dm_orders')}", "_delta")}
+SELECT order_key, order_status, user_id, restaurant_id, order_ts FROM dim_orders_delta
+WHERE order_key NOT IN (SELECT order_key FROM dim_orders_stored)"""
+
+DELIVERIES_AFTER_CURSOR = f"""WITH {USERS_CTE},{RESTAURANTS_CTE},{ORDERS_CTE},{COURIERS_CTE},{DELIV_V_CTE},
+{deliveries_cte(f"{_cursor('fct_deliveries')} IS NULL OR order_ts > {_cursor('fct_deliveries')}", "_delta")}
+SELECT delivery_id, order_key, courier_id, order_ts, rate, tip_sum FROM fact_deliveries_delta
+WHERE delivery_id NOT IN (
+  SELECT delivery_id FROM deliv_v WHERE delivery_id IS NOT NULL AND order_ts <= {_cursor('fct_deliveries')})"""
+
+SALES_AFTER_CURSOR = f"""WITH {USERS_CTE},{RESTAURANTS_CTE},{ORDERS_CTE},{LINES_CTE},
+{sales_cte(f"{_cursor('fct_product_sales')} IS NOT NULL AND l.event_ts <= {_cursor('fct_product_sales')}", "_stored")},
+{sales_cte(f"{_cursor('fct_product_sales')} IS NULL OR l.event_ts > {_cursor('fct_product_sales')}", "_delta")}
+SELECT order_key, product_id, restaurant_id, "count", price, total_sum, bonus_payment, bonus_grant FROM fact_sales_delta d
+WHERE NOT EXISTS (SELECT 1 FROM fact_sales_stored s WHERE s.order_key = d.order_key AND s.product_id = d.product_id)"""
+
+SETTLEMENT_AFTER_CURSOR = f"""WITH {_ALL}
+SELECT s.restaurant_id, r.restaurant_name, CAST(o.order_ts AS DATE) AS settlement_date,
+       count(DISTINCT s.order_key) AS orders_count,
+       CAST(sum(s.total_sum) AS DECIMAL(18,2)) AS orders_total_sum,
+       CAST(sum(s.bonus_payment) AS DECIMAL(18,2)) AS orders_bonus_payment_sum,
+       CAST(sum(s.bonus_grant) AS DECIMAL(18,2)) AS orders_bonus_granted_sum,
+       CAST(sum(s.total_sum) * 0.25 AS DECIMAL(20,4)) AS order_processing_fee,
+       CAST(sum(s.total_sum) * 0.75 - sum(s.bonus_payment) AS DECIMAL(20,4)) AS restaurant_reward_sum
+FROM fact_sales s JOIN dim_orders o ON o.order_key = s.order_key AND o.order_status = 'CLOSED'
+LEFT JOIN dim_restaurants r ON r.restaurant_id = s.restaurant_id
+WHERE {_cursor('dm_settlement_report')} IS NULL OR o.order_ts > {_cursor('dm_settlement_report')}
+GROUP BY ALL"""
+
+STAGED_COPIES = f"""
+WITH t AS (
+  SELECT 'ordersystem_users' AS tbl, object_value AS payload, object_id AS k FROM ordersystem_users
+  UNION ALL SELECT 'ordersystem_restaurants', object_value, object_id FROM ordersystem_restaurants
+  UNION ALL SELECT 'ordersystem_orders', object_value, object_id FROM ordersystem_orders
+  UNION ALL SELECT 'couriers', object_value, courier_id FROM couriers
+  UNION ALL SELECT 'deliveries', object_value,
+    CASE WHEN json_valid(object_value) AND json_type(CASE WHEN json_valid(object_value) THEN object_value END) = 'OBJECT'
+         THEN (CASE WHEN json_valid(object_value) THEN object_value END)->>'$.delivery_id' END FROM deliveries
+  UNION ALL SELECT 'bonussystem_events', event_value,
+    CASE WHEN event_type = 'bonus_transaction' AND json_valid(event_value)
+         THEN (CASE WHEN json_valid(event_value) THEN event_value END)->>'$.order_id' END FROM bonussystem_events
+),
+v AS (SELECT tbl, count(*) AS versioned_keys FROM (
+        SELECT tbl, k FROM t WHERE k IS NOT NULL GROUP BY tbl, k HAVING count(DISTINCT payload) > 1) GROUP BY tbl)
+SELECT t.tbl AS table_name, count(*) AS total_rows, count(DISTINCT payload) AS distinct_payloads,
+       count(*) - count(DISTINCT payload) AS extra_copies, coalesce(max(v.versioned_keys), 0) AS versioned_keys
+FROM t LEFT JOIN v ON v.tbl = t.tbl GROUP BY t.tbl"""
+
 # Query name -> oracle statement.
 ORACLE_SQL = {
     "dim_users": USER_DIMENSION,
@@ -383,4 +648,28 @@ ORACLE_SQL = {
     "stream_stage_deliveries": ALL_STAGED_DELIVERY_RECORDS,
     "stream_order_latest_state": LATEST_ORDER_STATE,
     "product_price_history": PRICE_HISTORY,
+    "top_products_per_restaurant_month": TOP_THREE_PRODUCTS,
+    "user_order_summary": CUSTOMER_SUMMARY,
+    "user_bonus_balance": LOYALTY_BALANCES,
+    "restaurant_delivery_rating_month": DELIVERY_RATINGS_PER_RESTAURANT_MONTH,
+    "restaurant_current_menu": CURRENT_MENUS,
+    "order_sales_reconciliation": ORDER_COST_VS_SALES,
+    "closed_orders_without_sales": CLOSED_WITHOUT_SALES,
+    "late_sales_missed": LATE_SALES,
+    "cursor_lag": CURSOR_LAG,
+    "ledger_settlement_reconciliation": MART_TOTALS_PER_MONTH,
+    "courier_name_changes": COURIER_RENAMES,
+    "order_status_daily": ORDERS_PER_DAY_AND_STATUS,
+    "unmatched_sales": UNLINKED_SALE_LINES,
+    "shred_orders": SHREDDED_ORDERS,
+    "shred_bonus_transactions": SHREDDED_BONUS_LINES,
+    "shred_restaurant_menus": SHREDDED_MENUS,
+    "dim_users_incremental": USERS_AFTER_CURSOR,
+    "dim_restaurants_incremental": RESTAURANTS_AFTER_CURSOR,
+    "dim_products_change_set": MENU_ITEMS_AFTER_CURSOR,
+    "dim_orders_incremental": ORDERS_AFTER_CURSOR,
+    "fact_deliveries_incremental": DELIVERIES_AFTER_CURSOR,
+    "fact_product_sales_incremental": SALES_AFTER_CURSOR,
+    "mart_settlement_incremental": SETTLEMENT_AFTER_CURSOR,
+    "staging_duplicates_report": STAGED_COPIES,
 }

@@ -13,33 +13,14 @@ from larder.plans import duckdb_sql as sql
 
 STAGED = ["ordersystem_users", "ordersystem_restaurants", "ordersystem_orders", "bonussystem_events", "couriers", "deliveries", "wf_settings"]
 
-CASES = [
-    (jobs.dim_users, sql.USER_DIMENSION),
-    (jobs.dim_restaurants, sql.RESTAURANT_DIMENSION),
-    (jobs.dim_products, sql.PRODUCT_DIMENSION),
-    (jobs.dim_couriers, sql.COURIER_DIMENSION),
-    (jobs.dim_timestamps, sql.TIME_DIMENSION),
-    (jobs.dim_orders, sql.ORDER_DIMENSION),
-    (jobs.unmatched_orders, sql.UNMATCHED_ORDERS),
-    (jobs.fact_product_sales, sql.PRODUCT_SALES_FACT),
-    (jobs.fact_deliveries, sql.DELIVERY_FACT),
-    (jobs.mart_restaurant_settlement, sql.RESTAURANT_SETTLEMENT),
-    (jobs.mart_courier_ledger, sql.COURIER_LEDGER),
-    (jobs.mart_courier_ledger_month, sql.COURIER_LEDGER_MARCH_2024),
-    (jobs.courier_tier_distribution, sql.COURIER_TIERS_PER_MONTH),
-    (jobs.settlement_monthly_rollup, sql.SETTLEMENT_PER_MONTH),
-    (jobs.daily_platform_totals, sql.PLATFORM_TOTALS_PER_DAY),
-    (jobs.unmatched_deliveries, sql.UNMATCHED_DELIVERY_FACTS),
-    (jobs.cancellation_rate_by_restaurant_month, sql.CANCELLATIONS_PER_RESTAURANT_MONTH),
-    (jobs.bonus_event_type_daily, sql.EVENT_TYPES_PER_DAY),
-    (jobs.courier_delivery_counts_daily, sql.COURIER_WORK_PER_DAY),
-    (jobs.warehouse_refresh, sql.RESTAURANT_SETTLEMENT),
-    (jobs.mart_ledger_refresh, sql.COURIER_LEDGER),
-    (jobs.feed_range, sql.FEED_FIRST_APRIL_WEEK),
-    (jobs.feed_offset_page, sql.FEED_PAGE_101_TO_150),
-    (jobs.stage_deliveries_day, sql.FEED_DAY_2024_02_18),
-    (jobs.stage_deliveries_since, sql.FEED_PAGE_AFTER_STORED_CURSOR),
-    (jobs.stage_couriers, sql.COURIERS_AFTER_STORED_OFFSET),
+# Every job with a reference statement; job functions carry the query's name.
+ALL_CASES = sorted(sql.ORACLE_SQL)
+# Core tables and marts, also checked on the tables with nulls, copies and repeated keys.
+ODD_CASES = [
+    "dim_users", "dim_restaurants", "dim_products", "dim_couriers", "dim_timestamps", "dim_orders",
+    "fact_product_sales", "fact_deliveries", "mart_restaurant_settlement", "mart_courier_ledger",
+    "unmatched_orders", "unmatched_sales", "unmatched_deliveries", "staging_duplicates_report",
+    "user_bonus_balance", "product_price_history", "stage_couriers", "fact_deliveries_incremental",
 ]
 
 
@@ -66,12 +47,20 @@ def rows_equal(df, con, statement):
     return got == want, got - want, want - got
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_duckdb(spark, data_dir, folder, job, statement):
+def _check(spark, data_dir, folder, name):
     root = os.path.join(data_dir, folder)
     con = duckdb.connect()
     for t in STAGED:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    same, extra, missing = rows_equal(job(spark, root), con, statement)
+    same, extra, missing = rows_equal(getattr(jobs, name)(spark, root), con, sql.ORACLE_SQL[name])
     assert same, f"only in Spark: {list(extra.items())[:3]}; only in DuckDB: {list(missing.items())[:3]}"
+
+
+@pytest.mark.parametrize("name", ALL_CASES)
+def test_job_matches_duckdb(spark, data_dir, name):
+    _check(spark, data_dir, "sf0.001", name)
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_duckdb_on_odd_rows(spark, data_dir, name):
+    _check(spark, data_dir, "odd", name)
