@@ -294,14 +294,19 @@ def ledger_settlement_reconciliation(settlement: DataFrame, ledger: DataFrame) -
 def courier_name_changes(parsed_couriers: DataFrame) -> DataFrame:
     """Every load whose courier name differs (exactly; NULL equals NULL) from the previous load's.
 
-    Loads of one courier are ordered by staging id. The courier feed is small next to
-    orders; one courier's loads are processed in one task.
+    Loads are numbered in (courier_id, id) order with exact global positions, which
+    range-partitions the rows so one courier's loads can span many tasks; each load is
+    then matched to the load just before it by an equi-join on (courier_id, position).
     """
-    w = Window.partitionBy("courier_id").orderBy("id")
-    rows = parsed_couriers.where("valid and courier_id is not null").select(
-        "courier_id", "id", "name", F.lag("name").over(w).alias("old_name"), F.lag("id").over(w).alias("prev_id")
+    from larder.operators.positions import with_positions
+
+    loads = parsed_couriers.where("valid and courier_id is not null").select("courier_id", "id", "name")
+    numbered = with_positions(loads, ["courier_id", "id"])
+    previous = numbered.select(
+        "courier_id", (F.col("position") + 1).alias("position"), F.col("name").alias("old_name")
     )
-    changed = rows.where(F.col("prev_id").isNotNull() & ~F.col("name").eqNullSafe(F.col("old_name")))
+    paired = numbered.join(previous, ["courier_id", "position"])
+    changed = paired.where(~F.col("name").eqNullSafe(F.col("old_name")))
     return changed.select("courier_id", F.col("id").alias("load_id"), "old_name", F.col("name").alias("new_name"))
 
 

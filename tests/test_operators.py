@@ -96,3 +96,14 @@ def test_cursor_rules(spark):
         "last_order_ts": "2024-05-31 20:59:59",
         "next_load_ts": "2024-05-31 21:00:00",
     }
+
+
+def test_courier_name_changes_pairs_each_load_with_the_one_before(spark):
+    from larder.plans import reports
+
+    # made-up courier loads: renames, a reload with the same name, a NULL name and a trailing space
+    rows = [(1, "c1", True, "A"), (2, "c1", True, "A"), (3, "c1", True, "A "), (4, "c2", True, None),
+            (5, "c1", True, None), (6, "c2", True, None), (7, "c2", True, "B"), (8, "c3", False, "X")]
+    df = spark.createDataFrame(rows, "id long, courier_id string, valid boolean, name string").repartition(3)
+    got = sorted(tuple(r) for r in reports.courier_name_changes(df).collect())
+    assert got == [("c1", 3, "A", "A "), ("c1", 5, "A ", None), ("c2", 7, None, "B")]
