@@ -71,6 +71,15 @@ def _observe(df: DataFrame, **metrics) -> tuple[DataFrame, Observation]:
     return df.observe(obs, *[m.alias(k) for k, m in metrics.items()]), obs
 
 
+def _observed(obs: Observation) -> dict:
+    """The metrics an observation gathered, or {} when its part of the plan never ran
+    (the optimizer may drop it, for instance when an input is empty)."""
+    try:
+        return obs.get or {}
+    except Exception:
+        return {}
+
+
 def _commit_snapshot(wh: Warehouse, entity: str, merged: DataFrame, ts_col: str | None, cursor):
     """Write a merged dimension and commit it with its cursor if the batch changed anything."""
     metrics = {"changed": F.count(F.col(ACTION))}
@@ -78,7 +87,11 @@ def _commit_snapshot(wh: Warehouse, entity: str, merged: DataFrame, ts_col: str
         metrics["batch_max"] = F.max(F.when(F.col(ACTION).isNotNull(), F.col(ts_col)))
     observed, obs = _observe(merged, **metrics)
     version = wh.write_snapshot(entity, observed.drop(ACTION))
-    stats = obs.get
+    stats = _observed(obs)
+    if not stats:
+        # metrics unavailable: commit the version, keep the cursor (the next run re-merges)
+        wh.write_cursors([Cursor(entity, cursor, None, version)])
+        return cursor
     if not stats.get("changed"):
         return cursor
     new_cursor = advance(cursor, stats.get("batch_max")) if ts_col else cursor
@@ -94,8 +107,12 @@ def _commit_append(wh: Warehouse, entity: str, inserted: DataFrame, ts_col: str,
     """
     observed, obs = _observe(inserted, rows=F.count(F.lit(1)), batch_max=F.max(ts_col))
     version = wh.append(entity, observed)
-    stats = obs.get
-    batch_max = (read_obs.get.get("read_max") if read_obs else None) or stats.get("batch_max")
+    stats = _observed(obs)
+    if not stats:
+        # metrics unavailable: commit the version, keep the cursor (inserts are idempotent)
+        wh.write_cursors([Cursor(entity, cursor, None, version)])
+        return cursor
+    batch_max = (_observed(read_obs).get("read_max") if read_obs else None) or stats.get("batch_max")
     if not stats.get("rows") and batch_max is None:
         return cursor
     new_cursor = advance(cursor, batch_max)
@@ -125,7 +142,7 @@ def quarantine_invalid(
     With ``seen`` (an observation from ``count_invalid`` on the same batch) the extra
     pass over the batch only runs when the load actually met invalid payloads.
     """
-    if seen is not None and not seen.get.get("invalid"):
+    if seen is not None and _observed(seen).get("invalid") == 0:
         return
     bad = env.where(~is_valid_payload(payload_col)).select(
         F.lit(table_name).alias("table_name"),
@@ -156,12 +173,15 @@ def load_dim_restaurants(stg: Staging, wh: Warehouse) -> Load:
     """Upsert restaurants staged after the cursor; a match changes only the name."""
     cursor = wh.cursor_ts("dm_restaurants")
     batch = cursor_filter(stg.restaurants, "update_ts", cursor)
-    delta = dims.dim_restaurants(shred.restaurants(batch))
+    parsed, seen = count_invalid(shred.restaurants(batch))
+    delta = dims.dim_restaurants(parsed)
     keyed = delta.select(surrogate_key("restaurant_id").alias("id"), *delta.columns)
     stored = wh.read_snapshot("dm_restaurants", STORED_RESTAURANTS)
-    changes = change_set(stored, delta.select("restaurant_id", "restaurant_name", "update_ts"), ["restaurant_id"])
+    fresh = dims.dim_restaurants(shred.restaurants(batch))
+    changes = change_set(stored, fresh.select("restaurant_id", "restaurant_name", "update_ts"), ["restaurant_id"])
     merged = merge_upsert(stored, keyed, ["restaurant_id"], ["restaurant_name", "update_ts"], ACTION)
     cursor = _commit_snapshot(wh, "dm_restaurants", merged, "update_ts", cursor)
+    quarantine_invalid(wh, "ordersystem_restaurants", batch, "object_value", seen)
     return Load(wh.read_snapshot("dm_restaurants", STORED_RESTAURANTS), changes, cursor)
 
 
@@ -182,7 +202,8 @@ def load_dim_couriers(stg: Staging, wh: Warehouse, now: _dt.datetime | None = No
 
     Couriers missing from staging keep their row.
     """
-    staged = dims.dim_couriers(shred.couriers(stg.couriers))
+    parsed, seen = count_invalid(shred.couriers(stg.couriers))
+    staged = dims.dim_couriers(parsed)
     stored = wh.read_snapshot("dm_couriers", STORED_COURIERS)
     changed = except_changed(staged, stored.select("courier_id", "courier_name"))
     keyed = changed.select(surrogate_key("courier_id").alias("id"), "courier_id", "courier_name")
@@ -190,9 +211,11 @@ def load_dim_couriers(stg: Staging, wh: Warehouse, now: _dt.datetime | None = No
     observed, obs = _observe(merged, changed=F.count(F.col(ACTION)))
     version = wh.write_snapshot("dm_couriers", observed.drop(ACTION))
     run_time = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    committed = version if obs.get.get("changed") else (wh.cursor("dm_couriers").version if wh.cursor("dm_couriers") else None)
+    committed = version if _observed(obs).get("changed", 1) else (wh.cursor("dm_couriers").version if wh.cursor("dm_couriers") else None)
     wh.write_cursors([Cursor("dm_couriers", run_time, None, committed)])
-    return Load(wh.read_snapshot("dm_couriers", STORED_COURIERS), changed, run_time)
+    quarantine_invalid(wh, "couriers", stg.couriers, "object_value", seen)
+    fresh = except_changed(dims.dim_couriers(shred.couriers(stg.couriers)), stored.select("courier_id", "courier_name"))
+    return Load(wh.read_snapshot("dm_couriers", STORED_COURIERS), fresh, run_time)
 
 
 def load_dim_products(stg: Staging, wh: Warehouse, check_owners: bool = True) -> Load:
@@ -229,9 +252,9 @@ def load_dim_orders(stg: Staging, wh: Warehouse) -> Load:
 
     Orders whose user or restaurant is not in its dimension are returned as rejects.
     """
-    cursor = wh.cursor_ts("dm_orders")
-    parsed = cursor_filter(shred.orders(stg.orders), "update_ts", cursor)
-    first = dims.first_final_versions(parsed)
+    cursor = start = wh.cursor_ts("dm_orders")
+    parsed, seen = count_invalid(shred.orders(stg.orders))
+    first = dims.first_final_versions(cursor_filter(parsed, "update_ts", cursor))
     users = wh.read_snapshot("dm_users", STORED_USERS)
     restaurants = wh.read_snapshot("dm_restaurants", STORED_RESTAURANTS)
     resolved = dims.resolve_orders(first, users, restaurants)
@@ -240,7 +263,10 @@ def load_dim_orders(stg: Staging, wh: Warehouse) -> Load:
     stored = wh.read_appended("dm_orders", STORED_ORDERS)
     _, inserted = merge_insert_absent(stored, keyed, ["order_key"])
     cursor = _commit_append(wh, "dm_orders", inserted, "order_ts", cursor)
-    return Load(wh.read_appended("dm_orders", STORED_ORDERS), inserted, cursor, dims.unmatched_orders(resolved))
+    quarantine_invalid(wh, "ordersystem_orders", stg.orders, "object_value", seen)
+    again = dims.first_final_versions(cursor_filter(shred.orders(stg.orders), "update_ts", start))
+    rejects = dims.unmatched_orders(dims.resolve_orders(again, users, restaurants))
+    return Load(wh.read_appended("dm_orders", STORED_ORDERS), inserted, cursor, rejects)
 
 
 # facts ---------------------------------------------------------------------
@@ -251,15 +277,20 @@ def load_fact_product_sales(stg: Staging, wh: Warehouse) -> Load:
 
     Lines whose order or product is unknown are returned as rejects.
     """
-    cursor = wh.cursor_ts("fct_product_sales")
-    lines = cursor_filter(shred.bonus_lines(stg.events), "event_ts", cursor)
+    cursor = start = wh.cursor_ts("fct_product_sales")
+    batch = cursor_filter(stg.events, "event_ts", cursor)
+    transactions = shred.bonus_events(batch.where(F.col("event_type") == schemas.BONUS_TRANSACTION))
+    parsed, seen = count_invalid(transactions)
+    lines = shred.explode_lines(parsed.where("valid"))
     orders = wh.read_appended("dm_orders", STORED_ORDERS)
     products = wh.read_snapshot("dm_products", STORED_PRODUCTS)
     delta = facts.fact_product_sales(lines, orders, products)
     stored = wh.read_appended("fct_product_sales", STORED_SALES)
     _, inserted = merge_insert_absent(stored, delta, ["order_key", "product_id"])
     cursor = _commit_append(wh, "fct_product_sales", inserted, "event_ts", cursor)
-    rejects = facts.unmatched_sale_lines(facts.flag_sale_lines(lines, orders, products))
+    quarantine_invalid(wh, "bonussystem_events", batch, "event_value", seen)
+    again = shred.bonus_lines(cursor_filter(stg.events, "event_ts", start))
+    rejects = facts.unmatched_sale_lines(facts.flag_sale_lines(again, orders, products))
     return Load(wh.read_appended("fct_product_sales", STORED_SALES), inserted, cursor, rejects)
 
 
@@ -331,7 +362,7 @@ def write_settlement(wh: Warehouse, rows: DataFrame, cursor) -> _dt.datetime | N
     wh.overwrite_partitions(
         "dm_settlement_report", observed.select(*SETTLEMENT_STORED.fieldNames()), ["settlement_date"]
     )
-    stats = obs.get
+    stats = _observed(obs)
     if not stats.get("rows"):
         return cursor
     new_cursor = advance(cursor, stats.get("batch_max"))

@@ -130,7 +130,12 @@ def bonus_lines(events_env: DataFrame) -> DataFrame:
     event_id, position, event_ts, order_key, user_id, product_id, product_name, price,
     quantity, product_cost, bonus_payment, bonus_grant.
     """
-    exploded = bonus_transactions(events_env).select(
+    return explode_lines(bonus_transactions(events_env))
+
+
+def explode_lines(transactions: DataFrame) -> DataFrame:
+    """Product payment lines of parsed, valid bonus transactions (see ``bonus_lines``)."""
+    exploded = transactions.select(
         F.col("id").alias("event_id"),
         "event_ts",
         F.col("order_id").alias("order_key"),

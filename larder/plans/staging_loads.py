@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from larder.operators.cursors import FEED_START, advance, feed_offset_settings, feed_time_settings
 from larder.operators.positions import with_positions
-from larder.plans.loads import _observe, quarantine_invalid
+from larder.plans.loads import _observe, _observed, quarantine_invalid
 from larder.sources.feed import DELIVERY_PAGE, courier_feed, delivery_feed, feed_range, feed_since
 from larder.sources.store import Cursor, Warehouse
 
@@ -61,7 +61,7 @@ def stage_deliveries_day(deliveries: DataFrame, wh: Warehouse, day: _dt.date) ->
     observed, obs = _observe(staged, last=F.max("order_ts"))
     wh.overwrite_partitions("staged_deliveries", observed, ["load_date"])
     quarantine_invalid(wh, "deliveries", in_day, "object_value")
-    _advance_delivery_cursor(wh, obs.get.get("last"))
+    _advance_delivery_cursor(wh, _observed(obs).get("last"))
     table = wh.read_partitioned("staged_deliveries", STAGED_DELIVERIES)
     return table.where(F.col("load_date") == F.lit(day)).select("order_ts", "delivery_id", "object_value")
 
@@ -95,7 +95,7 @@ def stage_couriers(couriers: DataFrame, wh: Warehouse) -> DataFrame:
     rows = positioned.where(F.col("position") > offset)
     observed, obs = _observe(rows.select("courier_id", "object_value"), rows=F.count(F.lit(1)))
     wh.append_rows("staged_couriers", observed)
-    staged = obs.get.get("rows") or 0
+    staged = _observed(obs).get("rows") or 0
     if staged:
         wh.write_cursors([Cursor("couriers", None, json.dumps(feed_offset_settings(offset, staged)), None)])
     return rows.select("courier_id", "courier_name")
