@@ -27,16 +27,17 @@ def fact_product_sales(lines: DataFrame, orders: DataFrame, products: DataFrame)
 
     First by event time, then event id, then position in the event. Columns:
     order_key, product_id, restaurant_id, count, price, total_sum, bonus_payment,
-    bonus_grant, and the winning line's event_ts and event_id.
+    bonus_grant, the winning line's event_ts and event_id, and the order's date (the
+    stored fact is partitioned by it). ``orders`` holds one row per order key.
     """
-    order_keys = orders.select("order_key").where("order_key is not null").distinct()
+    order_dates = orders.where("order_key is not null").select("order_key", F.to_date("order_ts").alias("order_date"))
     owners = products.select("product_id", "restaurant_id")
-    matched = lines.join(order_keys, "order_key", "left_semi").join(owners, "product_id")
+    matched = lines.join(order_dates, "order_key").join(owners, "product_id")
     first = earliest_per_key(
         matched,
         ["order_key", "product_id"],
         ["event_ts", "event_id", "position"],
-        ["restaurant_id", "quantity", "price", "bonus_payment", "bonus_grant", "event_ts", "event_id"],
+        ["restaurant_id", "quantity", "price", "bonus_payment", "bonus_grant", "event_ts", "event_id", "order_date"],
     )
     return first.select(
         "order_key",
@@ -49,6 +50,7 @@ def fact_product_sales(lines: DataFrame, orders: DataFrame, products: DataFrame)
         "bonus_grant",
         "event_ts",
         "event_id",
+        "order_date",
     )
 
 

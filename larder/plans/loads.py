@@ -54,7 +54,11 @@ STORED_PRODUCTS = _with_id(schemas.DIM_PRODUCTS)
 STORED_ORDERS = _with_id(schemas.DIM_ORDERS, T.StructField("cost", schemas.MONEY))
 STORED_SALES = T.StructType(
     list(schemas.FCT_PRODUCT_SALES.fields)
-    + [T.StructField("event_ts", schemas.TS), T.StructField("event_id", T.LongType())]
+    + [
+        T.StructField("event_ts", schemas.TS),
+        T.StructField("event_id", T.LongType()),
+        T.StructField("order_date", T.DateType()),
+    ]
 )
 STORED_DELIVERIES = T.StructType(
     list(schemas.FCT_DELIVERIES.fields)
@@ -99,19 +103,28 @@ def _commit_snapshot(wh: Warehouse, entity: str, merged: DataFrame, ts_col: str
     return new_cursor
 
 
-def _commit_append(wh: Warehouse, entity: str, inserted: DataFrame, ts_col: str, cursor, read_obs: Observation | None = None):
+def _commit_append(
+    wh: Warehouse,
+    entity: str,
+    inserted: DataFrame,
+    ts_col: str,
+    cursor,
+    read_obs: Observation | None = None,
+    partition_cols: list[str] | None = None,
+):
     """Append inserted rows as a new version; commit it with the advanced cursor.
 
     With ``read_obs`` the cursor advances to the maximum read (inserted or not), which
     that observation gathered during the same write.
     """
     observed, obs = _observe(inserted, rows=F.count(F.lit(1)), batch_max=F.max(ts_col))
-    version = wh.append(entity, observed)
+    version = wh.append(entity, observed, partition_cols)
     stats = _observed(obs)
     if not stats:
-        # metrics unavailable: commit the version, keep the cursor (inserts are idempotent)
-        wh.write_cursors([Cursor(entity, cursor, None, version)])
-        return cursor
+        # metrics unavailable: count what was written instead
+        written = wh.spark.read.parquet(wh.version_path(entity, version))
+        row = written.agg(F.count(F.lit(1)).alias("rows"), F.max(ts_col).alias("batch_max")).first()
+        stats = {"rows": row["rows"], "batch_max": row["batch_max"]}
     batch_max = (_observed(read_obs).get("read_max") if read_obs else None) or stats.get("batch_max")
     if not stats.get("rows") and batch_max is None:
         return cursor
@@ -284,10 +297,17 @@ def load_fact_product_sales(stg: Staging, wh: Warehouse) -> Load:
     lines = shred.explode_lines(parsed.where("valid"))
     orders = wh.read_appended("dm_orders", STORED_ORDERS)
     products = wh.read_snapshot("dm_products", STORED_PRODUCTS)
-    delta = facts.fact_product_sales(lines, orders, products)
-    stored = wh.read_appended("fct_product_sales", STORED_SALES)
+    # The batch is checkpointed: its order dates (a short list, one per calendar day)
+    # decide which stored partitions the insert-if-absent check reads, so a daily batch
+    # never scans the keys of the whole fact.
+    delta = facts.fact_product_sales(lines, orders, products).checkpoint(eager=True)
+    dates = [r[0] for r in delta.select("order_date").distinct().collect()]
+    on_dates = F.col("order_date").isin([d for d in dates if d is not None])
+    if None in dates:
+        on_dates = on_dates | F.col("order_date").isNull()
+    stored = wh.read_appended("fct_product_sales", STORED_SALES).where(on_dates)
     _, inserted = merge_insert_absent(stored, delta, ["order_key", "product_id"])
-    cursor = _commit_append(wh, "fct_product_sales", inserted, "event_ts", cursor)
+    cursor = _commit_append(wh, "fct_product_sales", inserted, "event_ts", cursor, partition_cols=["order_date"])
     quarantine_invalid(wh, "bonussystem_events", batch, "event_value", seen)
     again = shred.bonus_lines(cursor_filter(stg.events, "event_ts", start))
     rejects = facts.unmatched_sale_lines(facts.flag_sale_lines(again, orders, products))

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.config import run_stamp
@@ -106,7 +107,8 @@ class Warehouse:
     # tables ----------------------------------------------------------------
 
     def _versions(self, table: str) -> list[str]:
-        return [r["version"] for r in self._read_log() if r["entity_name"] == table and r["version"]]
+        found = [r["version"] for r in self._read_log() if r["entity_name"] == table and r["version"]]
+        return list(dict.fromkeys(found))
 
     def read_snapshot(self, table: str, schema: T.StructType) -> DataFrame:
         """The committed version of a whole-table dimension; empty if none."""
@@ -115,23 +117,34 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(f"{self.path(table)}/version={c.version}")
 
-    def write_snapshot(self, table: str, df: DataFrame) -> str:
+    def write_snapshot(self, table: str, df: DataFrame, partition_cols: list[str] | None = None) -> str:
         """Write a new whole version of a table; it counts once its cursor is written."""
         version = run_stamp()
-        df.write.mode("errorifexists").parquet(f"{self.path(table)}/version={version}")
+        writer = df.write.mode("errorifexists")
+        if partition_cols:
+            writer = writer.partitionBy(*partition_cols)
+        writer.parquet(f"{self.path(table)}/version={version}")
         return version
 
     def read_appended(self, table: str, schema: T.StructType) -> DataFrame:
-        """All committed versions of an append-only table; empty if none."""
+        """All committed versions of an append-only table; empty if none.
+
+        The table root is read once; ``version`` is a partition column, so versions no
+        cursor row names (left by a stopped run) are pruned and never read.
+        """
         versions = self._versions(table)
         if not versions:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.path(table)}/version={v}" for v in versions]
-        return self.spark.read.schema(schema).parquet(*paths)
+        with_version = T.StructType(list(schema.fields) + [T.StructField("version", T.StringType())])
+        df = self.spark.read.schema(with_version).parquet(self.path(table))
+        return df.where(F.col("version").isin(versions)).drop("version")
+
+    def version_path(self, table: str, version: str) -> str:
+        return f"{self.path(table)}/version={version}"
 
-    def append(self, table: str, df: DataFrame) -> str:
+    def append(self, table: str, df: DataFrame, partition_cols: list[str] | None = None) -> str:
         """Write rows as a new version of an append-only table."""
-        return self.write_snapshot(table, df)
+        return self.write_snapshot(table, df, partition_cols)
 
     def exists(self, table: str) -> bool:
         """Whether a partitioned table has been written."""
