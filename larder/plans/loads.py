@@ -297,15 +297,19 @@ def load_fact_product_sales(stg: Staging, wh: Warehouse) -> Load:
     lines = shred.explode_lines(parsed.where("valid"))
     orders = wh.read_appended("dm_orders", STORED_ORDERS)
     products = wh.read_snapshot("dm_products", STORED_PRODUCTS)
-    # The batch is checkpointed: its order dates (a short list, one per calendar day)
-    # decide which stored partitions the insert-if-absent check reads, so a daily batch
-    # never scans the keys of the whole fact.
-    delta = facts.fact_product_sales(lines, orders, products).checkpoint(eager=True)
-    dates = [r[0] for r in delta.select("order_date").distinct().collect()]
-    on_dates = F.col("order_date").isin([d for d in dates if d is not None])
-    if None in dates:
-        on_dates = on_dates | F.col("order_date").isNull()
-    stored = wh.read_appended("fct_product_sales", STORED_SALES).where(on_dates)
+    delta = facts.fact_product_sales(lines, orders, products)
+    if wh.has_versions("fct_product_sales"):
+        # The batch is checkpointed: its order dates (a short list, one per calendar day)
+        # decide which stored partitions the insert-if-absent check reads, so a daily
+        # batch never scans the keys of the whole fact.
+        delta = delta.checkpoint(eager=True)
+        dates = [r[0] for r in delta.select("order_date").distinct().collect()]
+        on_dates = F.col("order_date").isin([d for d in dates if d is not None])
+        if None in dates:
+            on_dates = on_dates | F.col("order_date").isNull()
+        stored = wh.read_appended("fct_product_sales", STORED_SALES).where(on_dates)
+    else:
+        stored = wh.read_appended("fct_product_sales", STORED_SALES)
     _, inserted = merge_insert_absent(stored, delta, ["order_key", "product_id"])
     cursor = _commit_append(wh, "fct_product_sales", inserted, "event_ts", cursor, partition_cols=["order_date"])
     quarantine_invalid(wh, "bonussystem_events", batch, "event_value", seen)
@@ -398,18 +402,17 @@ def fold_settlement(wh: Warehouse, increment: DataFrame, cursor) -> _dt.datetime
     are checkpointed too, which cuts the read of the table about to be rewritten, and
     then replace their partitions. The cursor advances to the latest order folded in.
     """
+    if not wh.exists("dm_settlement_report"):
+        return write_settlement(wh, increment, cursor)
     inc = increment.checkpoint(eager=True)
     stats = inc.agg(F.max("last_order_ts").alias("batch_max"), F.count(F.lit(1)).alias("rows")).first()
     if not stats["rows"]:
         return cursor
-    if wh.exists("dm_settlement_report"):
-        touched = inc.select("settlement_date").distinct()
-        stored = read_settlement(wh).join(touched, "settlement_date", "left_semi")
-        merged = merge_additive(
-            stored, inc.select(*schemas.SETTLEMENT.fieldNames()), SETTLEMENT_KEYS, list(schemas.SETTLEMENT_MEASURES)
-        ).checkpoint(eager=True)
-    else:
-        merged = inc
+    touched = inc.select("settlement_date").distinct()
+    stored = read_settlement(wh).join(touched, "settlement_date", "left_semi")
+    merged = merge_additive(
+        stored, inc.select(*schemas.SETTLEMENT.fieldNames()), SETTLEMENT_KEYS, list(schemas.SETTLEMENT_MEASURES)
+    ).checkpoint(eager=True)
     wh.overwrite_partitions("dm_settlement_report", merged.select(*SETTLEMENT_STORED.fieldNames()), ["settlement_date"])
     new_cursor = advance(cursor, stats["batch_max"])
     wh.write_cursors([Cursor("dm_settlement_report", new_cursor, None, None)])

@@ -126,6 +126,10 @@ class Warehouse:
         writer.parquet(f"{self.path(table)}/version={version}")
         return version
 
+    def has_versions(self, table: str) -> bool:
+        """Whether any version of the table has been committed."""
+        return bool(self._versions(table))
+
     def read_appended(self, table: str, schema: T.StructType) -> DataFrame:
         """All committed versions of an append-only table; empty if none.
 
