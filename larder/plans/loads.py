@@ -45,7 +45,7 @@ def _with_id(schema: T.StructType, *extra: T.StructField) -> T.StructType:
     return T.StructType([T.StructField("id", T.StringType())] + list(schema.fields) + list(extra))
 
 
-# Stored layouts: contract columns plus a surrogate id and bookkeeping columns.
+# Stored layouts: the published columns plus a surrogate id and bookkeeping columns.
 STORED_USERS = _with_id(schemas.DIM_USERS, T.StructField("update_ts", schemas.TS))
 STORED_RESTAURANTS = _with_id(schemas.DIM_RESTAURANTS, T.StructField("update_ts", schemas.TS))
 STORED_TIMESTAMPS = _with_id(schemas.DIM_TIMESTAMPS)

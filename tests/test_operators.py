@@ -107,3 +107,40 @@ def test_courier_name_changes_pairs_each_load_with_the_one_before(spark):
     df = spark.createDataFrame(rows, "id long, courier_id string, valid boolean, name string").repartition(3)
     got = sorted(tuple(r) for r in reports.courier_name_changes(df).collect())
     assert got == [("c1", 3, "A", "A "), ("c1", 5, "A ", None), ("c2", 7, None, "B")]
+
+
+def test_envelope_round_trip_keeps_payloads(spark):
+    import json
+
+    from larder import schemas
+    from larder.functions.json import parse_payload
+    from larder.sources.staging import stage_envelope
+
+    # made-up delivery records, one with nulls and Cyrillic text
+    records = spark.createDataFrame(
+        [("d1", "o1", "2024-04-01 10:00:00", 5, Decimal("260.50"), "ул. Садовая"), ("d2", None, "2024-04-01 11:00:00", None, None, None)],
+        "delivery_id string, order_id string, order_ts string, rate int, tip_sum decimal(14,2), address string",
+    )
+    staged = stage_envelope(records, "delivery_id", "key").collect()
+    back = {r["key"]: json.loads(r["object_value"]) for r in staged}
+    assert back["d1"] == {"delivery_id": "d1", "order_id": "o1", "order_ts": "2024-04-01 10:00:00", "rate": 5, "tip_sum": 260.5, "address": "ул. Садовая"}
+    assert back["d2"]["order_id"] is None and "rate" in back["d2"]
+    parsed = spark.createDataFrame([(r["object_value"],) for r in staged], "v string").select(
+        parse_payload("v", schemas.DELIVERY).alias("p")
+    )
+    assert sorted(r["p"]["tip_sum"] for r in parsed.collect() if r["p"]["tip_sum"] is not None) == [Decimal("260.50")]
+
+
+def test_time_shift_format(spark):
+    from larder.functions.time import date_bucket, date_parts, time_shift_format
+
+    df = spark.createDataFrame([(dt.datetime(2024, 5, 31, 23, 59, 59, 500000),)], "t timestamp_ntz")
+    year, month = date_parts(F.col("t"))
+    row = df.select(
+        time_shift_format(F.col("t"), seconds=1).alias("s"),
+        time_shift_format(F.col("t"), days=1).alias("d"),
+        date_bucket(F.col("t")).alias("b"),
+        year.alias("y"),
+        month.alias("m"),
+    ).first()
+    assert (row["s"], row["d"], str(row["b"]), row["y"], row["m"]) == ("2024-06-01 00:00:00", "2024-06-01 23:59:59", "2024-05-31", 2024, 5)

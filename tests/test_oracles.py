@@ -13,7 +13,7 @@ from larder.plans import duckdb_sql as sql
 
 STAGED = ["ordersystem_users", "ordersystem_restaurants", "ordersystem_orders", "bonussystem_events", "couriers", "deliveries", "wf_settings"]
 
-# Every job with a reference statement; job functions carry the query's name.
+# Every job with a DuckDB statement; job functions carry the query's name.
 ALL_CASES = sorted(sql.ORACLE_SQL)
 # Core tables and marts, also checked on the tables with nulls, copies and repeated keys.
 ODD_CASES = [
