@@ -24,7 +24,7 @@ def test_range_mode_reads_every_record_for_any_partitioning(spark, tmp_path):
     path = tmp_path / "feed.jsonl"
     rows = _write_feed(path)
     register_feed_source(spark)
-    for parts in (1, 3, 7):
+    for parts, page in ((1, 50), (3, 7), (7, 1), (2, 200)):
         df = (
             spark.read.format("larder_feed")
             .option("fetch", "tests.feed_stub:fetch")
@@ -32,6 +32,7 @@ def test_range_mode_reads_every_record_for_any_partitioning(spark, tmp_path):
             .option("from", "2024-04-01 10:00:00")
             .option("to", "2024-04-01 10:00:03")
             .option("partitions", str(parts))
+            .option("page_size", str(page))
             .load()
         )
         got = sorted(r["key"] for r in df.collect())
