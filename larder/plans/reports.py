@@ -374,7 +374,10 @@ def cursor_lag(model: WarehouseModel, wf_settings: DataFrame) -> DataFrame:
         part = df.select(F.lit(entity).alias("entity_name"), F.col("update_ts").alias("source_ts"))
         times = part if times is None else times.unionByName(part)
     cursors = wf_settings.where("update_ts is not null").select("entity_name", F.col("update_ts").alias("cursor_ts"))
-    joined = times.join(cursors, "entity_name")
+    # at most one cursor per known entity: a side of a handful of rows, broadcast so the
+    # few entity keys (each holding a large share of the source rows) are never shuffled
+    known = cursors.where(F.col("entity_name").isin(*[e for e, _ in sources])).dropDuplicates(["entity_name"])
+    joined = times.join(F.broadcast(known), "entity_name")
     lag = joined.groupBy("entity_name").agg(
         F.max("source_ts").alias("max_source_ts"),
         F.count(F.when(F.col("source_ts") > F.col("cursor_ts"), F.lit(1))).alias("pending_rows"),
