@@ -323,14 +323,19 @@ def order_status_daily(parsed_orders: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_users_per_restaurant_month(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers with closed orders per restaurant and month."""
+def approx_distinct_users_per_restaurant_month(orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct customers with closed orders per restaurant and month.
+
+    A DataSketches HLL sketch per group (mergeable, so it combines partially on the map
+    side): it keeps exact hashed entries while a group is small and about 0.8 % relative
+    error once it is large (``lg_config_k`` 14).
+    """
     closed = marts.closed_orders(orders)
     return closed.groupBy(
         "restaurant_id",
         F.year("order_ts").cast("int").alias("year"),
         F.month("order_ts").cast("int").alias("month"),
-    ).agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("users_estimate"))
 
 
 def approx_order_value_quantiles(sales: DataFrame, orders: DataFrame, accuracy: int = 10000) -> DataFrame:
