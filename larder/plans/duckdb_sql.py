@@ -612,6 +612,60 @@ SELECT t.tbl AS table_name, count(*) AS total_rows, count(DISTINCT payload) AS d
        count(*) - count(DISTINCT payload) AS extra_copies, coalesce(max(v.versioned_keys), 0) AS versioned_keys
 FROM t LEFT JOIN v ON v.tbl = t.tbl GROUP BY t.tbl"""
 
+
+
+def _num_ok(x: str) -> str:
+    """A JSON value (text) that is absent, null, a number, or integer text."""
+    t = f"json_type({x})"
+    return (
+        f"({x} IS NULL OR {t} IN ('NULL', 'UBIGINT', 'BIGINT', 'DOUBLE') "
+        f"OR ({t} = 'VARCHAR' AND regexp_full_match(trim({x}->>'$'), '[+-]?[0-9]+')))"
+    )
+
+
+def _problem_sql(table: str, col: str, key: str, numbers: tuple, arrays: tuple) -> str:
+    checks = [_num_ok(f"json_extract(j, '$.{f}')") for f in numbers]
+    for array, fields in arrays:
+        for f in fields:
+            checks.append(
+                f"coalesce(list_bool_and(list_transform(json_extract(j, '$.{array}[*].{f}'), lambda x: {_num_ok('x')})), true)"
+            )
+    bad = "NOT (" + " AND ".join(checks) + ")" if checks else "false"
+    return f"""
+  SELECT '{table}' AS table_name,
+         CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'invalid_json'
+              WHEN {key} IS NULL THEN 'missing_key'
+              WHEN {bad} THEN 'bad_number' END AS problem
+  FROM (SELECT *, CASE WHEN json_valid({col}) THEN {col} END AS j FROM {table})"""
+
+
+PAYLOAD_PROBLEMS = (
+    "SELECT table_name, problem, count(*) AS row_count FROM ("
+    + " UNION ALL ".join(
+        [
+            _problem_sql("ordersystem_users", "object_value", "j->>'$._id'", (), ()),
+            _problem_sql("ordersystem_restaurants", "object_value", "j->>'$._id'", (), (("menu", ("price",)),)),
+            _problem_sql(
+                "ordersystem_orders",
+                "object_value",
+                "j->>'$._id'",
+                ("bonus_grant", "bonus_payment", "cost", "payment"),
+                (("order_items", ("price", "quantity")),),
+            ),
+            _problem_sql(
+                "bonussystem_events",
+                "event_value",
+                "(CASE WHEN event_type = 'bonus_transaction' THEN j->>'$.order_id' ELSE j->>'$.user_id' END)",
+                ("balance_delta",),
+                (("product_payments", ("price", "quantity", "product_cost", "bonus_payment", "bonus_grant")),),
+            ),
+            _problem_sql("couriers", "object_value", "j->>'$._id'", (), ()),
+            _problem_sql("deliveries", "object_value", "j->>'$.delivery_id'", ("rate", "sum", "tip_sum"), ()),
+        ]
+    )
+    + ") WHERE problem IS NOT NULL GROUP BY table_name, problem"
+)
+
 # Query name -> oracle statement.
 ORACLE_SQL = {
     "dim_users": USER_DIMENSION,
@@ -672,4 +726,5 @@ ORACLE_SQL = {
     "fact_product_sales_incremental": SALES_AFTER_CURSOR,
     "mart_settlement_incremental": SETTLEMENT_AFTER_CURSOR,
     "staging_duplicates_report": STAGED_COPIES,
+    "staging_validation": PAYLOAD_PROBLEMS,
 }
