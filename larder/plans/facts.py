@@ -31,14 +31,19 @@ def fact_product_sales(lines: DataFrame, orders: DataFrame, products: DataFrame)
     stored fact is partitioned by it). ``orders`` holds one row per order key.
     """
     order_dates = orders.where("order_key is not null").select("order_key", F.to_date("order_ts").alias("order_date"))
-    owners = products.select("product_id", "restaurant_id")
-    matched = lines.join(order_dates, "order_key").join(owners, "product_id")
-    first = earliest_per_key(
-        matched,
+    # one owner per product id, so the lookup never multiplies lines
+    owners = products.groupBy("product_id").agg(F.min("restaurant_id").alias("restaurant_id"))
+    # Dedupe right after the order join: the data is already partitioned by order_key,
+    # which the (order_key, product_id) aggregate can use without another shuffle. The
+    # product lookup depends on the key only, so it can follow.
+    dated = lines.join(order_dates, "order_key")
+    first_lines = earliest_per_key(
+        dated,
         ["order_key", "product_id"],
         ["event_ts", "event_id", "position"],
-        ["restaurant_id", "quantity", "price", "bonus_payment", "bonus_grant", "event_ts", "event_id", "order_date"],
+        ["quantity", "price", "bonus_payment", "bonus_grant", "event_ts", "event_id", "order_date"],
     )
+    first = first_lines.join(owners, "product_id")
     return first.select(
         "order_key",
         "product_id",
