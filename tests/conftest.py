@@ -1,21 +1,17 @@
 import os
-import tempfile
 
 import pytest
 
-from larder.config import build_session
+from larder.config import build_session, shared_folder
 
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    session_tmp = tempfile.mkdtemp(prefix="larder-tests-")
-    from pyspark import SparkConf
-
-    if not SparkConf().get("spark.checkpoint.dir", None):
-        extra["spark.checkpoint.dir"] = session_tmp + "/checkpoints"
-    session = build_session("larder-tests", master="local[4]", shuffle_partitions=8, extra=extra)
+    session = build_session("larder-tests", master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
+    # the session's own spark.checkpoint.dir is used; a local session without one gets a
+    # temporary folder from shared_folder
+    shared_folder(session)
     yield session
     session.stop()
 
