@@ -62,6 +62,10 @@ def plan_quickly(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.dataFrameQueryContext.enabled", "false")
 
 
+# Fallback folders of local sessions that run without spark.checkpoint.dir, per application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -74,9 +78,11 @@ def shared_folder(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise ValueError("spark.checkpoint.dir must name a folder shared by all executors")
-    local = tempfile.mkdtemp(prefix="larder-")
-    spark.sparkContext.setCheckpointDir(local + "/checkpoints")
-    return local
+    key = spark.sparkContext.applicationId
+    if key not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[key] = tempfile.mkdtemp(prefix="larder-")
+        spark.sparkContext.setCheckpointDir(_LOCAL_FOLDERS[key] + "/checkpoints")
+    return _LOCAL_FOLDERS[key]
 
 
 def run_stamp() -> str:
