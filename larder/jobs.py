@@ -465,7 +465,7 @@ def staging_duplicates_report(spark: SparkSession, root: str) -> DataFrame:
 
 def shred_orders(spark: SparkSession, root: str) -> DataFrame:
     """Every staged order version as typed columns."""
-    parsed = shred.orders(_read(spark, root).orders)
+    parsed = shred.orders(_read(spark, root).orders, items=True)
     return parsed.select(
         "id", "order_key", "final_status", "user_id", "restaurant_id", "order_date", "update_ts", "staged_ts",
         "cost", "payment", "bonus_payment", "bonus_grant", "item_count",

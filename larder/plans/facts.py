@@ -27,21 +27,24 @@ def fact_product_sales(lines: DataFrame, orders: DataFrame, products: DataFrame)
 
     First by event time, then event id, then position in the event. Columns:
     order_key, product_id, restaurant_id, count, price, total_sum, bonus_payment,
-    bonus_grant, the winning line's event_ts and event_id, and the order's date (the
-    stored fact is partitioned by it). ``orders`` holds one row per order key.
+    bonus_grant, the winning line's event_ts and event_id, and the first day of the
+    order's month (the stored fact is partitioned by it). ``orders`` holds one row per
+    order key.
     """
-    order_dates = orders.where("order_key is not null").select("order_key", F.to_date("order_ts").alias("order_date"))
+    order_months = orders.where("order_key is not null").select(
+        "order_key", F.trunc(F.to_date("order_ts"), "month").alias("order_month")
+    )
     # one owner per product id, so the lookup never multiplies lines
     owners = products.groupBy("product_id").agg(F.min("restaurant_id").alias("restaurant_id"))
     # Dedupe right after the order join: the data is already partitioned by order_key,
     # which the (order_key, product_id) aggregate can use without another shuffle. The
     # product lookup depends on the key only, so it can follow.
-    dated = lines.join(order_dates, "order_key")
+    dated = lines.join(order_months, "order_key")
     first_lines = earliest_per_key(
         dated,
         ["order_key", "product_id"],
         ["event_ts", "event_id", "position"],
-        ["quantity", "price", "bonus_payment", "bonus_grant", "event_ts", "event_id", "order_date"],
+        ["quantity", "price", "bonus_payment", "bonus_grant", "event_ts", "event_id", "order_month"],
     )
     first = first_lines.join(owners, "product_id")
     return first.select(
@@ -55,7 +58,7 @@ def fact_product_sales(lines: DataFrame, orders: DataFrame, products: DataFrame)
         "bonus_grant",
         "event_ts",
         "event_id",
-        "order_date",
+        "order_month",
     )
 
 

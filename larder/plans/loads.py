@@ -57,7 +57,7 @@ STORED_SALES = T.StructType(
     + [
         T.StructField("event_ts", schemas.TS),
         T.StructField("event_id", T.LongType()),
-        T.StructField("order_date", T.DateType()),
+        T.StructField("order_month", T.DateType()),
     ]
 )
 STORED_DELIVERIES = T.StructType(
@@ -186,11 +186,11 @@ def load_dim_restaurants(stg: Staging, wh: Warehouse) -> Load:
     """Upsert restaurants staged after the cursor; a match changes only the name."""
     cursor = wh.cursor_ts("dm_restaurants")
     batch = cursor_filter(stg.restaurants, "update_ts", cursor)
-    parsed, seen = count_invalid(shred.restaurants(batch))
+    parsed, seen = count_invalid(shred.restaurants(batch, menu=False))
     delta = dims.dim_restaurants(parsed)
     keyed = delta.select(surrogate_key("restaurant_id").alias("id"), *delta.columns)
     stored = wh.read_snapshot("dm_restaurants", STORED_RESTAURANTS)
-    fresh = dims.dim_restaurants(shred.restaurants(batch))
+    fresh = dims.dim_restaurants(shred.restaurants(batch, menu=False))
     changes = change_set(stored, fresh.select("restaurant_id", "restaurant_name", "update_ts"), ["restaurant_id"])
     merged = merge_upsert(stored, keyed, ["restaurant_id"], ["restaurant_name", "update_ts"], ACTION)
     cursor = _commit_snapshot(wh, "dm_restaurants", merged, "update_ts", cursor)
@@ -299,19 +299,20 @@ def load_fact_product_sales(stg: Staging, wh: Warehouse) -> Load:
     products = wh.read_snapshot("dm_products", STORED_PRODUCTS)
     delta = facts.fact_product_sales(lines, orders, products)
     if wh.has_versions("fct_product_sales"):
-        # The batch is checkpointed: its order dates (a short list, one per calendar day)
-        # decide which stored partitions the insert-if-absent check reads, so a daily
-        # batch never scans the keys of the whole fact.
+        # The batch is checkpointed: its order months (a short list, one per calendar
+        # month) decide which stored partitions the insert-if-absent check reads, so a
+        # daily batch never scans the keys of the whole fact.
         delta = delta.checkpoint(eager=True)
-        dates = [r[0] for r in delta.select("order_date").distinct().collect()]
-        on_dates = F.col("order_date").isin([d for d in dates if d is not None])
-        if None in dates:
-            on_dates = on_dates | F.col("order_date").isNull()
-        stored = wh.read_appended("fct_product_sales", STORED_SALES).where(on_dates)
+        months = [r[0] for r in delta.select("order_month").distinct().collect()]
+        in_months = F.col("order_month").isin([m for m in months if m is not None])
+        if None in months:
+            in_months = in_months | F.col("order_month").isNull()
+        stored = wh.read_appended("fct_product_sales", STORED_SALES).where(in_months)
     else:
         stored = wh.read_appended("fct_product_sales", STORED_SALES)
     _, inserted = merge_insert_absent(stored, delta, ["order_key", "product_id"])
-    cursor = _commit_append(wh, "fct_product_sales", inserted, "event_ts", cursor, partition_cols=["order_date"])
+    inserted = inserted.sortWithinPartitions("order_month")
+    cursor = _commit_append(wh, "fct_product_sales", inserted, "event_ts", cursor, partition_cols=["order_month"])
     quarantine_invalid(wh, "bonussystem_events", batch, "event_value", seen)
     again = shred.bonus_lines(cursor_filter(stg.events, "event_ts", start))
     rejects = facts.unmatched_sale_lines(facts.flag_sale_lines(again, orders, products))

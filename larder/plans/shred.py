@@ -29,10 +29,12 @@ def users(env: DataFrame) -> DataFrame:
     )
 
 
-def restaurants(env: DataFrame) -> DataFrame:
-    """id, object_id, update_ts (envelope), valid, restaurant_id, name, version_ts (payload), menu."""
+def restaurants(env: DataFrame, menu: bool = True) -> DataFrame:
+    """id, object_id, update_ts (envelope), valid, restaurant_id, name, version_ts (payload),
+    and ``menu`` unless ``menu=False`` (then the menu array is not even decoded)."""
     p = F.col(_P)
-    return with_parsed(env, "object_value", schemas.RESTAURANT, _P).select(
+    schema = schemas.RESTAURANT if menu else schemas.RESTAURANT_HEADER
+    cols = [
         "id",
         "object_id",
         "update_ts",
@@ -40,8 +42,10 @@ def restaurants(env: DataFrame) -> DataFrame:
         p["_id"].alias("restaurant_id"),
         p["name"].alias("name"),
         ts_from_text(p["update_ts"]).alias("version_ts"),
-        p["menu"].alias("menu"),
-    )
+    ]
+    if menu:
+        cols.append(p["menu"].alias("menu"))
+    return with_parsed(env, "object_value", schema, _P).select(*cols)
 
 
 def menu_items(parsed_restaurants: DataFrame) -> DataFrame:
@@ -72,15 +76,17 @@ def menu_items(parsed_restaurants: DataFrame) -> DataFrame:
     )
 
 
-def orders(env: DataFrame) -> DataFrame:
+def orders(env: DataFrame, items: bool = False) -> DataFrame:
     """Every staged order version with typed fields.
 
     id, object_id, staged_ts (envelope time), valid, order_key, final_status, user_id,
     restaurant_id, order_date, update_ts (payload time), cost, payment, bonus_payment,
-    bonus_grant, item_count.
+    bonus_grant, and with ``items=True`` item_count (the items array is decoded only then).
     """
     p = F.col(_P)
-    return with_parsed(env, "object_value", schemas.ORDER, _P).select(
+    schema = schemas.ORDER if items else schemas.ORDER_HEADER
+    count = [F.coalesce(F.size(p["order_items"]), F.lit(0)).cast("int").alias("item_count")] if items else []
+    return with_parsed(env, "object_value", schema, _P).select(
         "id",
         "object_id",
         F.col("update_ts").alias("staged_ts"),
@@ -95,7 +101,7 @@ def orders(env: DataFrame) -> DataFrame:
         p["payment"].alias("payment"),
         p["bonus_payment"].alias("bonus_payment"),
         p["bonus_grant"].alias("bonus_grant"),
-        F.coalesce(F.size(p["order_items"]), F.lit(0)).cast("int").alias("item_count"),
+        *count,
     )
 
 

@@ -74,18 +74,21 @@ BONUS_EVENT = T.StructType(
     [_s("user_id"), _s("order_id"), _s("order_date"), _s("product_payments", T.ArrayType(PRODUCT_PAYMENT))]
 )
 
+# Narrow variants: parse only what a consumer reads (a parse behind a generator is not
+# pruned by the optimizer, so unread arrays would still be decoded).
+ORDER_HEADER = T.StructType([f for f in ORDER.fields if f.name != "order_items"])
+RESTAURANT_HEADER = T.StructType([f for f in RESTAURANT.fields if f.name != "menu"])
+
 COURIER = T.StructType([_s("_id"), _s("name")])
 
+# Delivery records also carry address, delivery_ts and sum, which nothing reads.
 DELIVERY = T.StructType(
     [
         _s("order_id"),
         _s("order_ts"),
         _s("delivery_id"),
         _s("courier_id"),
-        _s("address"),
-        _s("delivery_ts"),
         _s("rate"),
-        _s("sum", MONEY),
         _s("tip_sum", MONEY),
     ]
 )
