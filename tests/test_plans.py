@@ -45,3 +45,22 @@ def test_json_is_parsed_once_per_payload(spark, data_dir):
     plan = plan_of(model.orders)
     # the order payload schema (with its items array) appears in exactly one from_json
     assert plan.count("from_json(StructField(_id,StringType,true), StructField(bonus_grant") == 1
+
+
+def test_stored_sales_are_read_by_committed_version_and_month(spark):
+    from pyspark.sql import functions as F
+
+    from larder.config import fresh_warehouse_root
+    from larder.plans import loads
+    from larder.sources.store import Warehouse
+    from tests import golden
+
+    stg = golden.build(spark)
+    wh = Warehouse(spark, fresh_warehouse_root(spark, "test_sales_pruning"))
+    for load in (loads.load_dim_users, loads.load_dim_restaurants, loads.load_dim_products, loads.load_dim_orders):
+        load(stg, wh)
+    loads.load_fact_product_sales(stg, wh)
+    stored = wh.read_appended("fct_product_sales", loads.STORED_SALES)
+    plan = plan_of(stored.where(F.col("order_month") == F.lit("2024-04-01").cast("date")).select("order_key"))
+    assert "PartitionFilters: [isnotnull(version" in plan and "order_month" in plan.split("PartitionFilters:")[1].split("\n")[0]
+    assert stored.count() == 5
