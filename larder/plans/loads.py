@@ -409,8 +409,10 @@ def fold_settlement(wh: Warehouse, increment: DataFrame, cursor) -> _dt.datetime
     stats = inc.agg(F.max("last_order_ts").alias("batch_max"), F.count(F.lit(1)).alias("rows")).first()
     if not stats["rows"]:
         return cursor
-    touched = inc.select("settlement_date").distinct()
-    stored = read_settlement(wh).join(touched, "settlement_date", "left_semi")
+    # the touched dates are a short list (one per calendar day); filtering on them
+    # prunes the stored mart to those partitions
+    touched = [r[0] for r in inc.select("settlement_date").distinct().collect()]
+    stored = read_settlement(wh).where(F.col("settlement_date").isin(touched))
     merged = merge_additive(
         stored, inc.select(*schemas.SETTLEMENT.fieldNames()), SETTLEMENT_KEYS, list(schemas.SETTLEMENT_MEASURES)
     ).checkpoint(eager=True)
@@ -428,8 +430,14 @@ def refresh_ledger_month(wh: Warehouse, month_rows: DataFrame, now: _dt.datetime
     """
     computed = month_rows.select(*schemas.LEDGER.fieldNames())
     if wh.exists("dm_courier_ledger"):
-        months = month_rows.select("settlement_year", "settlement_month").distinct()
-        stored = read_ledger(wh).join(months, ["settlement_year", "settlement_month"], "left_semi")
+        # the refreshed months are a short list; filtering on them prunes the stored ledger
+        months = [
+            r[0] * 100 + r[1]
+            for r in month_rows.select("settlement_year", "settlement_month").distinct().collect()
+            if r[0] is not None
+        ]
+        month_key = F.col("settlement_year") * 100 + F.col("settlement_month")
+        stored = read_ledger(wh).where(month_key.isin(months))
         merged = merge_upsert(stored, computed, LEDGER_KEYS, list(schemas.LEDGER_MEASURES)).checkpoint(eager=True)
     else:
         merged = computed
