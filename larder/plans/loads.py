@@ -205,8 +205,14 @@ def load_dim_timestamps(stg: Staging, wh: Warehouse) -> Load:
     delta = dims.dim_timestamps(parsed)
     keyed = delta.select(surrogate_key("ts").alias("id"), *delta.columns)
     stored = wh.read_appended("dm_timestamps", STORED_TIMESTAMPS)
+    if wh.has_versions("dm_timestamps"):
+        # a timestamp fixes its own month: only the batch's months (a short list) are read
+        keyed = keyed.checkpoint(eager=True)
+        months = [r[0] for r in keyed.select(F.col("year") * 100 + F.col("month")).distinct().collect()]
+        stored = stored.where((F.col("year") * 100 + F.col("month")).isin([m for m in months if m is not None]))
     _, inserted = merge_insert_absent(stored, keyed, ["ts"])
-    cursor = _commit_append(wh, "dm_timestamps", inserted, "ts", cursor)
+    inserted = inserted.sortWithinPartitions("year", "month")
+    cursor = _commit_append(wh, "dm_timestamps", inserted, "ts", cursor, partition_cols=["year", "month"])
     return Load(wh.read_appended("dm_timestamps", STORED_TIMESTAMPS), inserted, cursor)
 
 
