@@ -1,0 +1 @@
+"""Structured Streaming versions of the loads (see ``larder.streaming.jobs``)."""
