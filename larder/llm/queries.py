@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.config import shared_folder
 from larder.llm.chat import conversation_digests, format_turns
+from larder.llm.decontamination import benchmark_matches
 from larder.llm.jaccard import jaccard_classes
 from larder.llm.packing import pack_documents
 from larder.llm.pages import extract_main_text
@@ -36,6 +37,11 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts(read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found in a document."""
+    return benchmark_matches(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all vectors."""
     return top_k(read(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
