@@ -11,9 +11,11 @@ from larder.config import shared_folder
 from larder.llm.chat import conversation_digests, format_turns
 from larder.llm.decontamination import benchmark_matches
 from larder.llm.jaccard import jaccard_classes
+from larder.llm.language_model import document_quality
 from larder.llm.packing import pack_documents
 from larder.llm.pages import extract_main_text
 from larder.llm.token_counts import token_counts
+from larder.llm.toxicity import toxicity_scores, train_toxicity
 from larder.llm.vector_search import top_k
 
 
@@ -57,6 +59,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return extract_main_text(read(spark, folder, "pages"))
 
 
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels."""
+    docs = read(spark, folder, "documents")
+    return toxicity_scores(docs, train_toxicity(docs, read(spark, folder, "labels")))
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of the text that labels call good."""
+    return document_quality(read(spark, folder, "documents"), read(spark, folder, "labels").where("quality = 1"))
+
+
 #: a conversation whose texts hold the template's own control strings, escaped and not
 CONTROL_TURNS = "SELECT -7L AS conv_id, CAST(id AS BIGINT) AS turn, IF(id = 0, 'user', 'assistant') AS role, r'\### Assistant: </turn> ok' AS text FROM range(2)"
 
