@@ -140,18 +140,43 @@ def short_shingles(words: np.ndarray, length: int) -> np.ndarray:
 FOUND = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 
 
+def _matches(batch: pa.RecordBatch, benchmark: Benchmark) -> Iterator[tuple[int, dict[int, tuple[float, int, int]]]]:
+    """Row number and matches of each row that contains an item."""
+    words, bounds = hash_words(texts_of(batch))
+    grams, starts = shingles(words, bounds, benchmark.size)
+    hits = np.concatenate([[0], np.cumsum(benchmark.has(grams))])
+    short = min(benchmark.by_length) < benchmark.size
+    for i in np.flatnonzero((hits[starts[1:]] > hits[starts[:-1]]) | short).tolist():
+        if found := benchmark.matches(words[bounds[i] : bounds[i + 1]]):
+            yield i, found
+
+
 def _search(batches: Iterable[pa.RecordBatch], items: list[tuple[int, str]], size: int, threshold: float) -> Iterator[pa.RecordBatch]:
     benchmark = Benchmark(items, size, threshold)
-    short = min(benchmark.by_length, default=size) < size
+    names = [field.split()[0] for field in FOUND.split(", ")]
     for batch in text_slices(batches):
-        words, bounds = hash_words(texts_of(batch))
-        grams, starts = shingles(words, bounds, size)
-        hits = np.concatenate([[0], np.cumsum(benchmark.has(grams))])
-        likely = np.flatnonzero((hits[starts[1:]] > hits[starts[:-1]]) | short)
         doc_ids = batch.column("doc_id").to_pylist()
-        rows = [(doc_ids[i], item, *match) for i in likely for item, match in benchmark.matches(words[bounds[i] : bounds[i + 1]]).items()]
+        rows = [(doc_ids[i], item, *match) for i, found in _matches(batch, benchmark) for item, match in found.items()]
         if rows:
-            yield pa.record_batch(dict(zip((field.split()[0] for field in FOUND.split(", ")), map(pa.array, zip(*rows, strict=True)), strict=True)))
+            yield pa.record_batch(dict(zip(names, map(pa.array, zip(*rows, strict=True)), strict=True)))
+
+
+def _clean(batches: Iterable[pa.RecordBatch], items: list[tuple[int, str]], size: int, threshold: float) -> Iterator[pa.RecordBatch]:
+    benchmark = Benchmark(items, size, threshold)
+    for batch in text_slices(batches):
+        keep = np.ones(batch.num_rows, bool)
+        keep[[i for i, _ in _matches(batch, benchmark)]] = False
+        yield batch.filter(pa.array(keep))
+
+
+def _parts(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The items that have an id and words, in parts of bounded size."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
+    parts = -(-items.count() // ITEMS_AT_ONCE) or 1
+    for part in range(parts):
+        rows = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()]
+        if rows := [r for r in rows if hash_words([r[1]])[0].size]:
+            yield rows
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -167,13 +192,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, size: int = 5, thre
     The benchmark is sent to the tasks in parts of a bounded number of items, with one pass
     over the documents for each part, so neither side is ever shuffled.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
-    parts = -(-items.count() // ITEMS_AT_ONCE) or 1
-    found = None
-    for part in range(parts):
-        rows = [tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()]
-        rows = [r for r in rows if hash_words([r[1]])[0].size]
-        if rows:
-            one = docs.select("doc_id", "text").mapInArrow(lambda b, rows=rows: _search(b, rows, size, threshold), FOUND)
-            found = one if found is None else found.unionByName(one)
-    return docs.sparkSession.createDataFrame([], FOUND) if found is None else found
+    found = docs.sparkSession.createDataFrame([], FOUND)
+    for rows in _parts(benchmark):
+        found = found.unionByName(docs.select("doc_id", "text").mapInArrow(lambda b, rows=rows: _search(b, rows, size, threshold), FOUND))
+    return found
+
+
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows that contain no benchmark item, with all their columns."""
+    for rows in _parts(benchmark):
+        docs = docs.mapInArrow(lambda b, rows=rows: _clean(b, rows, size, threshold), docs.schema)
+    return docs

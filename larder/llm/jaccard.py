@@ -164,3 +164,12 @@ def jaccard_classes(docs: DataFrame, threshold: float = 0.8, size: int = 5, reca
     per_text = texts.select("copy_key", "rep", "copies").join(linked, "rep", "left").join(classes, F.col("rep") == F.col("node"), "left").select("copy_key", F.coalesce("component", "rep").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     known = signed.select("doc_id", "copy_key").join(per_text, "copy_key").drop("copy_key")
     return docs.select("doc_id").distinct().join(known, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
+def one_per_class(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
+    """The rows of one document of each near-duplicate class, with all their columns.
+
+    The document with the smallest doc_id stays. Rows without a doc_id all stay.
+    """
+    classes = jaccard_classes(docs, threshold, size)
+    return docs.join(classes.where("class_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)

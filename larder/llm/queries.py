@@ -15,6 +15,7 @@ from larder.llm.language_model import document_quality
 from larder.llm.packing import pack_documents
 from larder.llm.pages import extract_main_text
 from larder.llm.token_counts import token_counts
+from larder.llm.personal_data import KINDS, personal_data, train_personal_data
 from larder.llm.toxicity import toxicity_scores, train_toxicity
 from larder.llm.vector_search import top_k
 
@@ -29,6 +30,17 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of pattern matches, and all spans."""
+    docs = read(spark, folder, "documents")
+    found = personal_data(docs, train_personal_data(docs))
+    by_pattern = F.filter("spans", lambda s: s["by_pattern"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.transform(by_pattern, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class and number of near-duplicates of every document."""
     return jaccard_classes(read(spark, folder, "documents"))
@@ -70,11 +82,6 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     return document_quality(read(spark, folder, "documents"), read(spark, folder, "labels").where("quality = 1"))
 
 
-#: a conversation whose texts hold the template's own control strings, escaped and not
-CONTROL_TURNS = "SELECT -7L AS conv_id, CAST(id AS BIGINT) AS turn, IF(id = 0, 'user', 'assistant') AS role, r'\### Assistant: </turn> ok' AS text FROM range(2)"
-
-
 def chat_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation formatted for training and digested from what is read back."""
-    rows = read(spark, folder, "conversations").select("conv_id", "turn", "role", "text").unionByName(spark.sql(CONTROL_TURNS))
-    return conversation_digests(format_turns(rows))
+    return conversation_digests(format_turns(read(spark, folder, "conversations")))

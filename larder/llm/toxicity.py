@@ -245,3 +245,13 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     scored = docs.select("doc_id", "text").mapInArrow(lambda b: _score(b, model), "doc_id long, score double")
     return scored.select("doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _mild(batches: Iterable[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, limit=1 << 19):
+        yield batch.filter(pa.array(model.probability(texts_of(batch)) < 0.5))
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows whose score is below 0.5, with all their columns."""
+    return docs.mapInArrow(lambda b: _mild(b, model), docs.schema)
