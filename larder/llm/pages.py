@@ -54,7 +54,7 @@ def _unwanted(tag: str, attributes: str) -> bool:
 def page_lines(page: str) -> list[str]:
     """The page's text blocks in order, with `WINDOW` empty lines for each element removed.
 
-    Where a page marks its article, everything outside it counts as removed.
+    Where a page marks its article, only the blocks inside it are returned.
     """
     lines, line, at = [], [], 0
     skipped, depth = "", 0  # the tag of the element being removed, and how many of that tag are open
@@ -96,7 +96,7 @@ def page_lines(page: str) -> list[str]:
         line.append(page[at:])
     end_line()
     if any(marked):
-        return [text if inner else "" for text, inner in zip(lines, marked, strict=True)]
+        return [text for text, inner in zip(lines, marked, strict=True) if inner]
     return lines
 
 
