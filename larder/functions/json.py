@@ -34,8 +34,14 @@ def with_parsed(df, text: str, schema: T.StructType, name: str = "_p"):
 
 
 def is_json_object(parsed: Column) -> Column:
-    """True when the parsed payload was a well-formed JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """True when the parsed payload was a well-formed JSON object.
+
+    The corrupt-record field is also filled when one value does not fit its declared type.
+    Such a payload is valid and keeps its other values, so the text in that field is parsed
+    again without types; this happens for those rows only.
+    """
+    untyped = F.from_json(parsed[CORRUPT], T.StructType([T.StructField(CORRUPT, T.StringType())]), _OPTIONS)
+    return parsed.isNotNull() & F.when(parsed[CORRUPT].isNull(), F.lit(True)).otherwise(untyped.isNotNull() & untyped[CORRUPT].isNull())
 
 
 def is_valid_payload(text: Column | str) -> Column:

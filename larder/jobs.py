@@ -272,8 +272,8 @@ def mart_settlement_incremental(spark: SparkSession, root: str) -> DataFrame:
     loads.write_settlement(wh, marts.restaurant_settlement(model.sales, settled, model.restaurants), None)
     if cursor is not None:
         wh.write_cursors([Cursor("dm_settlement_report", cursor, None, None)])
-    newer = cursor_filter(model.orders, "order_ts", cursor)
-    increment = marts.restaurant_settlement(model.sales, newer, model.restaurants)
+    newer = loads.unsettled_orders(wh, model.orders)
+    increment = marts.restaurant_settlement(model.sales, newer, model.restaurants).checkpoint()
     loads.fold_settlement(wh, increment, wh.cursor_ts("dm_settlement_report"))
     return _cols(increment, schemas.SETTLEMENT)
 
@@ -295,17 +295,13 @@ def run_warehouse_refresh(stg: Staging, wh: Warehouse) -> DataFrame:
     loads.load_dim_timestamps(stg, wh)
     loads.load_dim_couriers(stg, wh)
     loads.load_dim_products(stg, wh)
-    orders = loads.load_dim_orders(stg, wh)
-    sales = loads.load_fact_product_sales(stg, wh)
-    deliveries = loads.load_fact_deliveries(stg, wh)
-    wh.append_rows("retry_orders", orders.rejects)
-    wh.append_rows("retry_sales", sales.rejects)
-    wh.append_rows("retry_deliveries", deliveries.rejects)
+    loads.load_dim_orders(stg, wh)
+    loads.load_fact_product_sales(stg, wh)
+    loads.load_fact_deliveries(stg, wh)
     inputs = loads.stored_inputs(wh)
-    cursor = wh.cursor_ts("dm_settlement_report")
-    newer = cursor_filter(inputs["orders"], "order_ts", cursor)
+    newer = loads.unsettled_orders(wh, inputs["orders"])
     increment = marts.restaurant_settlement(inputs["sales"], newer, inputs["restaurants"])
-    loads.fold_settlement(wh, increment, cursor)
+    loads.fold_settlement(wh, increment, wh.cursor_ts("dm_settlement_report"))
     return loads.read_settlement(wh)
 
 

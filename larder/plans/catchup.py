@@ -1,16 +1,18 @@
-"""What a day-by-day catch-up of the settlement mart leaves behind.
-
-The scheduler replays the daily job once per day, in order. Each run folds into the
-report the closed orders whose order time is after the settlement cursor and that have
-at least one sale by then, and moves the cursor to the latest order time it reported.
-A sale that arrives after its order was reported, or after the cursor passed the
-order's time, is never settled.
-
-Rather than running the job once per day, this computes the outcome of every run in
-one pass: the day each order first qualifies, the cursor before each day (a running
-maximum over the per-day maxima, one small row per day), and the orders and sale lines
-each run saw. Arrival is taken from the staging envelope of the order's chosen version
-and from each sale's event time.
+"""What a day-by-day catch-up of the daily job leaves in the settlement mart.
+
+The scheduler replays the daily job once per day, in order, and every load keeps a cursor:
+
+* an order is loaded on the day it is staged, unless the order cursor (the latest order time
+  loaded on earlier days) has passed it by then;
+* a sale is loaded on the day of its event if its order is known by then. Otherwise it waits
+  for its order only until the sales cursor (the latest sale loaded) passes it;
+* a run settles the closed orders after the settlement cursor that have a sale by then.
+
+What a cursor has passed is never loaded or settled. Rather than running the job once per
+day, this computes the outcome of all runs in one pass for each cursor: its value before
+each day is a running maximum over per-day maxima, one small row per day. Arrival is taken
+from the staging envelope of an order's chosen version and from each sale's event time;
+users, restaurants and products count as known from the start.
 """
 
 from __future__ import annotations
@@ -23,32 +25,43 @@ from larder.plans.model import WarehouseModel
 from larder.schemas import CLOSED
 
 
-def order_qualifying_days(model: WarehouseModel) -> DataFrame:
-    """Per closed order with sales: order_key, order_ts, qualify_day (first run that sees a sale)."""
-    arrived = model.resolved_orders.where("user_known and restaurant_known and final_status = '%s'" % CLOSED).select(
-        "order_key", F.col("update_ts").alias("order_ts"), F.to_date("staged_ts").alias("order_day")
-    )
-    first_sale = model.sales.groupBy("order_key").agg(F.min(F.to_date("event_ts")).alias("sale_day"))
-    return arrived.join(first_sale, "order_key").select(
-        "order_key", "order_ts", F.greatest("order_day", "sale_day").alias("qualify_day")
+def cursor_before(rows: DataFrame, day: str, time: str) -> DataFrame:
+    """run_day, passed: the latest ``time`` of all rows of earlier days, for every calendar day in between."""
+    per_day = rows.groupBy(F.col(day).alias("run_day")).agg(F.max(time).alias("latest"))
+    days = per_day.agg(F.min("run_day").alias("a"), F.max("run_day").alias("b")).where("a is not null")
+    every_day = days.select(F.explode(F.sequence("a", F.date_add("b", 366))).alias("run_day"))
+    earlier = Window.orderBy("run_day").rowsBetween(Window.unboundedPreceding, -1)
+    return every_day.join(per_day, "run_day", "left").select("run_day", F.max("latest").over(earlier).alias("passed"))
+
+
+def not_passed(rows: DataFrame, cursors: DataFrame, day: str, time: str) -> DataFrame:
+    """Rows whose ``time`` is after the cursor as it stands before the run of their ``day``."""
+    joined = rows.join(F.broadcast(cursors), F.col(day) == F.col("run_day"), "left")
+    return joined.where(F.col("passed").isNull() | (F.col(time) > F.col("passed"))).drop("run_day", "passed")
+
+
+def loaded_orders(model: WarehouseModel) -> DataFrame:
+    """Orders that the daily runs load: order_key, order_ts, final_status, order_day."""
+    arrived = model.resolved_orders.where("user_known and restaurant_known").select(
+        "order_key", F.col("update_ts").alias("order_ts"), "final_status", F.to_date("staged_ts").alias("order_day")
     )
+    return not_passed(arrived, cursor_before(arrived, "order_day", "order_ts"), "order_day", "order_ts")
 
 
-def cursor_before_each_day(qualifying: DataFrame) -> DataFrame:
-    """qualify_day, cursor_before: the settlement cursor when that day's run starts."""
-    per_day = qualifying.groupBy("qualify_day").agg(F.max("order_ts").alias("day_max"))
-    earlier = Window.orderBy("qualify_day").rowsBetween(Window.unboundedPreceding, -1)
-    return per_day.select("qualify_day", F.max("day_max").over(earlier).alias("cursor_before"))
+def loaded_sales(model: WarehouseModel, orders: DataFrame) -> DataFrame:
+    """Sales that the daily runs load, with the day of the run (sale_day)."""
+    sales = model.sales.join(orders.select("order_key", "order_day"), "order_key").withColumn("event_day", F.to_date("event_ts"))
+    cursors = cursor_before(sales.where("order_day <= event_day"), "event_day", "event_ts")
+    waited = not_passed(sales.where("order_day > event_day"), cursors, "order_day", "event_ts")
+    return sales.where("order_day <= event_day").unionByName(waited).withColumn("sale_day", F.greatest("order_day", "event_day"))
 
 
 def daily_catchup_settlement(model: WarehouseModel) -> DataFrame:
-    """The settlement report after replaying every day in order (late sales skipped)."""
-    qualifying = order_qualifying_days(model)
-    cursors = cursor_before_each_day(qualifying)
-    reported = qualifying.join(F.broadcast(cursors), "qualify_day").where(
-        F.col("cursor_before").isNull() | (F.col("order_ts") > F.col("cursor_before"))
-    )
-    seen = model.sales.join(reported.select("order_key", "qualify_day"), "order_key").where(
-        F.to_date("event_ts") <= F.col("qualify_day")
-    )
+    """The settlement report after replaying every day in order."""
+    orders = loaded_orders(model)
+    sales = loaded_sales(model, orders)
+    first_sale = sales.groupBy("order_key").agg(F.min("sale_day").alias("settle_day"))
+    ready = orders.where(F.col("final_status") == CLOSED).join(first_sale, "order_key").select("order_key", "order_ts", "settle_day")
+    settled = not_passed(ready, cursor_before(ready, "settle_day", "order_ts"), "settle_day", "order_ts")
+    seen = sales.join(settled.select("order_key", "settle_day"), "order_key").where("sale_day <= settle_day")
     return marts.restaurant_settlement(seen, model.orders, model.restaurants)

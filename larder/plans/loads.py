@@ -16,7 +16,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,13 +84,18 @@ def _observed(obs: Observation) -> dict:
         return {}
 
 
-def _commit_snapshot(wh: Warehouse, entity: str, merged: DataFrame, ts_col: str | None, cursor):
-    """Write a merged dimension and commit it with its cursor if the batch changed anything."""
+def _commit_snapshot(wh: Warehouse, entity: str, merged: DataFrame, ts_col: str | None, cursor, before_commit=lambda version: None):
+    """Write a merged dimension and commit it with its cursor if the batch changed anything.
+
+    ``before_commit`` checks the written version or writes what belongs to the same batch;
+    if it fails, the version does not count and the next run repeats the batch.
+    """
     metrics = {"changed": F.count(F.col(ACTION))}
     if ts_col:
         metrics["batch_max"] = F.max(F.when(F.col(ACTION).isNotNull(), F.col(ts_col)))
     observed, obs = _observe(merged, **metrics)
     version = wh.write_snapshot(entity, observed.drop(ACTION))
+    before_commit(version)
     stats = _observed(obs)
     if not stats:
         # metrics unavailable: commit the version, keep the cursor (the next run re-merges)
@@ -111,14 +116,17 @@ def _commit_append(
     cursor,
     read_obs: Observation | None = None,
     partition_cols: list[str] | None = None,
+    before_commit=lambda: None,
 ):
     """Append inserted rows as a new version; commit it with the advanced cursor.
 
     With ``read_obs`` the cursor advances to the maximum read (inserted or not), which
-    that observation gathered during the same write.
+    that observation gathered during the same write. ``before_commit`` writes what belongs
+    to the same batch, such as its rejects, before the cursor moves past them.
     """
     observed, obs = _observe(inserted, rows=F.count(F.lit(1)), batch_max=F.max(ts_col))
     version = wh.append(entity, observed, partition_cols)
+    before_commit()
     stats = _observed(obs)
     if not stats:
         # metrics unavailable: count what was written instead
@@ -150,7 +158,7 @@ def count_invalid(parsed: DataFrame) -> tuple[DataFrame, Observation]:
 def quarantine_invalid(
     wh: Warehouse, table_name: str, env: DataFrame, payload_col: str, seen: Observation | None = None
 ) -> None:
-    """Append payloads that are not JSON objects to the quarantine table.
+    """Add payloads that are not JSON objects to the quarantine table, each text once.
 
     With ``seen`` (an observation from ``count_invalid`` on the same batch) the extra
     pass over the batch only runs when the load actually met invalid payloads.
@@ -162,7 +170,7 @@ def quarantine_invalid(
         F.lit("invalid_json").alias("problem"),
         F.col(payload_col).alias("payload"),
     )
-    wh.append_rows("quarantine", bad, ["table_name"])
+    wh.append_absent("quarantine", bad.select("problem", "payload", "table_name"), ["table_name"])
 
 
 # dimensions ----------------------------------------------------------------
@@ -177,8 +185,9 @@ def load_dim_users(stg: Staging, wh: Warehouse) -> Load:
     keyed = delta.select(surrogate_key("user_id").alias("id"), *delta.columns)
     stored = wh.read_snapshot("dm_users", STORED_USERS)
     merged = merge_upsert(stored, keyed, ["user_id"], ["user_name", "user_login", "update_ts"], ACTION)
-    cursor = _commit_snapshot(wh, "dm_users", merged, "update_ts", cursor)
-    quarantine_invalid(wh, "ordersystem_users", batch, "object_value", seen)
+    keep_invalid = lambda version: quarantine_invalid(wh, "ordersystem_users", batch, "object_value", seen)
+    if cursor is None or not batch.isEmpty():  # without new rows the stored version stays
+        cursor = _commit_snapshot(wh, "dm_users", merged, "update_ts", cursor, keep_invalid)
     return Load(wh.read_snapshot("dm_users", STORED_USERS), dims.dim_users(shred.users(batch)), cursor)
 
 
@@ -193,8 +202,9 @@ def load_dim_restaurants(stg: Staging, wh: Warehouse) -> Load:
     fresh = dims.dim_restaurants(shred.restaurants(batch, menu=False))
     changes = change_set(stored, fresh.select("restaurant_id", "restaurant_name", "update_ts"), ["restaurant_id"])
     merged = merge_upsert(stored, keyed, ["restaurant_id"], ["restaurant_name", "update_ts"], ACTION)
-    cursor = _commit_snapshot(wh, "dm_restaurants", merged, "update_ts", cursor)
-    quarantine_invalid(wh, "ordersystem_restaurants", batch, "object_value", seen)
+    keep_invalid = lambda version: quarantine_invalid(wh, "ordersystem_restaurants", batch, "object_value", seen)
+    if cursor is None or not batch.isEmpty():
+        cursor = _commit_snapshot(wh, "dm_restaurants", merged, "update_ts", cursor, keep_invalid)
     return Load(wh.read_snapshot("dm_restaurants", STORED_RESTAURANTS), changes, cursor)
 
 
@@ -224,17 +234,18 @@ def load_dim_couriers(stg: Staging, wh: Warehouse, now: _dt.datetime | None = No
     parsed, seen = count_invalid(shred.couriers(stg.couriers))
     staged = dims.dim_couriers(parsed)
     stored = wh.read_snapshot("dm_couriers", STORED_COURIERS)
-    changed = except_changed(staged, stored.select("courier_id", "courier_name"))
+    changed = except_changed(staged, stored.select("courier_id", "courier_name")).checkpoint()
     keyed = changed.select(surrogate_key("courier_id").alias("id"), "courier_id", "courier_name")
     merged = merge_upsert(stored, keyed, ["courier_id"], ["courier_name"], ACTION)
-    observed, obs = _observe(merged, changed=F.count(F.col(ACTION)))
-    version = wh.write_snapshot("dm_couriers", observed.drop(ACTION))
-    run_time = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    committed = version if _observed(obs).get("changed", 1) else (wh.cursor("dm_couriers").version if wh.cursor("dm_couriers") else None)
-    wh.write_cursors([Cursor("dm_couriers", run_time, None, committed)])
+    last = wh.cursor("dm_couriers")
+    if last is None or not changed.isEmpty():
+        version = wh.write_snapshot("dm_couriers", merged.drop(ACTION))
+    else:
+        version = last.version  # nothing changed: the stored version stays
     quarantine_invalid(wh, "couriers", stg.couriers, "object_value", seen)
-    fresh = except_changed(dims.dim_couriers(shred.couriers(stg.couriers)), stored.select("courier_id", "courier_name"))
-    return Load(wh.read_snapshot("dm_couriers", STORED_COURIERS), fresh, run_time)
+    run_time = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    wh.write_cursors([Cursor("dm_couriers", run_time, None, version)])
+    return Load(wh.read_snapshot("dm_couriers", STORED_COURIERS), changed, run_time)
 
 
 def load_dim_products(stg: Staging, wh: Warehouse, check_owners: bool = True) -> Load:
@@ -257,13 +268,15 @@ def load_dim_products(stg: Staging, wh: Warehouse, check_owners: bool = True) ->
     merged = merge_upsert(
         stored, keyed, ["restaurant_id", "product_id"], ["product_name", "product_price", "active_from"], ACTION
     )
-    cursor = _commit_snapshot(wh, "dm_products", merged, "active_from", cursor)
-    table = wh.read_snapshot("dm_products", STORED_PRODUCTS)
-    if check_owners:
-        conflicts = dims.product_owner_conflicts(table).limit(5).collect()
-        if conflicts:
-            raise ValueError(f"product ids listed by several restaurants: {[r['product_id'] for r in conflicts]}")
-    return Load(table, changes, cursor)
+
+    def refuse_shared_products(version: str) -> None:
+        written = wh.spark.read.schema(STORED_PRODUCTS).parquet(wh.version_path("dm_products", version))
+        conflicts = dims.product_owner_conflicts(written)
+        if check_owners and (some := conflicts.limit(5).collect()):
+            raise ValueError(f"{conflicts.count()} product ids listed by several restaurants, such as {[r['product_id'] for r in some]}")
+
+    cursor = _commit_snapshot(wh, "dm_products", merged, "active_from", cursor, refuse_shared_products)
+    return Load(wh.read_snapshot("dm_products", STORED_PRODUCTS), changes, cursor)
 
 
 def load_dim_orders(stg: Staging, wh: Warehouse) -> Load:
@@ -281,10 +294,14 @@ def load_dim_orders(stg: Staging, wh: Warehouse) -> Load:
     keyed = delta.select(surrogate_key("order_key").alias("id"), *delta.columns)
     stored = wh.read_appended("dm_orders", STORED_ORDERS)
     _, inserted = merge_insert_absent(stored, keyed, ["order_key"])
-    cursor = _commit_append(wh, "dm_orders", inserted, "order_ts", cursor)
-    quarantine_invalid(wh, "ordersystem_orders", stg.orders, "object_value", seen)
     again = dims.first_final_versions(cursor_filter(shred.orders(stg.orders), "update_ts", start))
     rejects = dims.unmatched_orders(dims.resolve_orders(again, users, restaurants))
+
+    def keep_rest() -> None:
+        wh.append_absent("retry_orders", rejects)
+        quarantine_invalid(wh, "ordersystem_orders", stg.orders, "object_value", seen)
+
+    cursor = _commit_append(wh, "dm_orders", inserted, "order_ts", cursor, before_commit=keep_rest)
     return Load(wh.read_appended("dm_orders", STORED_ORDERS), inserted, cursor, rejects)
 
 
@@ -318,10 +335,14 @@ def load_fact_product_sales(stg: Staging, wh: Warehouse) -> Load:
         stored = wh.read_appended("fct_product_sales", STORED_SALES)
     _, inserted = merge_insert_absent(stored, delta, ["order_key", "product_id"])
     inserted = inserted.sortWithinPartitions("order_month")
-    cursor = _commit_append(wh, "fct_product_sales", inserted, "event_ts", cursor, partition_cols=["order_month"])
-    quarantine_invalid(wh, "bonussystem_events", batch, "event_value", seen)
     again = shred.bonus_lines(cursor_filter(stg.events, "event_ts", start))
     rejects = facts.unmatched_sale_lines(facts.flag_sale_lines(again, orders, products))
+
+    def keep_rest() -> None:
+        wh.append_absent("retry_sales", rejects)
+        quarantine_invalid(wh, "bonussystem_events", batch, "event_value", seen)
+
+    cursor = _commit_append(wh, "fct_product_sales", inserted, "event_ts", cursor, partition_cols=["order_month"], before_commit=keep_rest)
     return Load(wh.read_appended("fct_product_sales", STORED_SALES), inserted, cursor, rejects)
 
 
@@ -342,21 +363,21 @@ def load_fact_deliveries(stg: Staging, wh: Warehouse) -> Load:
     delta = facts.fact_deliveries(first, orders, couriers)
     stored = wh.read_appended("fct_deliveries", STORED_DELIVERIES)
     _, inserted = merge_insert_absent(stored, delta, ["delivery_id"])
-    cursor = _commit_append(wh, "fct_deliveries", inserted, "order_ts", cursor, read_obs)
-    quarantine_invalid(wh, "deliveries", stg.deliveries, "object_value", seen)
-    table = wh.read_appended("fct_deliveries", STORED_DELIVERIES)
-    return Load(table, inserted, cursor, facts.unmatched_deliveries(table))
+    rejects = facts.unmatched_deliveries(delta)
 
+    def keep_rest() -> None:
+        wh.append_absent("retry_deliveries", rejects)
+        quarantine_invalid(wh, "deliveries", stg.deliveries, "object_value", seen)
 
-def empty_staging_like(spark: SparkSession, stg: Staging) -> Staging:
-    return stg.map(lambda _, df: spark.createDataFrame([], df.schema))
+    cursor = _commit_append(wh, "fct_deliveries", inserted, "order_ts", cursor, read_obs, before_commit=keep_rest)
+    return Load(wh.read_appended("fct_deliveries", STORED_DELIVERIES), inserted, cursor, rejects)
 
 
 # marts ---------------------------------------------------------------------
 
 SETTLEMENT_STORED = T.StructType(
     [f for f in schemas.SETTLEMENT.fields if f.name != "settlement_date"]
-    + [T.StructField("settlement_date", T.DateType())]
+    + [T.StructField("last_order_ts", schemas.TS), T.StructField("settlement_date", T.DateType())]
 )
 LEDGER_STORED = T.StructType(
     [f for f in schemas.LEDGER.fields if f.name not in ("settlement_year", "settlement_month")]
@@ -393,14 +414,27 @@ def write_settlement(wh: Warehouse, rows: DataFrame, cursor) -> _dt.datetime | N
     wh.overwrite_partitions(
         "dm_settlement_report", observed.select(*SETTLEMENT_STORED.fieldNames()), ["settlement_date"]
     )
-    stats = _observed(obs)
-    if not stats.get("rows"):
+    stats = _observed(obs) or rows.agg(F.max("last_order_ts").alias("batch_max"), F.count(F.lit(1)).alias("rows")).first().asDict()
+    if not stats["rows"]:
         return cursor
-    new_cursor = advance(cursor, stats.get("batch_max"))
+    new_cursor = advance(cursor, stats["batch_max"])
     wh.write_cursors([Cursor("dm_settlement_report", new_cursor, None, None)])
     return new_cursor
 
 
+def unsettled_orders(wh: Warehouse, orders: DataFrame) -> DataFrame:
+    """Orders after the settlement cursor that no stored date holds yet.
+
+    Every stored date knows the latest order folded into it. A run that stopped after
+    writing the report and before its cursor is thereby not folded in twice.
+    """
+    newer = cursor_filter(orders, "order_ts", wh.cursor_ts("dm_settlement_report"))
+    stored = wh.read_partitioned("dm_settlement_report", SETTLEMENT_STORED)
+    settled = stored.groupBy(F.col("settlement_date").alias("_date")).agg(F.max("last_order_ts").alias("_settled"))
+    dated = newer.join(F.broadcast(settled), F.to_date("order_ts") == F.col("_date"), "left")  # one row per calendar day
+    return dated.where("_settled is null or order_ts > _settled").drop("_date", "_settled")
+
+
 def fold_settlement(wh: Warehouse, increment: DataFrame, cursor) -> _dt.datetime | None:
     """Add an increment's six measures to the stored rows of the dates it touches.
 
@@ -418,10 +452,13 @@ def fold_settlement(wh: Warehouse, increment: DataFrame, cursor) -> _dt.datetime
     # the touched dates are a short list (one per calendar day); filtering on them
     # prunes the stored mart to those partitions
     touched = [r[0] for r in inc.select("settlement_date").distinct().collect()]
-    stored = read_settlement(wh).where(F.col("settlement_date").isin(touched))
+    stored = wh.read_partitioned("dm_settlement_report", SETTLEMENT_STORED).where(F.col("settlement_date").isin(touched))
     merged = merge_additive(
-        stored, inc.select(*schemas.SETTLEMENT.fieldNames()), SETTLEMENT_KEYS, list(schemas.SETTLEMENT_MEASURES)
-    ).checkpoint(eager=True)
+        stored.select(*schemas.SETTLEMENT.fieldNames()), inc.select(*schemas.SETTLEMENT.fieldNames()), SETTLEMENT_KEYS, list(schemas.SETTLEMENT_MEASURES)
+    )
+    times = stored.select("settlement_date", "last_order_ts").unionByName(inc.select("settlement_date", "last_order_ts"))
+    latest = times.groupBy("settlement_date").agg(F.max("last_order_ts").alias("last_order_ts"))  # one row per calendar day
+    merged = merged.join(F.broadcast(latest), "settlement_date").checkpoint(eager=True)
     wh.overwrite_partitions("dm_settlement_report", merged.select(*SETTLEMENT_STORED.fieldNames()), ["settlement_date"])
     new_cursor = advance(cursor, stats["batch_max"])
     wh.write_cursors([Cursor("dm_settlement_report", new_cursor, None, None)])

@@ -87,11 +87,11 @@ def stage_couriers(couriers: DataFrame, wh: Warehouse) -> DataFrame:
     """Stage couriers past the stored offset of the id-ordered courier feed.
 
     The feed holds each courier id once, with the payload of its latest load. Records
-    after the offset are appended to staging and the offset grows by the rows staged.
+    after the offset are appended to staging and the offset grows by the rows staged. A
+    courier whose payload is unreadable keeps its position and has no name.
     """
     offset = int(_feed_settings(wh, "couriers").get("offset", 0))
-    feed = courier_feed(couriers).where("valid")
-    positioned = with_positions(feed, ["courier_id"])
+    positioned = with_positions(courier_feed(couriers), ["courier_id"])
     rows = positioned.where(F.col("position") > offset)
     observed, obs = _observe(rows.select("courier_id", "object_value"), rows=F.count(F.lit(1)))
     wh.append_rows("staged_couriers", observed)

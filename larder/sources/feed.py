@@ -58,6 +58,7 @@ class PagedFeedReader(DataSourceReader):
         default_page = DELIVERY_PAGE if self.kind == "deliveries" else COURIER_PAGE
         self.page = int(options.get("page_size", default_page))
         self.parts = int(options.get("partitions", "4"))
+        self.first = int(options.get("offset", "0")) if self.mode == "offset" else 0
 
     def partitions(self):
         if self.mode == "offset":
@@ -81,7 +82,7 @@ class PagedFeedReader(DataSourceReader):
             params = {
                 "endpoint": self.options.get("endpoint"),
                 "limit": self.page,
-                "offset": page_no * self.page,
+                "offset": self.first + page_no * self.page,
                 "sort_field": "order_ts" if self.kind == "deliveries" else "_id",
             }
             if partition.start is not None:
@@ -93,7 +94,7 @@ class PagedFeedReader(DataSourceReader):
                 ts = r.get("order_ts")
                 yield (
                     r.get(key_field),
-                    _dt.datetime.strptime(ts, FEED_TIME_FORMAT) if ts else None,
+                    _dt.datetime.fromisoformat(ts) if ts else None,
                     json.dumps(r, ensure_ascii=False),
                 )
             page_no += partition.stripes
@@ -104,7 +105,7 @@ class PagedFeedSource(DataSource):
 
     Options: ``fetch`` (``module:function``), ``endpoint`` (passed to it), ``kind`` (deliveries or couriers), ``mode``
     (range or offset), ``from``/``to`` (half-open, ``yyyy-MM-dd HH:mm:ss``; range mode),
-    ``partitions``, ``page_size``. Every page is requested with an offset inside its
+    ``offset`` (records to skip, to resume a drain; offset mode), ``partitions``, ``page_size``. Every page is requested with an offset inside its
     slice, so records sharing the last second of a full page are never skipped.
     """
 

@@ -21,7 +21,7 @@ STAGING_TABLES = {
 }
 
 # JSON options that keep NULL fields and full microsecond times when re-serialising.
-TO_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+TO_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def scan_staging(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -45,6 +45,11 @@ class Cursor:
     version: str | None
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because the table was never written."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class Warehouse:
     """Reads and writes the tables of one warehouse rooted at ``root``."""
 
@@ -63,7 +68,9 @@ class Warehouse:
             try:
                 log = self.spark.read.schema(CURSOR_LOG_SCHEMA).parquet(self.path(CURSOR_LOG))
                 self._log = [r.asDict() for r in log.collect()]
-            except AnalysisException:
+            except AnalysisException as error:
+                if not _is_missing(error):
+                    raise
                 self._log = []
         return self._log
 
@@ -155,14 +162,18 @@ class Warehouse:
         try:
             self.spark.read.schema(T.StructType([T.StructField("_x", T.StringType())])).parquet(self.path(table))
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
             return False
 
     def read_partitioned(self, table: str, schema: T.StructType) -> DataFrame:
         """A partitioned table (marts, staging); empty if never written."""
         try:
             return self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
             return self.spark.createDataFrame([], schema)
 
     def overwrite_partitions(self, table: str, df: DataFrame, partition_cols: list[str]) -> None:
@@ -174,6 +185,11 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def append_absent(self, table: str, df: DataFrame, partition_cols: list[str] | None = None) -> None:
+        """Append the distinct rows that the table does not hold yet, so a repeat adds nothing."""
+        stored = self.read_partitioned(table, df.schema).select(*df.columns)
+        self.append_rows(table, df.subtract(stored).checkpoint(), partition_cols)
+
     def append_rows(self, table: str, df: DataFrame, partition_cols: list[str] | None = None) -> None:
         """Plain append (quarantine, staging pages)."""
         writer = df.write.mode("append")
