@@ -87,6 +87,8 @@ class Benchmark:
         grams, starts = shingles(words, bounds, size)
         lengths, ids = np.diff(bounds), np.array([i for i, _ in items], np.int64)
         self.shingles = np.unique(grams)
+        self.begun = np.zeros(1 << 22, bool)  # by the first 22 bits: rules out nearly all others at once
+        self.begun[grams >> np.uint64(42)] = True
         self.by_length: dict[int, _Items] = {}
         for length in np.unique(lengths[lengths > 0]).tolist():
             own = np.flatnonzero(lengths == length)
@@ -95,8 +97,11 @@ class Benchmark:
             self.by_length[length] = _Items(ids[own], bags, BlockIndex(prints, RADIUS))
 
     def has(self, grams: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.shingles, grams), self.shingles.size - 1)
-        return self.shingles[at] == grams
+        found = self.begun[grams >> np.uint64(42)]
+        likely = np.flatnonzero(found)
+        at = np.minimum(np.searchsorted(self.shingles, grams[likely]), self.shingles.size - 1)
+        found[likely] = self.shingles[at] == grams[likely]
+        return found
 
     def matches(self, words: np.ndarray) -> dict[int, tuple[float, int, int]]:
         """Per item found in one document: similarity, first word and number of words."""

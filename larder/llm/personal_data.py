@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.batches import text_slices, texts_of
+from larder.llm.samples import bounded_sample
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, end (exclusive), index of the kind
@@ -201,8 +202,9 @@ def find_spans(texts: list[str], model: SkipChainModel) -> list[list[tuple[int,
 
 def train_personal_data(docs: DataFrame, most: int = 2000) -> SkipChainModel:
     """Fit on at most `most` documents that hold digits or at signs, chosen by a hash of their id."""
-    some = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(most)
-    return fit([row.text for row in some.select("text").toLocalIterator()])
+    holding = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
+    some = bounded_sample(holding, most, docs.count() // 5)  # about a fifth of documents hold any
+    return fit(sorted(row.text for row in some.select("text").toLocalIterator()))
 
 
 SPANS = "array<struct<start: long, end: long, kind: string, by_pattern: boolean>>"

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.batches import text_slices, texts_of
+from larder.llm.samples import bounded_sample
 
 DECAY = 0.75
 #: distances from the first letter of a subsequence to the others, with at most one letter skipped
@@ -221,8 +222,8 @@ def held_out(doc_id: Column) -> Column:
 def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2000) -> ToxicityModel:
     """Fit on at most `most` labelled documents of either kind, chosen by a hash of their id."""
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    share = known.agg(F.avg("toxic")).first()[0]
-    pick = lambda value: known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    n, share = known.agg(F.count("*"), F.avg("toxic")).first()
+    pick = lambda value: bounded_sample(known.where(F.col("toxic") == value), most, round(n * abs(1 - value - (share or 0))))
     chosen = F.broadcast(pick(0).unionByName(pick(1)).dropDuplicates(["doc_id"]))  # 2 * most rows at most
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("toxic", "text").mapInArrow(_distinct_words, "toxic int, words string").collect()
     by_kind = [sorted(r.words for r in rows if r.toxic == value) for value in (1, 0)]
