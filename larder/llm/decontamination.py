@@ -106,17 +106,19 @@ class Benchmark:
     def matches(self, words: np.ndarray) -> dict[int, tuple[float, int, int]]:
         """Per item found in one document: similarity, first word and number of words."""
         found: dict[int, tuple[float, int, int]] = {}
+        full, _ = shingles(words, np.array([0, words.size]), self.size)
+        full_shared = np.concatenate([[0], np.cumsum(self.has(full))])
         for length, items in self.by_length.items():
             if words.size < length:
                 continue
-            size = min(self.size, length)
-            grams, _ = shingles(words, np.array([0, words.size]), size)
+            grams, shared, per_window = full, full_shared, length - self.size + 1
             if length < self.size:  # shorter than a shingle: its words form a single one
-                grams = short_shingles(words, length)
-            per_window = length - size + 1
-            # a window without any shingle of the benchmark has similarity 0 to all items
-            shared = np.concatenate([[0], np.cumsum(self.has(grams))])
-            starts = np.flatnonzero(shared[per_window:] > shared[:-per_window])
+                grams, per_window = short_shingles(words, length), 1
+                shared = np.concatenate([[0], np.cumsum(self.has(grams))])
+            # similarity is at most the share of a window's shingles that the benchmark has
+            starts = np.flatnonzero(shared[per_window:] - shared[:-per_window] >= self.threshold * per_window - 1e-9)
+            if not starts.size:
+                continue
             for at in range(0, starts.size, 1 << 14):
                 self._search(grams, starts[at : at + (1 << 14)], per_window, length, items, found)
         return found
