@@ -93,7 +93,7 @@ def _shape(token: str) -> list[float]:
         1.0, "@" in token, "." in token, token.count(".") == 3 and not letters, "-" in token, token[:1] == "+", "(" in token,
         digits > 0 and not letters, letters > 0, digits < 4, 4 <= digits < 10, 10 <= digits < 14, digits >= 20,
         14 <= digits < 20 and _luhn(re.sub("[^0-9]", "", token)), 14 <= digits < 20 and not _luhn(re.sub("[^0-9]", "", token)),
-    ]
+    ]
 
 
 def _same_entity(token: str) -> str:
