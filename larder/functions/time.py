@@ -28,6 +28,13 @@ def time_shift_format(ts: Column, seconds: int = 0, days: int = 0) -> Column:
     return F.date_format(shifted, TEXT_FORMAT)
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one timestamp to another with their fraction; negative where ``end`` is earlier."""
+    span = end - start
+    part = lambda unit: F.extract(F.lit(unit), span).cast("double")
+    return part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")
+
+
 def month_start(year: int, month: int) -> str:
     return f"{year:04d}-{month:02d}-01 00:00:00"
 

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder import schemas
-from larder.config import fresh_warehouse_root, plan_quickly
+from larder.config import fresh_warehouse_root, plan_quickly, shared_folder
 from larder.operators.cursors import cursor_filter, stored_cursor, until_cursor
-from larder.plans import loads, marts, quality, reports, shred
+from larder.plans import insights, late_arrivals, loads, marts, quality, reports, shred
 from larder.plans.model import WarehouseModel, build_model
-from larder.sources.staging import Staging, read_staging
+from larder.sources.staging import Staging, read_staging, scan_staging
 from larder.sources.store import Cursor, Warehouse
 
 
@@ -612,6 +612,52 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     return reports.product_price_history(_model(spark, root).parsed_restaurants)
 
 
+def restaurant_category_sales_month(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and quantity per restaurant, menu category and month."""
+    model = _model(spark, root)
+    return insights.restaurant_category_sales_month(model.sales, model.orders, model.menu_items)
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of a restaurant's products ordered together, and how much more often than chance."""
+    model = _model(spark, root)
+    shared_folder(spark)
+    return insights.products_bought_together(insights.baskets(model.sales, model.orders).checkpoint())
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return insights.customer_cohort_retention(_model(spark, root).orders)
+
+
+def sales_menu_price_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every sale's price against the menu price in force when the order was placed."""
+    model = _model(spark, root)
+    return insights.sales_menu_price_audit(model.sales, model.resolved_orders, reports.product_price_history(model.parsed_restaurants))
+
+
+def courier_payout_statement(spark: SparkSession, root: str) -> DataFrame:
+    """The deliveries behind each row of the courier ledger."""
+    model = _model(spark, root)
+    return insights.courier_payout_statement(model.deliveries, model.orders, model.sales, model.couriers)
+
+
+def restaurant_stage_times_month(spark: SparkSession, root: str) -> DataFrame:
+    """How long closed orders wait, cook and travel, per restaurant and month."""
+    return insights.restaurant_stage_times_month(_model(spark, root))
+
+
+def settlement_statement_reissue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily restaurant statements changed by what was staged after their issue."""
+    return late_arrivals.settlement_statement_reissue(_model(spark, root), scan_staging(spark, root, "bonussystem_event_arrivals"))
+
+
+def courier_payout_arrears(spark: SparkSession, root: str) -> DataFrame:
+    """What couriers are owed, or were overpaid, for months paid before all records came."""
+    arrivals = [scan_staging(spark, root, table) for table in ("delivery_arrivals", "bonussystem_event_arrivals")]
+    return late_arrivals.courier_payout_arrears(_model(spark, root), *arrivals)
+
+
 def warehouse_daily_catchup(spark: SparkSession, root: str) -> DataFrame:
     """The settlement report a day-by-day catch-up leaves, with the cursor skipping late sales."""
     from larder.plans.catchup import daily_catchup_settlement

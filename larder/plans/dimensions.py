@@ -6,6 +6,8 @@ called on the whole staging history they give the dimension of a first full load
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,8 +78,8 @@ def dim_couriers(parsed_couriers: DataFrame) -> DataFrame:
     return latest.select("courier_id", F.col("name").alias("courier_name"))
 
 
-def dim_products(items: DataFrame) -> DataFrame:
-    """restaurant_id, product_id, product_name, product_price, active_from, active_to.
+def latest_listings(items: DataFrame, values: list[str]) -> DataFrame:
+    """restaurant_id, product_id and ``values`` of each product's latest menu element.
 
     ``items`` are menu rows (``shred.menu_items``). Values come from the version with the
     latest payload time that lists the product (then later envelope time, then larger
@@ -85,13 +87,13 @@ def dim_products(items: DataFrame) -> DataFrame:
     their last listed values.
     """
     keyed = items.where("restaurant_id is not null and product_id is not null")
-    latest = latest_per_key(
-        keyed,
-        ["restaurant_id", "product_id"],
-        [F.col("version_ts").isNotNull(), "version_ts", "update_ts", "id", -F.col("position")],
-        ["product_name", "price", "version_ts"],
-    )
-    return latest.select(
+    order = [F.col("version_ts").isNotNull(), "version_ts", "update_ts", "id", -F.col("position")]
+    return latest_per_key(keyed, ["restaurant_id", "product_id"], order, values)
+
+
+def dim_products(items: DataFrame) -> DataFrame:
+    """restaurant_id, product_id, product_name, product_price, active_from, active_to."""
+    return latest_listings(items, ["product_name", "price", "version_ts"]).select(
         "restaurant_id",
         "product_id",
         "product_name",
@@ -110,10 +112,11 @@ def product_owner_conflicts(products: DataFrame) -> DataFrame:
     )
 
 
-def first_final_versions(parsed_orders: DataFrame) -> DataFrame:
+def first_final_versions(parsed_orders: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """The first final version of every order.
 
-    order_key, final_status, user_id, restaurant_id, update_ts, staged_ts, id, cost.
+    order_key, final_status, user_id, restaurant_id, update_ts, staged_ts, id, cost, and
+    the columns that ``more`` names.
     First by payload time (unreadable times last), then envelope time, then staging id.
     """
     candidates = shred.final_orders(parsed_orders).where("order_key is not null")
@@ -121,7 +124,7 @@ def first_final_versions(parsed_orders: DataFrame) -> DataFrame:
         candidates,
         ["order_key"],
         [F.col("update_ts").isNull(), "update_ts", "staged_ts", "id"],
-        ["final_status", "user_id", "restaurant_id", "update_ts", "staged_ts", "id", "cost"],
+        ["final_status", "user_id", "restaurant_id", "update_ts", "staged_ts", "id", "cost", *more],
     )
 
 

@@ -666,6 +666,112 @@ PAYLOAD_PROBLEMS = (
     + ") WHERE problem IS NOT NULL GROUP BY table_name, problem"
 )
 
+CATEGORY_SALES_PER_MONTH = f"""WITH {_BASE}, listing AS (
+  SELECT rid, item._id AS pid, item.category AS category FROM menu_rows WHERE rid IS NOT NULL AND item._id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY rid, item._id ORDER BY vts DESC NULLS LAST, update_ts DESC, id DESC, position) = 1
+)
+SELECT s.restaurant_id, l.category, CAST(year(o.order_ts) AS INTEGER) AS year, CAST(month(o.order_ts) AS INTEGER) AS month,
+       CAST(sum(s.total_sum) AS DECIMAL(18,2)) AS revenue, CAST(sum(s."count") AS BIGINT) AS quantity
+FROM fact_sales s JOIN dim_orders o ON o.order_key = s.order_key AND o.order_status = 'CLOSED'
+LEFT JOIN listing l ON l.rid = s.restaurant_id AND l.pid = s.product_id
+GROUP BY ALL"""
+
+PRODUCT_PAIRS = f"""WITH {_BASE}, sold AS (
+  SELECT s.restaurant_id, s.order_key, s.product_id FROM fact_sales s
+  JOIN dim_orders o ON o.order_key = s.order_key AND o.order_status = 'CLOSED'
+),
+singles AS (SELECT restaurant_id, product_id, count(*) AS n FROM sold GROUP BY ALL),
+totals AS (SELECT restaurant_id, count(DISTINCT order_key) AS n FROM sold GROUP BY ALL),
+pairs AS (
+  SELECT a.restaurant_id, a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+  FROM sold a JOIN sold b ON a.order_key = b.order_key AND a.restaurant_id = b.restaurant_id AND a.product_id < b.product_id
+  GROUP BY ALL
+)
+SELECT p.*, a.n AS orders_a, b.n AS orders_b, CAST(orders_together * t.n AS DOUBLE) / (a.n * b.n) AS lift
+FROM pairs p JOIN totals t USING (restaurant_id)
+JOIN singles a ON a.restaurant_id = p.restaurant_id AND a.product_id = product_a
+JOIN singles b ON b.restaurant_id = p.restaurant_id AND b.product_id = product_b"""
+
+COHORTS = f"""WITH {_BASE}, active AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', order_ts) AS DATE) AS m FROM dim_orders
+  WHERE order_status = 'CLOSED' AND order_ts IS NOT NULL
+),
+first_month AS (SELECT user_id, min(m) AS cohort_month FROM active GROUP BY user_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM first_month GROUP BY cohort_month)
+SELECT cohort_month, CAST(datediff('month', cohort_month, m) AS INTEGER) AS months_since, cohort_size,
+       count(*) AS customers, count(*) / cohort_size AS retention
+FROM active JOIN first_month USING (user_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, m, cohort_size"""
+
+SALES_VS_MENU_PRICES = f"""WITH {_BASE}, history AS (SELECT * FROM ({PRICE_HISTORY}))
+SELECT s.order_key, s.product_id, s.restaurant_id, o.order_date AS ordered_at, s."count", s.price, h.price AS menu_price,
+       CAST((s.price - h.price) * s."count" AS DECIMAL(18,2)) AS overcharge
+FROM fact_sales s JOIN resolved o ON o.order_key = s.order_key
+LEFT JOIN history h ON h.restaurant_id = s.restaurant_id AND h.product_id = s.product_id
+  AND h.valid_from <= o.order_date AND o.order_date < h.valid_to"""
+
+PAID_DELIVERIES = f"""WITH {_BASE}, totals AS (SELECT order_key, CAST(sum(total_sum) AS DECIMAL(18,2)) AS order_total FROM fact_sales GROUP BY order_key)
+SELECT d.courier_id, c.courier_name, CAST(year(o.order_ts) AS INTEGER) AS settlement_year,
+       CAST(month(o.order_ts) AS INTEGER) AS settlement_month, d.delivery_id, d.order_key, o.order_ts, d.rate, d.tip_sum, t.order_total
+FROM fact_deliveries d JOIN dim_orders o ON o.order_key = d.order_key AND o.order_status = 'CLOSED'
+JOIN dim_couriers c ON c.courier_id = d.courier_id LEFT JOIN totals t ON t.order_key = d.order_key"""
+
+STAGE_TIMES_PER_RESTAURANT_MONTH = f"""WITH {_BASE}, history AS (
+  SELECT id, unnest(json_transform(object_value->'$.statuses', '[{{"status":"VARCHAR","dttm":"VARCHAR"}}]')) AS s
+  FROM {_checked('ordersystem_orders', 'object_value')}
+),
+times AS (
+  SELECT id, {", ".join(f"min(TRY_CAST(s.dttm AS TIMESTAMP)) FILTER (WHERE s.status = '{x}') AS {x}_ts" for x in ("OPEN", "COOKING", "DELIVERING", "CLOSED"))}
+  FROM history GROUP BY id
+)
+SELECT o.restaurant_id, CAST(year(update_ts) AS INTEGER) AS year, CAST(month(update_ts) AS INTEGER) AS month, count(*) AS orders,
+       avg(epoch_us(COOKING_ts) - epoch_us(OPEN_ts)) / 1e6 AS waiting_avg,
+       avg(epoch_us(DELIVERING_ts) - epoch_us(COOKING_ts)) / 1e6 AS cooking_avg,
+       avg(epoch_us(CLOSED_ts) - epoch_us(DELIVERING_ts)) / 1e6 AS travelling_avg
+FROM resolved o LEFT JOIN times USING (id)
+WHERE o.user_known AND o.restaurant_known AND o.final_status = 'CLOSED' GROUP BY ALL"""
+
+
+def _staged_before(deadline: str) -> str:
+    """Orders and sales as they were staged before each order's deadline."""
+    in_time = "l.event_id NOT IN (SELECT event_id FROM late_events)"
+    return f"""known_orders AS (
+  SELECT o.* FROM dim_orders o JOIN resolved r USING (order_key) WHERE r.staged_ts < {deadline.format(ts="o.order_ts")}
+),
+late_events AS (
+  SELECT DISTINCT l.event_id FROM lines l JOIN known_orders o ON o.order_key = l.order_key
+  JOIN bonussystem_event_arrivals a ON a.event_id = l.event_id WHERE a.staged_ts >= {deadline.format(ts="o.order_ts")}
+),{sales_cte(in_time, "_known", "known_orders")}"""
+
+
+_MEASURES = ["orders_count", "orders_total_sum", "orders_bonus_payment_sum", "orders_bonus_granted_sum", "order_processing_fee", "restaurant_reward_sum"]
+CHANGED_STATEMENTS = f"""WITH {_ALL}, {_staged_before("CAST({ts} AS DATE) + INTERVAL 1 DAY")},
+{SETTLEMENT_CTE.replace("settlement AS", "issued AS").replace("fact_sales", "fact_sales_known").replace("dim_orders", "known_orders")}
+SELECT n.restaurant_id, n.restaurant_name, n.settlement_date, {", ".join(f"o.{m} AS old_{m}, n.{m} AS new_{m}" for m in _MEASURES)}
+FROM settlement n LEFT JOIN issued o USING (restaurant_id, settlement_date)
+WHERE {" OR ".join(f"o.{m} IS DISTINCT FROM n.{m}" for m in _MEASURES)}"""
+
+_MONTH_END = "date_trunc('month', {ts}) + INTERVAL 1 MONTH"
+_KNOWN_LEDGER = LEDGER_CTE
+for _name in ("fact_sales", "dim_orders", "fact_deliveries", "order_total ", "paid ", "ledger_base", "ledger "):
+    _KNOWN_LEDGER = _KNOWN_LEDGER.replace(_name, _name.strip() + "_known" + " " * _name.endswith(" "))
+COURIER_ARREARS = f"""WITH {_ALL}, {_staged_before(_MONTH_END)},
+dim_orders_known AS (SELECT * FROM known_orders),
+fact_deliveries_known AS (
+  SELECT d.* FROM fact_deliveries d JOIN known_orders o USING (order_key)
+  LEFT JOIN (SELECT delivery_id, min(staged_ts) AS seen FROM delivery_arrivals GROUP BY delivery_id) a USING (delivery_id)
+  WHERE a.seen IS NULL OR a.seen < {_MONTH_END.format(ts="o.order_ts")}
+),
+{_KNOWN_LEDGER},
+both_sums AS (
+  SELECT courier_id, n.courier_name, settlement_year, settlement_month,
+         CAST(o.courier_order_sum + o.courier_tips_sum * 0.95 AS DECIMAL(20,4)) AS paid_reward_sum,
+         CAST(n.courier_order_sum + n.courier_tips_sum * 0.95 AS DECIMAL(20,4)) AS due_reward_sum
+  FROM ledger n LEFT JOIN ledger_known o USING (courier_id, settlement_year, settlement_month)
+)
+SELECT *, CAST(coalesce(due_reward_sum, 0) - coalesce(paid_reward_sum, 0) AS DECIMAL(20,4)) AS difference
+FROM both_sums WHERE coalesce(due_reward_sum, 0) <> coalesce(paid_reward_sum, 0)"""
+
 # Query name -> oracle statement.
 ORACLE_SQL = {
     "dim_users": USER_DIMENSION,
@@ -727,4 +833,12 @@ ORACLE_SQL = {
     "mart_settlement_incremental": SETTLEMENT_AFTER_CURSOR,
     "staging_duplicates_report": STAGED_COPIES,
     "staging_validation": PAYLOAD_PROBLEMS,
+    "restaurant_category_sales_month": CATEGORY_SALES_PER_MONTH,
+    "products_bought_together": PRODUCT_PAIRS,
+    "customer_cohort_retention": COHORTS,
+    "sales_menu_price_audit": SALES_VS_MENU_PRICES,
+    "courier_payout_statement": PAID_DELIVERIES,
+    "restaurant_stage_times_month": STAGE_TIMES_PER_RESTAURANT_MONTH,
+    "settlement_statement_reissue": CHANGED_STATEMENTS,
+    "courier_payout_arrears": COURIER_ARREARS,
 }

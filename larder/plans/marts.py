@@ -76,10 +76,12 @@ def ledger_rows(deliveries: DataFrame, orders: DataFrame, sales: DataFrame) -> D
     """Paid deliveries: of CLOSED orders with a known courier, with the order's month and total."""
     closed = closed_orders(orders).select("order_key", "order_ts")
     paid = deliveries.where("courier_id is not null and order_key is not null").select(
-        "order_key", "courier_id", "rate", "tip_sum"
+        "delivery_id", "order_key", "courier_id", "rate", "tip_sum"
     )
     rows = paid.join(closed, "order_key").join(order_totals(sales), "order_key", "left")
     return rows.select(
+        "delivery_id",
+        "order_key",
         "courier_id",
         F.year("order_ts").cast("int").alias("settlement_year"),
         F.month("order_ts").cast("int").alias("settlement_month"),

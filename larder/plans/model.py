@@ -73,7 +73,7 @@ class WarehouseModel:
 
     @cached_property
     def resolved_orders(self) -> DataFrame:
-        first = dims.first_final_versions(self.parsed_orders)
+        first = dims.first_final_versions(self.parsed_orders, ["order_date"])
         return dims.resolve_orders(first, self.users, self.restaurants)
 
     @cached_property

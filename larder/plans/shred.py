@@ -7,7 +7,7 @@ are exploded with their 1-based position; all fields of one element advance toge
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder import schemas
@@ -76,16 +76,27 @@ def menu_items(parsed_restaurants: DataFrame) -> DataFrame:
     )
 
 
-def orders(env: DataFrame, items: bool = False) -> DataFrame:
+def _stage_time(statuses: Column, stage: str) -> Column:
+    """The earliest time an order entered a stage."""
+    own = F.filter(statuses, lambda s: s["status"] == stage)
+    return F.array_min(F.transform(own, lambda s: ts_from_text(s["dttm"])))
+
+
+def orders(env: DataFrame, items: bool = False, stages: bool = False) -> DataFrame:
     """Every staged order version with typed fields.
 
     id, object_id, staged_ts (envelope time), valid, order_key, final_status, user_id,
     restaurant_id, order_date, update_ts (payload time), cost, payment, bonus_payment,
-    bonus_grant, and with ``items=True`` item_count (the items array is decoded only then).
+    bonus_grant, with ``items=True`` item_count and with ``stages=True`` stage_times (the
+    array of either is decoded only then, and only one can be asked for).
     """
     p = F.col(_P)
-    schema = schemas.ORDER if items else schemas.ORDER_HEADER
-    count = [F.coalesce(F.size(p["order_items"]), F.lit(0)).cast("int").alias("item_count")] if items else []
+    schema, more = schemas.ORDER_HEADER, []
+    if items:
+        schema, more = schemas.ORDER, [F.coalesce(F.size(p["order_items"]), F.lit(0)).cast("int").alias("item_count")]
+    elif stages:
+        times = [_stage_time(p["statuses"], stage).alias(stage) for stage in schemas.STAGES]
+        schema, more = schemas.ORDER_WITH_STATUSES, [F.struct(*times).alias("stage_times")]
     return with_parsed(env, "object_value", schema, _P).select(
         "id",
         "object_id",
@@ -101,7 +112,7 @@ def orders(env: DataFrame, items: bool = False) -> DataFrame:
         p["payment"].alias("payment"),
         p["bonus_payment"].alias("bonus_payment"),
         p["bonus_grant"].alias("bonus_grant"),
-        *count,
+        *more,
     )
 
 

@@ -20,6 +20,8 @@ OPEN_END = "2099-12-31 00:00:00"
 # Final order statuses that enter the order dimension.
 FINAL_STATUSES = ("CLOSED", "CANCELLED")
 CLOSED = "CLOSED"
+# Statuses an order passes through, in order.
+STAGES = ("OPEN", "COOKING", "DELIVERING", CLOSED)
 BONUS_TRANSACTION = "bonus_transaction"
 
 
@@ -34,6 +36,9 @@ EVENTS_ENVELOPE = T.StructType(
 )
 COURIERS_ENVELOPE = T.StructType([_s("id", T.LongType()), _s("courier_id"), _s("object_value")])
 DELIVERIES_ENVELOPE = T.StructType([_s("order_ts", TS), _s("object_value")])
+# When records reached staging, where that is logged.
+EVENT_ARRIVALS = T.StructType([_s("event_id", T.LongType()), _s("staged_ts", TS)])
+DELIVERY_ARRIVALS = T.StructType([_s("id", T.LongType()), _s("delivery_id"), _s("staged_ts", TS)])
 WF_SETTINGS = T.StructType([_s("entity_name"), _s("update_ts", TS), _s("settings")])
 
 # Payloads.
@@ -77,6 +82,8 @@ BONUS_EVENT = T.StructType(
 # Narrow variants: parse only what a consumer reads (a parse behind a generator is not
 # pruned by the optimizer, so unread arrays would still be decoded).
 ORDER_HEADER = T.StructType([f for f in ORDER.fields if f.name != "order_items"])
+STATUS_ENTRY = T.StructType([_s("status"), _s("dttm")])
+ORDER_WITH_STATUSES = T.StructType([*ORDER_HEADER.fields, _s("statuses", T.ArrayType(STATUS_ENTRY))])
 RESTAURANT_HEADER = T.StructType([f for f in RESTAURANT.fields if f.name != "menu"])
 
 COURIER = T.StructType([_s("_id"), _s("name")])

@@ -18,6 +18,8 @@ STAGING_TABLES = {
     "couriers": schemas.COURIERS_ENVELOPE,
     "deliveries": schemas.DELIVERIES_ENVELOPE,
     "wf_settings": schemas.WF_SETTINGS,
+    "bonussystem_event_arrivals": schemas.EVENT_ARRIVALS,
+    "delivery_arrivals": schemas.DELIVERY_ARRIVALS,
 }
 
 # JSON options that keep NULL fields and full microsecond times when re-serialising.

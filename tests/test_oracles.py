@@ -11,7 +11,8 @@ import pytest
 from larder import jobs
 from larder.plans import duckdb_sql as sql
 
-STAGED = ["ordersystem_users", "ordersystem_restaurants", "ordersystem_orders", "bonussystem_events", "couriers", "deliveries", "wf_settings"]
+STAGED = ["ordersystem_users", "ordersystem_restaurants", "ordersystem_orders", "bonussystem_events", "couriers", "deliveries", "wf_settings",
+          "bonussystem_event_arrivals", "delivery_arrivals"]
 
 # Every job with a DuckDB statement; job functions carry the query's name.
 ALL_CASES = sorted(sql.ORACLE_SQL)
@@ -21,6 +22,8 @@ ODD_CASES = [
     "fact_product_sales", "fact_deliveries", "mart_restaurant_settlement", "mart_courier_ledger",
     "unmatched_orders", "unmatched_sales", "unmatched_deliveries", "staging_duplicates_report",
     "user_bonus_balance", "product_price_history", "stage_couriers", "fact_deliveries_incremental",
+    "restaurant_category_sales_month", "sales_menu_price_audit", "restaurant_stage_times_month",
+    "settlement_statement_reissue", "courier_payout_arrears",
 ]
 
 
