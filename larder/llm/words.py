@@ -36,6 +36,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the byte runs that begin and end at these places."""
+    sums = np.zeros(data.size + 1, np.uint64)
+    np.cumsum(BYTE_VALUE[data] * _powers(BASE, data.size), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(INVERSE, data.size)[starts])
+
+
 def hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and len(texts) + 1 bounds of each text's words."""
     raw = [t.lower().encode("utf-8", "replace") for t in texts]
@@ -44,9 +51,7 @@ def hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     edges = np.flatnonzero(np.diff(IS_WORD[data].view(np.int8), prepend=np.int8(0)))
     starts, ends = edges[::2], edges[1::2]
-    sums = np.zeros(data.size + 1, np.uint64)
-    np.cumsum(BYTE_VALUE[data] * _powers(BASE, data.size), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(INVERSE, data.size)[starts])
+    hashes = hash_runs(data, starts, ends)
     text_starts = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw])])
     return hashes, np.searchsorted(starts, text_starts)
 

@@ -1,11 +1,12 @@
 """Trained operators and the vector search: accuracy on held-out rows, and odd rows."""
 
+import math
 import random
 import re
 
 import numpy as np
 
-from larder.llm.language_model import CLASSES, document_quality, train_language_model
+from larder.llm.language_model import _interpolated, document_quality, train_language_model
 from larder.llm.personal_data import find_by_pattern, find_spans, fit, mask_personal_data, personal_data, train_personal_data
 from larder.llm.toxicity import toxicity_scores, train_toxicity, without_toxic
 from larder.llm.vector_search import top_k
@@ -44,12 +45,23 @@ def test_toxicity_is_learned_from_labels(spark):
     assert toxicity_scores(docs, empty).where("score BETWEEN 0 AND 0.5").count() == docs.count()
 
 
-def test_language_model_is_a_distribution_and_sets_noise_apart(spark):
+def test_word_probabilities_add_up_to_one(spark):
+    chosen = random.Random(2)
+    counts = [(b, c, chosen.randint(1, 5), 9) for b in range(5, 9) for c in range(20, 40) if chosen.random() < 0.5]
+    lower = {c: (c - 10) / 390 for c in range(20, 40)}
+    assert abs(sum(lower.values()) - 1) < 1e-9
+    rows, rest = _interpolated(spark.createDataFrame(counts, "b long, c long, n long, total long"), ["b"], spark.createDataFrame([*lower.items()], "c long, p double"), ["c"])
+    rows, rest = rows.collect(), {r.gram: math.exp(r.weight) for r in rest.collect()}
+    for b in range(5, 9):
+        seen = {r.c: r for r in rows if r.b == b}
+        assert abs(sum(r.p for r in seen.values()) + rest[b] * sum(p for c, p in lower.items() if c not in seen) - 1) < 1e-9
+        assert all(abs(math.log(r.p) - r.weight - math.log(rest[b] * lower[r.c])) < 1e-9 for r in seen.values())
+
+
+def test_language_model_sets_noise_apart(spark):
     good = [". ".join(sentence(s, 12).capitalize() for s in range(k, k + 8)) for k in range(600)]
     noise = ["".join(random.Random(k).choices("%$#@*! QX9", k=600)) for k in range(10)] + ["ka ka ka ka " * 60]
     docs = documents(spark, [*good, *noise, None, ""])
-    logs, mean = train_language_model(docs.where("doc_id < 500"))
-    assert np.allclose(np.exp(logs.astype(float)).reshape(-1, CLASSES).sum(axis=1), 1, atol=1e-3) and mean < 0
     rows = {r.doc_id: r.keep for r in document_quality(docs, spark.range(500).toDF("doc_id")).collect()}
     assert np.mean([rows[i] for i in range(500, 600)]) > 0.95  # unseen text of the same kind
     assert not any(rows[i] for i in range(600, 611)) and rows[611] and rows[612]
@@ -57,6 +69,25 @@ def test_language_model_is_a_distribution_and_sets_noise_apart(spark):
     assert document_quality(docs.where("false"), spark.range(5).toDF("doc_id")).count() == 0
 
 
+def test_shuffled_words_and_noise_in_any_script_are_set_apart(spark):
+    # made-up Cyrillic words; each is followed by one of three others
+    chosen = random.Random(8)
+    words = ["".join(chosen.choices("абвгдежзиклмнопрстуя", k=6)) for _ in range(300)]
+    texts = []
+    for _ in range(500):
+        at = [chosen.randrange(300)]
+        for _ in range(150):
+            at.append((at[-1] * 7 + chosen.randrange(3)) % 300)
+        texts.append([words[i] for i in at])
+    shuffled = [chosen.sample(text, len(text)) for text in texts[400:420]]
+    noise = [["".join(chosen.choices("абвгдежзиклмнопрстуя", k=6)) for _ in range(150)] for _ in range(20)]
+    docs = documents(spark, [" ".join(text) for text in [*texts, *shuffled, *noise]])
+    rows = {r.doc_id: r.keep for r in document_quality(docs, spark.range(400).toDF("doc_id")).collect()}
+    assert np.mean([rows[i] for i in range(400, 500)]) > 0.95 and not any(rows[i] for i in range(500, 540))
+    sizes = [train_language_model(docs.where(f"doc_id < {n}"))[0].count() for n in (20, 400)]
+    assert sizes[1] > 1.5 * sizes[0]  # the model grows with the text
+
+
 #: the definitions of the kinds, searched the plain way
 PATTERNS = (
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
