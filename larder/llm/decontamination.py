@@ -9,8 +9,10 @@ pairs found are then compared exactly on their weighted shingles.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +22,20 @@ from pyspark.sql import functions as F
 from larder.llm.batches import text_slices, texts_of
 from larder.llm.words import hash_words, shingles
 
-RADIUS = 14
+RECALL = 0.9999  # share of windows at the threshold whose fingerprints are near enough to be compared
 ITEMS_AT_ONCE = 20_000
+PAIRS_AT_ONCE = 1 << 22
+
+
+def radius_for(threshold: float) -> int:
+    """The distance in bits within which `RECALL` of all pairs of this similarity lie.
+
+    Bags of equal size and similarity s have a cosine of 2s / (1 + s); each bit of their
+    fingerprints differs with a chance of their angle over pi.
+    """
+    differs = math.acos(min(1.0, 2 * threshold / (1 + threshold))) / math.pi
+    within = accumulate(math.comb(64, k) * differs**k * (1 - differs) ** (64 - k) for k in range(65))
+    return next((k for k, share in enumerate(within) if share >= RECALL), 64)
 
 
 def fingerprints(sums: np.ndarray) -> np.ndarray:
@@ -94,7 +108,7 @@ class Benchmark:
             own = np.flatnonzero(lengths == length)
             bags = [grams[starts[i] : starts[i + 1]] for i in own]
             prints = fingerprints(np.stack([signed_bits(bag).sum(axis=0) for bag in bags]))
-            self.by_length[length] = _Items(ids[own], bags, BlockIndex(prints, RADIUS))
+            self.by_length[length] = _Items(ids[own], bags, BlockIndex(prints, radius_for(threshold)))
 
     def has(self, grams: np.ndarray) -> np.ndarray:
         found = self.begun[grams >> np.uint64(42)]
@@ -119,8 +133,9 @@ class Benchmark:
             starts = np.flatnonzero(shared[per_window:] - shared[:-per_window] >= self.threshold * per_window - 1e-9)
             if not starts.size:
                 continue
-            for at in range(0, starts.size, 1 << 14):
-                self._search(grams, starts[at : at + (1 << 14)], per_window, length, items, found)
+            step = min(1 << 14, max(1, PAIRS_AT_ONCE // items.ids.size))
+            for at in range(0, starts.size, step):
+                self._search(grams, starts[at : at + step], per_window, length, items, found)
         return found
 
     def _search(self, grams: np.ndarray, starts: np.ndarray, per_window: int, length: int, items: _Items, found: dict) -> None:
