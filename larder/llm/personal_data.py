@@ -186,8 +186,7 @@ def find_spans(texts: list[str], model: SkipChainModel) -> list[list[tuple[int,
     """Per text (start, end, kind, by pattern), in order of start and kind."""
     by_pattern = [find_by_pattern(t) for t in texts]
     out = [[(*span, True) for span in spans] for spans in by_pattern]
-    # without any pattern in a document there is nothing that its tokens could repeat
-    graph = build_graph([t if spans else "" for t, spans in zip(texts, by_pattern, strict=True)], by_pattern)
+    graph = build_graph(texts, by_pattern)
     if not graph.places:
         return out
     labels = model.beliefs(graph).argmax(axis=1)
