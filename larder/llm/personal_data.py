@@ -97,8 +97,12 @@ def _shape(token: str) -> list[float]:
 
 
 def _same_entity(token: str) -> str:
-    """Equal for tokens that repeat each other: letters and digits, of an address the name part."""
-    return re.sub(r"[\W_]", "", token.split("@")[0].lower())
+    """Equal for tokens that repeat each other: letters and digits, of an address the name part.
+
+    Of a number as long as a phone number the last seven digits, with or without its codes.
+    """
+    key = re.sub(r"[\W_]", "", token.split("@")[0].lower())
+    return key[-7:] if key.isdigit() and len(key) <= 15 else key
 
 
 def build_graph(texts: list[str], spans: list[list[Span]]) -> Graph:
