@@ -193,7 +193,8 @@ def train(toxic: list[str], clean: list[str], toxic_share: float, landmarks: int
         places = [int(random.integers(1, len(w))) if len(w) > 1 else 1 for w in witnesses]
         witnesses += [w[:at] + chr(97 + int(random.integers(26))) + w[at:] for w, at in zip(witnesses, places, strict=True)]
         negatives = hard + some
-        marks = sorted(set(witnesses[: landmarks // 2])) + hard[: landmarks // 4] + some[: landmarks // 4]
+        distinct = sorted(set(witnesses))
+        marks = [distinct[i] for i in random.permutation(len(distinct))[: landmarks // 2]] + hard[: landmarks // 4] + some[: landmarks // 4]
         signs = np.concatenate([np.ones(len(witnesses)), -np.ones(len(negatives))])
         model = ToxicityModel(*_fit_machine(witnesses + negatives, signs, marks))
     values = np.concatenate([model.worst(toxic), model.worst(clean)])
