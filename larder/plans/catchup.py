@@ -26,17 +26,21 @@ from larder.schemas import CLOSED
 
 
 def cursor_before(rows: DataFrame, day: str, time: str) -> DataFrame:
-    """run_day, passed: the latest ``time`` of all rows of earlier days, for every calendar day in between."""
+    """run_day, passed: the latest ``time`` of all rows of earlier days, for every calendar day up to the one after the last."""
     per_day = rows.groupBy(F.col(day).alias("run_day")).agg(F.max(time).alias("latest"))
     days = per_day.agg(F.min("run_day").alias("a"), F.max("run_day").alias("b")).where("a is not null")
-    every_day = days.select(F.explode(F.sequence("a", F.date_add("b", 366))).alias("run_day"))
+    every_day = days.select(F.explode(F.sequence("a", F.date_add("b", 1))).alias("run_day"))
     earlier = Window.orderBy("run_day").rowsBetween(Window.unboundedPreceding, -1)
     return every_day.join(per_day, "run_day", "left").select("run_day", F.max("latest").over(earlier).alias("passed"))
 
 
 def not_passed(rows: DataFrame, cursors: DataFrame, day: str, time: str) -> DataFrame:
-    """Rows whose ``time`` is after the cursor as it stands before the run of their ``day``."""
-    joined = rows.join(F.broadcast(cursors), F.col(day) == F.col("run_day"), "left")
+    """Rows whose ``time`` is after the cursor as it stands before the run of their ``day``.
+
+    After the last day of ``cursors`` the cursor no longer moves.
+    """
+    last = cursors.agg(F.max("run_day").alias("last_run"))
+    joined = rows.crossJoin(F.broadcast(last)).join(F.broadcast(cursors), F.least(day, "last_run") == F.col("run_day"), "left").drop("last_run")
     return joined.where(F.col("passed").isNull() | (F.col(time) > F.col("passed"))).drop("run_day", "passed")
 
 
