@@ -12,10 +12,13 @@ from larder.llm.chat import conversation_digests, format_turns
 from larder.llm.decontamination import benchmark_matches
 from larder.llm.jaccard import jaccard_classes
 from larder.llm.language_model import document_quality
+from larder.llm.lexical_search import search
 from larder.llm.packing import pack_documents
 from larder.llm.pages import extract_main_text
-from larder.llm.token_counts import token_counts
+from larder.llm.periods import collapse_runs
 from larder.llm.personal_data import KINDS, personal_data, train_personal_data
+from larder.llm.shards import assign_shards
+from larder.llm.token_counts import token_counts
 from larder.llm.toxicity import toxicity_scores, train_toxicity
 from larder.llm.vector_search import top_k
 
@@ -85,3 +88,26 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
 def chat_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation formatted for training and digested from what is read back."""
     return conversation_digests(format_turns(read(spark, folder, "conversations")))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many runs of repeated words it has, the most repeated one, and digests of all runs and of the text without repeats."""
+    found = collapse_runs(docs)
+    more = lambda best, run: run["length"] * best["period"] > best["length"] * run["period"]
+    best = F.reduce(F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1))), F.try_element_at("runs", F.lit(1)), lambda best, run: F.when(more(best, run), run).otherwise(best))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), digest(lines).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"))
+    exponent = F.expr("1000 * best.length DIV best.period").alias("exponent_milli")
+    return rows.select("doc_id", "n_runs", "best.start", "best.length", "best.period", exponent, "runs_sha256", "collapsed_sha256")
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted words."""
+    return search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards along a curve through language, source and size."""
+    shards = assign_shards(read(spark, folder, "documents"))
+    return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
