@@ -12,7 +12,7 @@ import pytest
 from larder.llm.chat import conversation_digests, format_turns, read_turns, write_turn
 from larder.llm.decontamination import benchmark_matches, without_benchmark
 from larder.llm.jaccard import jaccard_classes, one_per_class
-from larder.llm.packing import best_cuts, pack_documents
+from larder.llm.packing import WordTokenizer, best_cuts, pack_documents
 from larder.llm.pages import extract_main_text, main_text
 from larder.llm.token_counts import PieceCounter, token_counts
 
@@ -114,6 +114,13 @@ def test_packing_loses_no_token_and_pads_little(spark, odd_texts):
     assert padding < 0.05 * sum(filled.values())
 
 
+def test_ids_of_every_character_equal_the_library():
+    tokenize = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for point in range(0x3000):
+        for text in (f"a{chr(point)}b", f"A {chr(point)} b", f"{chr(point)}{chr(point)}1"):
+            assert tokenize(text).tolist() == tokenize.library.encode(text, add_special_tokens=False).ids, hex(point)
+
+
 def test_best_cuts_cost_no_more_than_any_other_choice():
     from larder.llm.packing import SHORT
 
