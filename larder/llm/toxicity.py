@@ -6,14 +6,16 @@ thus stay close to their plain form. The machine works on similarities to a few
 words (Nyström), which keeps training small, and its decision function folds into one weight
 per subsequence, which scores all words of a batch by table lookups.
 
-A sentence or document is as toxic as its worst word. Labels cover whole documents, so
-training alternates between picking the worst word of each toxic document and fitting the
-machine to tell these words from those of clean documents.
+A sentence or document is judged by its worst words, since some insults are plain and others
+only show when several come together. Labels cover whole documents, so training alternates
+between picking the worst words of each toxic document and fitting the machine to tell these
+words from those of clean documents.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -30,6 +32,9 @@ DECAY = 0.75
 SHAPES = ((1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4))
 CODES = 1 << 20  # four letters of five bits
 OTHER, DROPPED = 31, 255
+WORST = 5  # different words of a text that decide on it
+CLEAN = -1.0  # the value that the machine learns to give clean words
+TELLING = 4  # toxic documents hold a telling word this many times as often as clean ones
 #: letters with accents that share a code
 ACCENTED = {"e": 28, "a": 29, "o": 29, "u": 30, "i": 30}
 
@@ -106,12 +111,15 @@ def held_subsequences(words: list[str]) -> np.ndarray:
 
 @dataclass
 class ToxicityModel:
-    """One weight per subsequence, and the logistic curve from the worst word to a probability."""
+    """One weight per subsequence, and a logistic curve for the worst word, for the second worst, and so on.
+
+    A text is toxic if any of the curves says so: one plain insult is enough, and so are
+    several words that would not be enough alone.
+    """
 
     weights: np.ndarray
     bias: float
-    slope: float = 1.0
-    offset: float = 0.0
+    curves: np.ndarray  # slope and offset for each of the worst words
 
     def word_scores(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         places = np.zeros(codes.size, np.float32)
@@ -119,23 +127,33 @@ class ToxicityModel:
             places[: grams.size] += self.weights[grams] * (valid * np.float32(weight))
         return np.add.reduceat(places, starts - 1) / word_norms(ends - starts) + self.bias if starts.size else np.zeros(0)
 
-    def worst(self, texts: list[str]) -> np.ndarray:
-        """The decision value of each text's worst word; that of no subsequence where it has none."""
+    def worst(self, texts: list[str], most: int = 1) -> np.ndarray:
+        """The decision values of each text's worst different words, one column each; CLEAN where it has no more."""
         codes, bounds = letters(texts)
         starts, ends = word_spans(codes)
-        out = np.full(len(texts), self.bias)
+        out = np.full((len(texts), most), CLEAN)
         first = np.searchsorted(starts, bounds)
         full = first[1:] > first[:-1]
-        if full.any():
-            out[full] = np.maximum.reduceat(self.word_scores(codes, starts, ends), first[:-1][full])
+        if not full.any():
+            return out
+        scores, words = self.word_scores(codes, starts, ends), np.diff(first)[full]
+        for k in range(most):
+            worst = np.maximum.reduceat(scores, first[:-1][full])
+            out[full, k] = np.where(np.isfinite(worst), worst, CLEAN)
+            scores = np.where(scores >= np.repeat(worst, words), -np.inf, scores)  # copies of a word have the same value
         return out
 
     def probability(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.worst(texts) + self.offset, -30, 30)))
+        slopes, offsets = self.curves.T
+        return 1 / (1 + np.exp(-np.clip((self.worst(texts, len(slopes)) * slopes + offsets).max(axis=1), -30, 30)))
+
+
+def _plain(word: str) -> str:
+    return "".join(filter(str.isalpha, word))
 
 
-def _fit_machine(words: list[str], signs: np.ndarray, landmarks: list[str], ridge: float = 1.0) -> tuple[np.ndarray, float]:
-    """Squared-hinge SVM on Nyström features, folded to (subsequence weights, bias)."""
+def _fit_machine(words: list[str], signs: np.ndarray, times: np.ndarray, landmarks: list[str], ridge: float = 1.0) -> tuple[np.ndarray, float]:
+    """Squared-hinge SVM on Nyström features, folded to (subsequence weights, bias); a word counts as often as `times` says."""
     columns = held_subsequences(landmarks)
     marks = word_vectors(landmarks, columns)
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
@@ -143,7 +161,7 @@ def _fit_machine(words: list[str], signs: np.ndarray, landmarks: list[str], ridg
     whiten = vectors[:, kept] / np.sqrt(values[kept])
     features = np.concatenate([word_vectors(words[i : i + 512], columns) @ marks.T for i in range(0, len(words), 512)]) @ whiten
     features = np.concatenate([features, np.ones((len(words), 1))], axis=1)
-    cost = np.where(signs > 0, max(1.0, (signs < 0).sum() / max(1, (signs > 0).sum()) / 4), 1.0)
+    cost = np.where(signs > 0, max(1.0, (signs < 0).sum() / max(1, (signs > 0).sum()) / 4), 1.0) * np.sqrt(times)
     penalty = ridge * np.eye(features.shape[1])
     penalty[-1, -1] = 1e-6
     beta, active = np.zeros(features.shape[1]), np.ones(len(words), bool)
@@ -168,26 +186,29 @@ def _first_guess(toxic: list[str], clean: list[str]) -> ToxicityModel:
             count[held_subsequences([text])] += 1
         share.append(count / max(1, len(side)))
     both = (share[0] * len(toxic) + share[1] * len(clean) + 1) / (len(toxic) + len(clean) + 2)
-    return ToxicityModel(((share[0] - share[1]) / np.sqrt(both * (1 - np.minimum(both, 0.999)))).astype(np.float32), 0.0)
+    return ToxicityModel(((share[0] - share[1]) / np.sqrt(both * (1 - np.minimum(both, 0.999)))).astype(np.float32), 0.0, np.zeros((1, 2)))
 
 
 def train(toxic: list[str], clean: list[str], toxic_share: float, landmarks: int = 300, rounds: int = 4) -> ToxicityModel:
     """Fit on the distinct words of toxic and clean documents, each a text of its words."""
     if not toxic or not clean:  # nothing to learn from: everything gets the share of toxic labels
         share = min(max(toxic_share, 1e-3), 1 - 1e-3)
-        return ToxicityModel(np.zeros(CODES, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
+        return ToxicityModel(np.zeros(CODES, np.float32), 0.0, np.array([[0.0, np.log(share / (1 - share))]]))
     random = np.random.default_rng(5)
     model = _first_guess(toxic, clean)
-    bags = [text.split() for text in toxic]
+    held = [Counter(plain for text in side for plain in {_plain(w) for w in text.split()}) for side in (toxic, clean)]
+    # words that clean documents hold too witness nothing, however much they look like an insult
+    tells = lambda w: held[0][_plain(w)] * len(clean) > TELLING * held[1][_plain(w)] * len(toxic)
+    bags = [[w for w in text.split() if tells(w)] for text in toxic]
     known = sorted({word for text in clean for word in text.split()})
     some = [known[i] for i in random.permutation(len(known))[:3000]]
     for _ in range(rounds):
-        scores = model.worst(known)
+        scores = model.worst(known)[:, 0]
         hard = [known[i] for i in np.argsort(-scores, kind="stable")[:3000]]
         usual = np.quantile(scores, 0.9995) if known else 0.0
         witnesses = []
         for bag in filter(None, bags):
-            own = model.worst(bag)
+            own = model.worst(bag)[:, 0]
             witnesses += [bag[i] for i in np.flatnonzero((own > usual) | (own == own.max()))]
         # the same words with a letter put in somewhere, as writers do to get past filters
         places = [int(random.integers(1, len(w))) if len(w) > 1 else 1 for w in witnesses]
@@ -196,17 +217,23 @@ def train(toxic: list[str], clean: list[str], toxic_share: float, landmarks: int
         distinct = sorted(set(witnesses))
         marks = [distinct[i] for i in random.permutation(len(distinct))[: landmarks // 2]] + hard[: landmarks // 4] + some[: landmarks // 4]
         signs = np.concatenate([np.ones(len(witnesses)), -np.ones(len(negatives))])
-        model = ToxicityModel(*_fit_machine(witnesses + negatives, signs, marks))
-    values = np.concatenate([model.worst(toxic), model.worst(clean)])
+        times = np.array([1] * len(witnesses) + [max(1, held[1][_plain(w)]) for w in negatives])
+        model = ToxicityModel(*_fit_machine(witnesses + negatives, signs, times, marks), np.zeros((1, 2)))
+    values = np.concatenate([model.worst(toxic, WORST), model.worst(clean, WORST)])
     is_toxic = np.concatenate([np.ones(len(toxic)), np.zeros(len(clean))])
     weight = np.where(is_toxic == 1, toxic_share / len(toxic), (1 - toxic_share) / len(clean)) * len(values)
-    x, beta = np.stack([values, np.ones_like(values)], axis=1), np.zeros(2)
+    model.curves = np.array([_curve(values[:, k], is_toxic, weight) for k in range(WORST)])
+    return model
+
+
+def _curve(values: np.ndarray, is_toxic: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Slope and offset of the logistic curve from values to the probability of toxic."""
+    x, beta, penalty = np.column_stack([values, np.ones_like(values)]), np.zeros(2), np.array([0.05, 1e-3])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        hessian = (x * (weight * p * (1 - p))[:, None]).T @ x + np.diag([0.05, 1e-3])
-        beta += np.linalg.solve(hessian, x.T @ (weight * (is_toxic - p)) - np.array([0.05, 1e-3]) * beta)
-    model.slope, model.offset = float(beta[0]), float(beta[1])
-    return model
+        hessian = (x * (weight * p * (1 - p))[:, None]).T @ x + np.diag(penalty)
+        beta += np.linalg.solve(hessian, x.T @ (weight * (is_toxic - p)) - penalty * beta)
+    return beta
 
 
 def _distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
