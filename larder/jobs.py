@@ -658,6 +658,41 @@ def courier_payout_arrears(spark: SparkSession, root: str) -> DataFrame:
     return late_arrivals.courier_payout_arrears(_model(spark, root), *arrivals)
 
 
+def facts_retry_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and deliveries staged before their order, with the run that loaded them late.
+
+    Catches up in steps of two months, each of which takes over the facts still waiting.
+    """
+    from larder.plans import waiting_facts as waiting
+
+    model, wh = _model(spark, root), _warehouse(spark, "facts_retry_daily")
+    orders = waiting.order_runs(model).checkpoint()
+    facts = {
+        "sale": (waiting.sales_by_run(model, scan_staging(spark, root, "bonussystem_event_arrivals")).checkpoint(), "product_id"),
+        "delivery": (waiting.deliveries_by_run(model, scan_staging(spark, root, "delivery_arrivals")).checkpoint(), "delivery_id"),
+    }
+    end = waiting.last_run(orders, *(rows for rows, _ in facts.values())) or _dt.date.today()
+    late = []
+    for fact, (rows, item) in facts.items():
+        for days in (120, 60, 0):
+            loaded = waiting.load_known_facts(wh, f"{fact}_facts", rows, orders, end - _dt.timedelta(days=days))
+        late.append(loaded.where("loaded_run > first_run").select(F.lit(fact).alias("fact"), "order_key", F.col(item).alias("item_key"), "first_run", "loaded_run"))
+    return late[0].unionByName(late[1])
+
+
+def feed_ingestion_catchup(spark: SparkSession, root: str) -> DataFrame:
+    """Stage everything that both feeds hold past the stored cursors; returns what was staged."""
+    from larder.plans import staging_loads
+
+    stg = _read(spark, root)
+    wh = _staging_warehouse(spark, stg, "feed_ingestion_catchup")
+    staging_loads.ingest_deliveries(wh, staging_loads.deliveries_from(stg.deliveries))
+    staging_loads.ingest_couriers(wh, staging_loads.couriers_from(stg.couriers))
+    deliveries = staging_loads.staged_delivery_pages(wh).select(F.lit("deliveries").alias("feed"), F.col("delivery_id").alias("record_key"), "order_ts", "object_value")
+    couriers = staging_loads.staged_couriers(wh).select(F.lit("couriers").alias("feed"), F.col("courier_id").alias("record_key"), F.lit(None).cast("timestamp_ntz").alias("order_ts"), "object_value")
+    return deliveries.unionByName(couriers)
+
+
 def warehouse_daily_catchup(spark: SparkSession, root: str) -> DataFrame:
     """The settlement report a day-by-day catch-up leaves, with the cursor skipping late sales."""
     from larder.plans.catchup import daily_catchup_settlement

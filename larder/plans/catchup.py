@@ -54,10 +54,10 @@ def loaded_orders(model: WarehouseModel) -> DataFrame:
 
 def loaded_sales(model: WarehouseModel, orders: DataFrame) -> DataFrame:
     """Sales that the daily runs load, with the day of the run (sale_day)."""
-    sales = model.sales.join(orders.select("order_key", "order_day"), "order_key").withColumn("event_day", F.to_date("event_ts"))
-    cursors = cursor_before(sales.where("order_day <= event_day"), "event_day", "event_ts")
-    waited = not_passed(sales.where("order_day > event_day"), cursors, "order_day", "event_ts")
-    return sales.where("order_day <= event_day").unionByName(waited).withColumn("sale_day", F.greatest("order_day", "event_day"))
+    sales = model.sales.join(orders.select("order_key", "order_day"), "order_key")
+    dated = sales.withColumn("sale_day", F.greatest("order_day", F.to_date("event_ts")))
+    # a sale that is skipped lies before the cursor already, so all sales may move it
+    return not_passed(dated, cursor_before(dated, "sale_day", "event_ts"), "sale_day", "event_ts")
 
 
 def daily_catchup_settlement(model: WarehouseModel) -> DataFrame:

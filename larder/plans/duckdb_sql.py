@@ -772,6 +772,35 @@ both_sums AS (
 SELECT *, CAST(coalesce(due_reward_sum, 0) - coalesce(paid_reward_sum, 0) AS DECIMAL(20,4)) AS difference
 FROM both_sums WHERE coalesce(due_reward_sum, 0) <> coalesce(paid_reward_sum, 0)"""
 
+FACTS_LOADED_AFTER_THEIR_ORDER = f"""WITH {_ALL},
+sale_facts AS (
+  SELECT order_key, product_id AS item_key, event_id FROM (
+    SELECT l.*, row_number() OVER (PARTITION BY l.order_key, l.product_id ORDER BY l.event_ts, l.event_id, l.position) AS rn
+    FROM lines l WHERE l.order_key IN (SELECT order_key FROM dim_orders) AND l.product_id IN (SELECT product_id FROM dim_products)
+  ) WHERE rn = 1
+),
+arrived AS (
+  SELECT 'sale' AS fact, order_key, item_key, CAST(staged_ts AS DATE) AS first_run
+  FROM sale_facts JOIN bonussystem_event_arrivals USING (event_id)
+  UNION ALL
+  SELECT 'delivery', order_key, delivery_id, CAST(min(staged_ts) AS DATE)
+  FROM fact_deliveries JOIN delivery_arrivals USING (delivery_id) WHERE order_key IS NOT NULL GROUP BY order_key, delivery_id
+)
+SELECT a.*, CAST(o.staged_ts AS DATE) AS loaded_run FROM arrived a JOIN resolved o USING (order_key)
+WHERE CAST(o.staged_ts AS DATE) > first_run"""
+
+FEED_RECORDS_AFTER_STORED_CURSORS = f"""WITH {FEED_CTE},
+latest AS (SELECT courier_id, arg_max(object_value, id) AS object_value FROM couriers GROUP BY courier_id),
+numbered AS (SELECT *, row_number() OVER (ORDER BY courier_id) AS position FROM latest),
+stored AS (
+  SELECT coalesce(max(CASE entity_name WHEN 'deliveries' THEN CAST(settings->>'$.next_load_ts' AS TIMESTAMP) END), TIMESTAMP '2022-01-01 00:00:00') AS since,
+         coalesce(max(CASE entity_name WHEN 'couriers' THEN CAST(settings->>'$.offset' AS BIGINT) END), 0) AS passed
+  FROM wf_settings
+)
+SELECT 'deliveries' AS feed, delivery_id AS record_key, order_ts, object_value FROM feed, stored WHERE order_ts >= since
+UNION ALL
+SELECT 'couriers', courier_id, NULL, object_value FROM numbered, stored WHERE position > passed"""
+
 # Query name -> oracle statement.
 ORACLE_SQL = {
     "dim_users": USER_DIMENSION,
@@ -841,4 +870,6 @@ ORACLE_SQL = {
     "restaurant_stage_times_month": STAGE_TIMES_PER_RESTAURANT_MONTH,
     "settlement_statement_reissue": CHANGED_STATEMENTS,
     "courier_payout_arrears": COURIER_ARREARS,
+    "facts_retry_daily": FACTS_LOADED_AFTER_THEIR_ORDER,
+    "feed_ingestion_catchup": FEED_RECORDS_AFTER_STORED_CURSORS,
 }

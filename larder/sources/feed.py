@@ -83,7 +83,8 @@ class PagedFeedReader(DataSourceReader):
                 "endpoint": self.options.get("endpoint"),
                 "limit": self.page,
                 "offset": self.first + page_no * self.page,
-                "sort_field": "order_ts" if self.kind == "deliveries" else "_id",
+                "sort_field": "date" if self.kind == "deliveries" else "_id",
+                "sort_direction": "asc",
             }
             if partition.start is not None:
                 params.update({"from": partition.start, "to": partition.end})
@@ -132,9 +133,16 @@ def delivery_feed(deliveries_env: DataFrame) -> DataFrame:
 
     order_ts (envelope), object_value, delivery_id, order_id, courier_id, rate, tip_sum.
     """
-    distinct = deliveries_env.select("order_ts", "object_value").distinct()
-    parsed = shred.deliveries(distinct).where("valid")
-    return parsed.select("order_ts", "object_value", "delivery_id", "order_id", "courier_id", "rate", "tip_sum")
+    return valid_records(parsed_feed(deliveries_env))
+
+
+def parsed_feed(deliveries_env: DataFrame) -> DataFrame:
+    """Distinct delivery records with their parsed fields and whether the payload is ``valid``."""
+    return shred.deliveries(deliveries_env.select("order_ts", "object_value").distinct())
+
+
+def valid_records(parsed: DataFrame) -> DataFrame:
+    return parsed.where("valid").select("order_ts", "object_value", "delivery_id", "order_id", "courier_id", "rate", "tip_sum")
 
 
 FEED_ORDER = ["order_ts", "delivery_id", "object_value"]
@@ -150,11 +158,6 @@ def feed_page(feed: DataFrame, offset: int, limit: int) -> DataFrame:
     return top_positions(feed, FEED_ORDER, offset + 1, offset + limit)
 
 
-def feed_since(feed: DataFrame, start: _dt.datetime, limit: int = DELIVERY_PAGE) -> DataFrame:
-    """The first ``limit`` records at or after ``start``, by time then delivery id."""
-    return feed.where(F.col("order_ts") >= ts_literal(start)).orderBy(*FEED_ORDER).limit(limit)
-
-
 def courier_feed(couriers_env: DataFrame) -> DataFrame:
     """One record per courier id with the payload of its latest load (largest id).
 

@@ -92,7 +92,8 @@ def _sale(number, key, at):
 
 
 def test_catchup_equals_real_daily_runs(spark):
-    # made up: a late order (b), a late sale (c), a sale before its order (d), and orders on time
+    # made up: a late order (b), a late sale (c), a sale before its order (d), orders on time, and two
+    # sales that wait (g, h), of which the later one is loaded first and moves the cursor past the other
     orders = [
         _order(1, "a", "2024-04-01 10:00:00", "2024-04-01 10:05:00"),
         _order(2, "b", "2024-04-01 09:00:00", "2024-04-02 09:00:00"),
@@ -100,8 +101,10 @@ def test_catchup_equals_real_daily_runs(spark):
         _order(4, "d", "2024-04-02 12:00:00", "2024-04-03 08:00:00"),
         _order(5, "e", "2024-04-02 11:00:00", "2024-04-02 11:05:00"),
         _order(6, "f", "2024-04-03 11:00:00", "2024-04-03 11:05:00"),
+        _order(7, "g", "2024-04-05 10:00:00", "2024-04-05 10:05:00"),
+        _order(8, "h", "2024-04-04 10:00:00", "2024-04-04 10:05:00"),
     ]
-    sales = [_sale(1, "a", "2024-04-01 10:10:00"), _sale(2, "b", "2024-04-01 10:00:00"), _sale(3, "c", "2024-04-02 10:00:00"), _sale(4, "d", "2024-04-02 12:01:00"), _sale(5, "e", "2024-04-02 13:00:00"), _sale(6, "f", "2024-04-03 12:00:00")]
+    sales = [_sale(1, "a", "2024-04-01 10:10:00"), _sale(2, "b", "2024-04-01 10:00:00"), _sale(3, "c", "2024-04-02 10:00:00"), _sale(4, "d", "2024-04-02 12:01:00"), _sale(5, "e", "2024-04-02 13:00:00"), _sale(6, "f", "2024-04-03 12:00:00"), _sale(7, "g", "2024-04-03 13:00:00"), _sale(8, "h", "2024-04-03 14:00:00")]
     base = golden.build(spark)
     early = F.lit("2024-01-01 00:00:00").cast("timestamp_ntz")
     stg = replace(
@@ -113,7 +116,7 @@ def test_catchup_equals_real_daily_runs(spark):
         deliveries=base.deliveries.limit(0),
     )
     wh = Warehouse(spark, fresh_warehouse_root(spark, "daily"))
-    for day in ("2024-04-02", "2024-04-03", "2024-04-04"):
+    for day in ("2024-04-02", "2024-04-03", "2024-04-04", "2024-04-05", "2024-04-06"):
         until = F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
         left = run_warehouse_refresh(replace(stg, orders=stg.orders.where(F.col("update_ts") < until), events=stg.events.where(F.col("event_ts") < until)), wh)
     rows = lambda df: sorted((r.restaurant_id, str(r.settlement_date), r.orders_count, r.orders_total_sum) for r in df.collect())
