@@ -292,10 +292,11 @@ def run_warehouse_refresh(stg: Staging, wh: Warehouse) -> DataFrame:
     """One increment of the whole warehouse in dependency order; returns the settlement mart."""
     loads.load_dim_users(stg, wh)
     loads.load_dim_restaurants(stg, wh)
-    loads.load_dim_timestamps(stg, wh)
+    typed = loads.type_orders(stg, wh)
+    loads.load_dim_timestamps(stg, wh, typed)
     loads.load_dim_couriers(stg, wh)
     loads.load_dim_products(stg, wh)
-    loads.load_dim_orders(stg, wh)
+    loads.load_dim_orders(stg, wh, typed)
     loads.load_fact_product_sales(stg, wh)
     loads.load_fact_deliveries(stg, wh)
     inputs = loads.stored_inputs(wh)

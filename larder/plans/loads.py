@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from larder import schemas
 from larder.functions.json import is_valid_payload
 from larder.functions.keys import surrogate_key
-from larder.operators.cursors import advance, cursor_filter
+from larder.operators.cursors import advance, cursor_filter, ts_literal
 from larder.operators.merge import change_set, except_changed, merge_additive, merge_insert_absent, merge_upsert
 from larder.plans import dimensions as dims
 from larder.plans import facts, shred
@@ -173,6 +173,29 @@ def quarantine_invalid(
     wh.append_absent("quarantine", bad.select("problem", "payload", "table_name"), ["table_name"])
 
 
+# staged orders, parsed once -------------------------------------------------
+
+
+def type_orders(stg: Staging, wh: Warehouse) -> DataFrame:
+    """Parse the order versions staged since the last run, add them to the typed table, and return all of it.
+
+    A cursor on the payload time can't skip raw envelopes, since that time is inside the
+    JSON text. Typed rows are sorted by it, so the statistics of their files let a scan skip
+    what a cursor has passed. Staging is append-only: only envelopes at or after the latest
+    typed one are read, and those of that very time are told apart by their id.
+    """
+    last = wh.cursor_ts("typed_orders")
+    batch = stg.orders if last is None else stg.orders.where(F.col("update_ts") >= ts_literal(last))
+    parsed, seen = count_invalid(shred.orders(batch))
+    schema = parsed.schema
+    if last is not None:
+        same_time = wh.read_appended("typed_orders", schema).where(F.col("staged_ts") == ts_literal(last))
+        parsed = parsed.join(same_time.select("id"), "id", "left_anti").select(*schema.fieldNames())
+    keep_invalid = lambda: quarantine_invalid(wh, "ordersystem_orders", batch, "object_value", seen)
+    _commit_append(wh, "typed_orders", parsed.sortWithinPartitions("update_ts"), "staged_ts", last, before_commit=keep_invalid)
+    return wh.read_appended("typed_orders", schema)
+
+
 # dimensions ----------------------------------------------------------------
 
 
@@ -208,10 +231,13 @@ def load_dim_restaurants(stg: Staging, wh: Warehouse) -> Load:
     return Load(wh.read_snapshot("dm_restaurants", STORED_RESTAURANTS), changes, cursor)
 
 
-def load_dim_timestamps(stg: Staging, wh: Warehouse) -> Load:
-    """Insert the final-status times of orders after the cursor that are not stored yet."""
+def load_dim_timestamps(stg: Staging, wh: Warehouse, typed: DataFrame | None = None) -> Load:
+    """Insert the final-status times of orders after the cursor that are not stored yet.
+
+    With ``typed`` (from ``type_orders``) staged payloads are not parsed again.
+    """
     cursor = wh.cursor_ts("dm_timestamps")
-    parsed = cursor_filter(shred.orders(stg.orders), "update_ts", cursor)
+    parsed = cursor_filter(shred.orders(stg.orders) if typed is None else typed, "update_ts", cursor)
     delta = dims.dim_timestamps(parsed)
     keyed = delta.select(surrogate_key("ts").alias("id"), *delta.columns)
     stored = wh.read_appended("dm_timestamps", STORED_TIMESTAMPS)
@@ -279,27 +305,29 @@ def load_dim_products(stg: Staging, wh: Warehouse, check_owners: bool = True) ->
     return Load(wh.read_snapshot("dm_products", STORED_PRODUCTS), changes, cursor)
 
 
-def load_dim_orders(stg: Staging, wh: Warehouse) -> Load:
+def load_dim_orders(stg: Staging, wh: Warehouse, typed: DataFrame | None = None) -> Load:
     """Insert the first final version of orders after the cursor; never update.
 
-    Orders whose user or restaurant is not in its dimension are returned as rejects.
+    Orders whose user or restaurant is not in its dimension are returned as rejects. With
+    ``typed`` (from ``type_orders``) staged payloads are not parsed again.
     """
-    cursor = start = wh.cursor_ts("dm_orders")
-    parsed, seen = count_invalid(shred.orders(stg.orders))
+    cursor = wh.cursor_ts("dm_orders")
+    parsed, seen = (typed, None) if typed is not None else count_invalid(shred.orders(stg.orders))
     first = dims.first_final_versions(cursor_filter(parsed, "update_ts", cursor))
     users = wh.read_snapshot("dm_users", STORED_USERS)
     restaurants = wh.read_snapshot("dm_restaurants", STORED_RESTAURANTS)
-    resolved = dims.resolve_orders(first, users, restaurants)
+    # the batch is resolved once; the inserted orders and the rejects are both taken from it
+    resolved = dims.resolve_orders(first, users, restaurants).checkpoint(eager=True)
     delta = dims.dim_orders(resolved)
     keyed = delta.select(surrogate_key("order_key").alias("id"), *delta.columns)
     stored = wh.read_appended("dm_orders", STORED_ORDERS)
     _, inserted = merge_insert_absent(stored, keyed, ["order_key"])
-    again = dims.first_final_versions(cursor_filter(shred.orders(stg.orders), "update_ts", start))
-    rejects = dims.unmatched_orders(dims.resolve_orders(again, users, restaurants))
+    rejects = dims.unmatched_orders(resolved)
 
     def keep_rest() -> None:
         wh.append_absent("retry_orders", rejects)
-        quarantine_invalid(wh, "ordersystem_orders", stg.orders, "object_value", seen)
+        if typed is None:
+            quarantine_invalid(wh, "ordersystem_orders", stg.orders, "object_value", seen)
 
     cursor = _commit_append(wh, "dm_orders", inserted, "order_ts", cursor, before_commit=keep_rest)
     return Load(wh.read_appended("dm_orders", STORED_ORDERS), inserted, cursor, rejects)
@@ -313,11 +341,11 @@ def load_fact_product_sales(stg: Staging, wh: Warehouse) -> Load:
 
     Lines whose order or product is unknown are returned as rejects.
     """
-    cursor = start = wh.cursor_ts("fct_product_sales")
+    cursor = wh.cursor_ts("fct_product_sales")
     batch = cursor_filter(stg.events, "event_ts", cursor)
     transactions = shred.bonus_events(batch.where(F.col("event_type") == schemas.BONUS_TRANSACTION))
     parsed, seen = count_invalid(transactions)
-    lines = shred.explode_lines(parsed.where("valid"))
+    lines = shred.explode_lines(parsed.where("valid")).checkpoint(eager=True)  # parsed once, for sales and rejects
     orders = wh.read_appended("dm_orders", STORED_ORDERS)
     products = wh.read_snapshot("dm_products", STORED_PRODUCTS)
     delta = facts.fact_product_sales(lines, orders, products)
@@ -335,8 +363,7 @@ def load_fact_product_sales(stg: Staging, wh: Warehouse) -> Load:
         stored = wh.read_appended("fct_product_sales", STORED_SALES)
     _, inserted = merge_insert_absent(stored, delta, ["order_key", "product_id"])
     inserted = inserted.sortWithinPartitions("order_month")
-    again = shred.bonus_lines(cursor_filter(stg.events, "event_ts", start))
-    rejects = facts.unmatched_sale_lines(facts.flag_sale_lines(again, orders, products))
+    rejects = facts.unmatched_sale_lines(facts.flag_sale_lines(lines, orders, products))
 
     def keep_rest() -> None:
         wh.append_absent("retry_sales", rejects)
@@ -360,7 +387,7 @@ def load_fact_deliveries(stg: Staging, wh: Warehouse) -> Load:
     first, read_obs = _observe(first, read_max=F.max("payload_order_ts"))
     orders = wh.read_appended("dm_orders", STORED_ORDERS)
     couriers = wh.read_snapshot("dm_couriers", STORED_COURIERS)
-    delta = facts.fact_deliveries(first, orders, couriers)
+    delta = facts.fact_deliveries(first, orders, couriers).checkpoint(eager=True)  # resolved once, for facts and rejects
     stored = wh.read_appended("fct_deliveries", STORED_DELIVERIES)
     _, inserted = merge_insert_absent(stored, delta, ["delivery_id"])
     rejects = facts.unmatched_deliveries(delta)
