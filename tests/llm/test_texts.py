@@ -151,6 +151,16 @@ def test_main_text_of_pages(spark):
     assert main_text(PAGE) == "A title First & bold text next line Last."
     plain = "<body><div class='menu'>Home</div><p>One paragraph.</p><p>Two.</p><form>Name</form></body>"
     assert main_text(plain) == "One paragraph. Two."
+    long = "long text " * 12
+    for page, text in [  # end tags left out, and short blocks beside removed parts
+        (f"<article><h1>T</h1><p class=ad>Buy<p>{long}</article>", f"T {long}"),
+        (f"<article><h1>T</h1><ul><li class='share'>tweet<ul><li>x<li>y</ul><li>{long}</ul></article>", f"T {long}"),
+        (f"<section><div class=ad>Buy</section><p>{long}", long),
+        (f"<nav>Home</nav><h1>Short</h1><div class=ad>Buy</div><p>{long}</p><div class=share>tweet</div><p>End.</p><footer>x</footer>", f"Short {long} End."),
+        (f"<table><tr><td class=sidebar>menu<td>{long}</table>", long),
+        (f"<div>Home of texts</div><article><p>Short.</p></article><p>{long * 4}</p><div>Imprint</div>", f"Short. {long * 4}"),
+    ]:
+        assert main_text(page) == " ".join(text.split())
     rows = [(1, "u", PAGE, "x"), (2, None, None, "x"), (3, "u", "", "x"), (4, "u", "<p>" + "long " * 30000, "x"), (4, "u", "<!--<p>a", "x"), (None, "u", "<a '" * 20000, "x")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, text string")).collect()
     assert [r.n_chars for r in got] == [41, 0, 0, 149999, 0, 0]
