@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -52,15 +52,19 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterato
 
 
 class Remembered(dict):
-    """Results of a function by argument; forgets them all when it holds too many."""
+    """Results of a function by argument. When it is full, those not asked for since it was last full are forgotten."""
 
     def __init__(self, function: Callable[[str], object]):
         self.function = function
+        self.earlier: dict[str, object] = {}
 
     def __missing__(self, key: str) -> object:
-        found = self.function(key)
+        found = self.earlier.get(key)
+        if found is None:
+            found = self.function(key)
         if len(key) < 64:
             if len(self) >= REMEMBERED:
+                self.earlier = dict(self)
                 self.clear()
             self[key] = found
         return found
