@@ -40,7 +40,7 @@ class WordTokenizer:
     WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
     #: special tokens, letters that lower-case by context, combining marks, numbers that are not
     #: digits, control characters, and all scripts but Latin, Greek, Cyrillic and common punctuation
-    UNUSUAL = re.compile(r"<\||[\x00-\x08\x0e-\x1f\x7f\x85\xaa\xb2\xb3\xb9\xba\xbc-\xbeİΣ\u01c4-\u01cc\u0250-\u036f\u0483-\u0489\u0530-\u200f\u2028-\u202f\u2060-\u20cf\u2100-\U0010ffff]")
+    UNUSUAL = re.compile(r"<\||[\x00-\x08\x0e-\x1f\x7f\x85\xaa\xb2\xb3\xb9\xba\xbc-\xbeİΣ\u0374\u037e\u0387\u01c4-\u01cc\u0250-\u036f\u0483-\u0489\u0530-\u200f\u2028-\u202f\u2060-\u20cf\u2100-\U0010ffff]")
     LETTERS = _byte_letters()
 
     def __init__(self, path: str):
