@@ -608,6 +608,16 @@ def stream_courier_ledger(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_menu_history(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the validity history of menu items current as restaurant versions stream in."""
+    from larder.streaming import jobs as streams
+    from larder.streaming import menu_history
+
+    plan_quickly(spark)
+    wh, checkpoint = streams.fresh_run(spark, "stream_menu_history")
+    return menu_history.stream_menu_history(streams.staged_stream(spark, root, "ordersystem_restaurants"), wh, checkpoint)
+
+
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Full validity history of each menu item's name and price across restaurant versions."""
     return reports.product_price_history(_model(spark, root).parsed_restaurants)
@@ -681,6 +691,21 @@ def facts_retry_daily(spark: SparkSession, root: str) -> DataFrame:
     return late[0].unionByName(late[1])
 
 
+def settlement_journal(spark: SparkSession, root: str) -> DataFrame:
+    """Signed entries for what each day's records changed in the restaurant settlement.
+
+    Posts all days in two runs, the second of which adds to what the first has posted.
+    """
+    from larder.plans import journal
+
+    model, wh = _model(spark, root), _warehouse(spark, "settlement_journal")
+    versions = journal.order_versions(model).checkpoint()
+    lines = journal.sale_lines(model, scan_staging(spark, root, "bonussystem_event_arrivals")).checkpoint()
+    end = versions.select("seen").union(lines.select("seen")).agg(F.max("seen")).first()[0] or _dt.date.today()
+    journal.post_settlement_changes(wh, versions, lines, end - _dt.timedelta(days=30))
+    return journal.post_settlement_changes(wh, versions, lines, end)
+
+
 def feed_ingestion_catchup(spark: SparkSession, root: str) -> DataFrame:
     """Stage everything that both feeds hold past the stored cursors; returns what was staged."""
     from larder.plans import staging_loads

@@ -802,7 +802,51 @@ UNION ALL
 SELECT 'couriers', courier_id, NULL, object_value FROM numbered, stored WHERE position > passed"""
 
 # Query name -> oracle statement.
+# Every day's settlement report built anew from what was staged by its end, then compared with the day before.
+SETTLEMENT_CHANGES_PER_DAY = f"""WITH {USERS_CTE},{RESTAURANTS_CTE},{ORDERS_V_CTE},{LINES_CTE},
+owners AS (SELECT product_id, min(restaurant_id) AS restaurant_id FROM dim_products GROUP BY product_id),
+arrivals AS (SELECT event_id, CAST(min(staged_ts) AS DATE) AS seen FROM bonussystem_event_arrivals GROUP BY event_id),
+days AS (
+  SELECT CAST(staged_ts AS DATE) AS book FROM orders_v UNION SELECT seen FROM arrivals WHERE seen IS NOT NULL
+),
+book_orders AS (
+  SELECT book, order_key, final_status, user_id, restaurant_id, update_ts AS order_ts
+  FROM days JOIN orders_v ON CAST(staged_ts AS DATE) <= book
+  WHERE final_status IN ('CLOSED', 'CANCELLED') AND order_key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY book, order_key ORDER BY update_ts NULLS LAST, staged_ts, id) = 1
+),
+closed AS (
+  SELECT book, order_key, CAST(order_ts AS DATE) AS settlement_date FROM book_orders
+  WHERE final_status = 'CLOSED' AND user_id IN (SELECT user_id FROM dim_users) AND restaurant_id IN (SELECT restaurant_id FROM dim_restaurants)
+),
+book_sales AS (
+  SELECT c.book, c.settlement_date, c.order_key, w.restaurant_id, CAST(l.quantity * l.price AS DECIMAL(18,2)) AS total, l.bonus_payment, l.bonus_grant
+  FROM closed c JOIN lines l USING (order_key) JOIN owners w USING (product_id) LEFT JOIN arrivals a ON a.event_id = l.event_id
+  WHERE a.seen IS NULL OR a.seen <= c.book
+  QUALIFY row_number() OVER (PARTITION BY c.book, c.order_key, l.product_id ORDER BY l.event_ts, l.event_id, l.position) = 1
+),
+books AS (
+  SELECT book, restaurant_id, settlement_date, count(DISTINCT order_key) AS n, coalesce(sum(total), 0) AS t, coalesce(sum(bonus_payment), 0) AS b,
+         coalesce(sum(bonus_grant), 0) AS g, coalesce(sum(total) * 0.25, 0) AS f, coalesce(sum(total) * 0.75 - sum(bonus_payment), 0) AS r
+  FROM book_sales GROUP BY ALL
+),
+every AS (SELECT book, restaurant_id, settlement_date FROM days, (SELECT DISTINCT restaurant_id, settlement_date FROM books)),
+filled AS (
+  SELECT e.*, coalesce(n, 0) AS n, coalesce(t, 0) AS t, coalesce(b, 0) AS b, coalesce(g, 0) AS g, coalesce(f, 0) AS f, coalesce(r, 0) AS r
+  FROM every e LEFT JOIN books k ON k.book = e.book AND k.restaurant_id = e.restaurant_id AND k.settlement_date IS NOT DISTINCT FROM e.settlement_date
+),
+entries AS (
+  SELECT restaurant_id, settlement_date, book AS posting_date,
+         {", ".join(f"{m} - lag({m}, 1, 0) OVER days_of AS {m}" for m in "ntbgfr")}
+  FROM filled WINDOW days_of AS (PARTITION BY restaurant_id, settlement_date ORDER BY book)
+)
+SELECT restaurant_id, settlement_date, posting_date, n AS orders_count, t AS orders_total_sum, b AS orders_bonus_payment_sum,
+       g AS orders_bonus_granted_sum, f AS order_processing_fee, r AS restaurant_reward_sum
+FROM entries WHERE n <> 0 OR t <> 0 OR b <> 0 OR g <> 0 OR f <> 0 OR r <> 0"""
+
 ORACLE_SQL = {
+    "settlement_journal": SETTLEMENT_CHANGES_PER_DAY,
+    "stream_menu_history": PRICE_HISTORY,
     "dim_users": USER_DIMENSION,
     "dim_restaurants": RESTAURANT_DIMENSION,
     "dim_products": PRODUCT_DIMENSION,
