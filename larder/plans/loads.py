@@ -25,6 +25,7 @@ from larder.functions.json import is_valid_payload
 from larder.functions.keys import surrogate_key
 from larder.operators.cursors import advance, cursor_filter, ts_literal
 from larder.operators.merge import change_set, except_changed, merge_additive, merge_insert_absent, merge_upsert
+from larder.operators.parts import PART, in_parts_of, with_part
 from larder.plans import dimensions as dims
 from larder.plans import facts, shred
 from larder.sources.staging import Staging
@@ -46,12 +47,12 @@ def _with_id(schema: T.StructType, *extra: T.StructField) -> T.StructType:
 
 
 # Stored layouts: the published columns plus a surrogate id and bookkeeping columns.
-STORED_USERS = _with_id(schemas.DIM_USERS, T.StructField("update_ts", schemas.TS))
+STORED_USERS = _with_id(schemas.DIM_USERS, T.StructField("update_ts", schemas.TS), PART)
 STORED_RESTAURANTS = _with_id(schemas.DIM_RESTAURANTS, T.StructField("update_ts", schemas.TS))
 STORED_TIMESTAMPS = _with_id(schemas.DIM_TIMESTAMPS)
 STORED_COURIERS = _with_id(schemas.DIM_COURIERS)
 STORED_PRODUCTS = _with_id(schemas.DIM_PRODUCTS)
-STORED_ORDERS = _with_id(schemas.DIM_ORDERS, T.StructField("cost", schemas.MONEY))
+STORED_ORDERS = _with_id(schemas.DIM_ORDERS, T.StructField("cost", schemas.MONEY), PART)
 STORED_SALES = T.StructType(
     list(schemas.FCT_PRODUCT_SALES.fields)
     + [
@@ -66,6 +67,7 @@ STORED_DELIVERIES = T.StructType(
         T.StructField("raw_order_id", T.StringType()),
         T.StructField("raw_courier_id", T.StringType()),
         T.StructField("staged_order_ts", schemas.TS),
+        PART,
     ]
 )
 
@@ -141,6 +143,12 @@ def _commit_append(
     return new_cursor
 
 
+def _stored_beside(wh: Warehouse, table: str, schema: T.StructType, batch: DataFrame) -> DataFrame:
+    """The stored rows in the parts that a batch's keys fall into: all that an insert check has to read."""
+    stored = wh.read_appended(table, schema)
+    return stored.where(in_parts_of(batch)) if wh.has_versions(table) else stored
+
+
 QUARANTINE_STORED = T.StructType(
     [
         T.StructField("problem", T.StringType()),
@@ -200,18 +208,25 @@ def type_orders(stg: Staging, wh: Warehouse) -> DataFrame:
 
 
 def load_dim_users(stg: Staging, wh: Warehouse) -> Load:
-    """Upsert users staged after the cursor; a match overwrites name and login, even with NULL."""
+    """Upsert users staged after the cursor; a match overwrites name and login, even with NULL.
+
+    Only the parts of the table that hold the batch's users are read and replaced. A run that
+    stops before its cursor is written merges the same users again.
+    """
     cursor = wh.cursor_ts("dm_users")
     batch = cursor_filter(stg.users, "update_ts", cursor)
     parsed, seen = count_invalid(shred.users(batch))
     delta = dims.dim_users(parsed)
-    keyed = delta.select(surrogate_key("user_id").alias("id"), *delta.columns)
-    stored = wh.read_snapshot("dm_users", STORED_USERS)
-    merged = merge_upsert(stored, keyed, ["user_id"], ["user_name", "user_login", "update_ts"], ACTION)
-    keep_invalid = lambda version: quarantine_invalid(wh, "ordersystem_users", batch, "object_value", seen)
-    if cursor is None or not batch.isEmpty():  # without new rows the stored version stays
-        cursor = _commit_snapshot(wh, "dm_users", merged, "update_ts", cursor, keep_invalid)
-    return Load(wh.read_snapshot("dm_users", STORED_USERS), dims.dim_users(shred.users(batch)), cursor)
+    keyed = with_part(delta.select(surrogate_key("user_id").alias("id"), *delta.columns), ["user_id"]).checkpoint()
+    quarantine_invalid(wh, "ordersystem_users", batch, "object_value", seen)
+    latest = keyed.agg(F.max("update_ts")).first()[0]
+    if latest is not None:
+        stored = wh.read_partitioned("dm_users", STORED_USERS).where(in_parts_of(keyed))
+        merged = merge_upsert(stored, keyed, ["user_id"], ["user_name", "user_login", "update_ts"])
+        wh.overwrite_partitions("dm_users", merged.checkpoint(), ["part"])
+        cursor = advance(cursor, latest)
+        wh.write_cursors([Cursor("dm_users", cursor, None, None)])
+    return Load(wh.read_partitioned("dm_users", STORED_USERS), keyed.select(*delta.columns), cursor)
 
 
 def load_dim_restaurants(stg: Staging, wh: Warehouse) -> Load:
@@ -247,7 +262,6 @@ def load_dim_timestamps(stg: Staging, wh: Warehouse, typed: DataFrame | None = N
         months = [r[0] for r in keyed.select(F.col("year") * 100 + F.col("month")).distinct().collect()]
         stored = stored.where((F.col("year") * 100 + F.col("month")).isin([m for m in months if m is not None]))
     _, inserted = merge_insert_absent(stored, keyed, ["ts"])
-    inserted = inserted.sortWithinPartitions("year", "month")
     cursor = _commit_append(wh, "dm_timestamps", inserted, "ts", cursor, partition_cols=["year", "month"])
     return Load(wh.read_appended("dm_timestamps", STORED_TIMESTAMPS), inserted, cursor)
 
@@ -314,13 +328,13 @@ def load_dim_orders(stg: Staging, wh: Warehouse, typed: DataFrame | None = None)
     cursor = wh.cursor_ts("dm_orders")
     parsed, seen = (typed, None) if typed is not None else count_invalid(shred.orders(stg.orders))
     first = dims.first_final_versions(cursor_filter(parsed, "update_ts", cursor))
-    users = wh.read_snapshot("dm_users", STORED_USERS)
+    users = wh.read_partitioned("dm_users", STORED_USERS)
     restaurants = wh.read_snapshot("dm_restaurants", STORED_RESTAURANTS)
     # the batch is resolved once; the inserted orders and the rejects are both taken from it
     resolved = dims.resolve_orders(first, users, restaurants).checkpoint(eager=True)
     delta = dims.dim_orders(resolved)
-    keyed = delta.select(surrogate_key("order_key").alias("id"), *delta.columns)
-    stored = wh.read_appended("dm_orders", STORED_ORDERS)
+    keyed = with_part(delta.select(surrogate_key("order_key").alias("id"), *delta.columns), ["order_key"])
+    stored = _stored_beside(wh, "dm_orders", STORED_ORDERS, keyed)
     _, inserted = merge_insert_absent(stored, keyed, ["order_key"])
     rejects = dims.unmatched_orders(resolved)
 
@@ -329,7 +343,7 @@ def load_dim_orders(stg: Staging, wh: Warehouse, typed: DataFrame | None = None)
         if typed is None:
             quarantine_invalid(wh, "ordersystem_orders", stg.orders, "object_value", seen)
 
-    cursor = _commit_append(wh, "dm_orders", inserted, "order_ts", cursor, before_commit=keep_rest)
+    cursor = _commit_append(wh, "dm_orders", inserted, "order_ts", cursor, partition_cols=["part"], before_commit=keep_rest)
     return Load(wh.read_appended("dm_orders", STORED_ORDERS), inserted, cursor, rejects)
 
 
@@ -362,7 +376,6 @@ def load_fact_product_sales(stg: Staging, wh: Warehouse) -> Load:
     else:
         stored = wh.read_appended("fct_product_sales", STORED_SALES)
     _, inserted = merge_insert_absent(stored, delta, ["order_key", "product_id"])
-    inserted = inserted.sortWithinPartitions("order_month")
     rejects = facts.unmatched_sale_lines(facts.flag_sale_lines(lines, orders, products))
 
     def keep_rest() -> None:
@@ -387,8 +400,8 @@ def load_fact_deliveries(stg: Staging, wh: Warehouse) -> Load:
     first, read_obs = _observe(first, read_max=F.max("payload_order_ts"))
     orders = wh.read_appended("dm_orders", STORED_ORDERS)
     couriers = wh.read_snapshot("dm_couriers", STORED_COURIERS)
-    delta = facts.fact_deliveries(first, orders, couriers).checkpoint(eager=True)  # resolved once, for facts and rejects
-    stored = wh.read_appended("fct_deliveries", STORED_DELIVERIES)
+    delta = with_part(facts.fact_deliveries(first, orders, couriers), ["delivery_id"]).checkpoint(eager=True)  # resolved once, for facts and rejects
+    stored = _stored_beside(wh, "fct_deliveries", STORED_DELIVERIES, delta)
     _, inserted = merge_insert_absent(stored, delta, ["delivery_id"])
     rejects = facts.unmatched_deliveries(delta)
 
@@ -396,7 +409,7 @@ def load_fact_deliveries(stg: Staging, wh: Warehouse) -> Load:
         wh.append_absent("retry_deliveries", rejects)
         quarantine_invalid(wh, "deliveries", stg.deliveries, "object_value", seen)
 
-    cursor = _commit_append(wh, "fct_deliveries", inserted, "order_ts", cursor, read_obs, before_commit=keep_rest)
+    cursor = _commit_append(wh, "fct_deliveries", inserted, "order_ts", cursor, read_obs, ["part"], before_commit=keep_rest)
     return Load(wh.read_appended("fct_deliveries", STORED_DELIVERIES), inserted, cursor, rejects)
 
 

@@ -5,8 +5,9 @@ Layout (all Parquet, written by Spark's own writers):
 * ``<root>/<table>/version=<run>/`` - dimensions are written whole as a new version per
   run (they are read while being rebuilt), facts get one version per run holding only
   the rows that run inserted;
-* ``<root>/<table>/<partition>=.../`` - marts and staging tables, where a run replaces
-  only the partitions it computed (dynamic partition overwrite);
+* ``<root>/<table>/<partition>=.../`` - marts, staging tables and dimensions split by a
+  hash of their key, where a run replaces only the partitions it computed (dynamic
+  partition overwrite);
 * ``<root>/wf_settings/`` - an append-only log of cursor rows. A table version counts
   once the cursor row naming it is written, and cursors are always written after their
   table. A run that stops half way leaves an uncommitted version that nothing reads,
@@ -45,6 +46,11 @@ class Cursor:
     version: str | None
 
 
+def _evenly(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Brings each partition's rows together before a write: one file for a small partition, several of a useful size for a large one."""
+    return df.hint("rebalance", *[F.col(c) for c in partition_cols])
+
+
 def _is_missing(error: AnalysisException) -> bool:
     """Whether a read failed because the table was never written."""
     return error.getCondition() == "PATH_NOT_FOUND"
@@ -127,7 +133,7 @@ class Warehouse:
     def write_snapshot(self, table: str, df: DataFrame, partition_cols: list[str] | None = None) -> str:
         """Write a new whole version of a table; it counts once its cursor is written."""
         version = run_stamp()
-        writer = df.write.mode("errorifexists")
+        writer = (_evenly(df, partition_cols) if partition_cols else df).write.mode("errorifexists")
         if partition_cols:
             writer = writer.partitionBy(*partition_cols)
         writer.parquet(f"{self.path(table)}/version={version}")
@@ -179,7 +185,8 @@ class Warehouse:
     def overwrite_partitions(self, table: str, df: DataFrame, partition_cols: list[str]) -> None:
         """Replace only the partitions present in ``df``; other partitions stay."""
         (
-            df.write.mode("overwrite")
+            _evenly(df, partition_cols)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_cols)
             .parquet(self.path(table))
@@ -192,7 +199,7 @@ class Warehouse:
 
     def append_rows(self, table: str, df: DataFrame, partition_cols: list[str] | None = None) -> None:
         """Plain append (quarantine, staging pages)."""
-        writer = df.write.mode("append")
+        writer = (_evenly(df, partition_cols) if partition_cols else df).write.mode("append")
         if partition_cols:
             writer = writer.partitionBy(*partition_cols)
         writer.parquet(self.path(table))

@@ -110,8 +110,8 @@ def merge_menus(wh: Warehouse, batch: DataFrame, parts: int = PARTS) -> None:
     merged = stored.join(affected, ["restaurant_id", "ts"], "left_anti").select(*MOMENTS.fieldNames()).unionByName(changed)
     # only parts with rows are replaced, so each gets a row of no restaurant in case nothing else is left in it
     merged = merged.unionByName(batch.select("part").distinct(), allowMissingColumns=True)
-    wh.overwrite_partitions(HISTORY, merged.checkpoint().hint("rebalance", F.col("part")), ["part"])
-    wh.overwrite_partitions(TIMES, versions.drop("fresh").hint("rebalance", F.col("part")), ["part"])
+    wh.overwrite_partitions(HISTORY, merged.checkpoint(), ["part"])
+    wh.overwrite_partitions(TIMES, versions.drop("fresh"), ["part"])
 
 
 def menu_history(wh: Warehouse) -> DataFrame:
