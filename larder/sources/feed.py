@@ -7,7 +7,8 @@ Two ways in:
   partitions (``mode=offset``: partition *i* of *P* reads pages *i*, *i+P*, ... until a
   page comes back empty), so executors fetch pages in parallel. The HTTP call is an
   injected function, named ``module:function`` in the ``fetch`` option, called as
-  ``fetch(kind, params) -> list[dict]``; it must be importable on executors.
+  ``fetch(kind, params) -> list[dict]``; it must be importable on executors. A condition on
+  ``order_ts`` narrows the range that is asked for. Deliveries can also be read as a stream.
 * DataFrame functions over a table of already-delivered records (``order_ts``,
   ``object_value``), for replays and for a feed that lands as files.
 """
@@ -21,7 +22,18 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    DataSourceStreamReader,
+    EqualTo,
+    Filter,
+    GreaterThan,
+    GreaterThanOrEqual,
+    InputPartition,
+    LessThan,
+    LessThanOrEqual,
+)
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from larder import schemas
@@ -50,6 +62,18 @@ def _load(path: str):
     return getattr(importlib.import_module(module), name)
 
 
+def _time_slices(start: _dt.datetime, end: _dt.datetime, parts: int) -> list[_Slice]:
+    """The half-open range in about equal slices that begin at whole seconds."""
+    step = (end - start) / parts
+    bounds = [(start + step * i).replace(microsecond=0) for i in range(parts)] + [end]
+    named = [b.strftime(FEED_TIME_FORMAT) for b in bounds]
+    return [_Slice(i, named[i], named[i + 1], 0, 1) for i in range(parts) if bounds[i] < bounds[i + 1]]
+
+
+def _feed_time(options: dict, name: str) -> _dt.datetime | None:
+    return _dt.datetime.strptime(options[name], FEED_TIME_FORMAT) if options.get(name) else None
+
+
 class PagedFeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
@@ -59,20 +83,28 @@ class PagedFeedReader(DataSourceReader):
         self.page = int(options.get("page_size", default_page))
         self.parts = int(options.get("partitions", "4"))
         self.first = int(options.get("offset", "0")) if self.mode == "offset" else 0
+        self.start, self.end = _feed_time(options, "from"), _feed_time(options, "to")
+
+    def pushFilters(self, filters: list[Filter]) -> list[Filter]:
+        """Narrow the time range by conditions on ``order_ts``; Spark still checks them on each row."""
+        second = _dt.timedelta(seconds=1)
+        for f in filters if self.mode == "range" else []:
+            if getattr(f, "attribute", None) != ("order_ts",) or not isinstance(getattr(f, "value", None), _dt.datetime):
+                continue
+            whole = f.value.replace(microsecond=0, tzinfo=None)
+            if isinstance(f, (EqualTo, GreaterThan, GreaterThanOrEqual)):
+                self.start = max(self.start or whole, whole)
+            if isinstance(f, (EqualTo, LessThan, LessThanOrEqual)):
+                end = whole if isinstance(f, LessThan) and not f.value.microsecond else whole + second
+                self.end = min(self.end or end, end)
+        return filters
 
     def partitions(self):
         if self.mode == "offset":
             return [_Slice(i, None, None, i, self.parts) for i in range(self.parts)]
-        start = _dt.datetime.strptime(self.options["from"], FEED_TIME_FORMAT)
-        end = _dt.datetime.strptime(self.options["to"], FEED_TIME_FORMAT)
-        step = (end - start) / self.parts
-        bounds = [start + step * i for i in range(self.parts)] + [end]
-        bounds = [b.replace(microsecond=0) for b in bounds]
-        return [
-            _Slice(i, bounds[i].strftime(FEED_TIME_FORMAT), bounds[i + 1].strftime(FEED_TIME_FORMAT), 0, 1)
-            for i in range(self.parts)
-            if bounds[i] < bounds[i + 1]
-        ]
+        if self.start is None or self.end is None:
+            raise ValueError("the feed needs a time range: options from and to, or conditions on order_ts")
+        return _time_slices(self.start, self.end, self.parts)
 
     def read(self, partition: _Slice) -> Iterator[tuple]:
         fetch = _load(self.options["fetch"])
@@ -101,6 +133,36 @@ class PagedFeedReader(DataSourceReader):
             page_no += partition.stripes
 
 
+class FeedStreamReader(DataSourceStreamReader):
+    """Deliveries as a stream, whose position in Spark's checkpoint is the order time before which all is read.
+
+    A batch reads the time from there to the newest record, less ``delay`` seconds. That end is
+    exclusive, so a second that may still get records waits for the next batch. A batch that
+    runs again after a stop asks for the same range.
+    """
+
+    def __init__(self, options: dict):
+        self.pages = PagedFeedReader(options)
+        if self.pages.kind != "deliveries" or self.pages.mode != "range" or self.pages.start is None:
+            raise ValueError("only deliveries can be read as a stream, by time and with the option from")
+        self.delay = _dt.timedelta(seconds=int(options.get("delay", "0")))
+
+    def initialOffset(self) -> dict:
+        return {"until": self.pages.start.strftime(FEED_TIME_FORMAT)}
+
+    def latestOffset(self) -> dict:
+        params = {"endpoint": self.pages.options.get("endpoint"), "limit": 1, "offset": 0, "sort_field": "date", "sort_direction": "desc"}
+        times = [_dt.datetime.fromisoformat(r["order_ts"]) - self.delay for r in _load(self.pages.options["fetch"])("deliveries", params)]
+        return {"until": max([self.pages.start, *times]).strftime(FEED_TIME_FORMAT)}
+
+    def partitions(self, start: dict, end: dict) -> list[_Slice]:
+        first, last = (_dt.datetime.strptime(offset["until"], FEED_TIME_FORMAT) for offset in (start, end))
+        return _time_slices(first, last, self.pages.parts)
+
+    def read(self, partition: _Slice) -> Iterator[tuple]:
+        return self.pages.read(partition)
+
+
 class PagedFeedSource(DataSource):
     """``spark.read.format("larder_feed")``: a paged REST feed read by parallel partitions.
 
@@ -108,6 +170,9 @@ class PagedFeedSource(DataSource):
     (range or offset), ``from``/``to`` (half-open, ``yyyy-MM-dd HH:mm:ss``; range mode),
     ``offset`` (records to skip, to resume a drain; offset mode), ``partitions``, ``page_size``. Every page is requested with an offset inside its
     slice, so records sharing the last second of a full page are never skipped.
+
+    In range mode, conditions on ``order_ts`` narrow the range and can stand in for ``from`` and
+    ``to``. ``spark.readStream`` reads deliveries from ``from`` on; see ``FeedStreamReader``.
     """
 
     @classmethod
@@ -120,8 +185,13 @@ class PagedFeedSource(DataSource):
     def reader(self, schema):
         return PagedFeedReader(self.options)
 
+    def streamReader(self, schema):
+        return FeedStreamReader(self.options)
+
 
 def register_feed_source(spark) -> None:
+    """Make ``larder_feed`` known to a session, and let conditions reach it."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(PagedFeedSource)
 
 

@@ -4,8 +4,11 @@ import json
 
 from pyspark.sql import functions as F
 
+from larder.config import fresh_warehouse_root, shared_folder
 from larder.operators.positions import top_positions, with_positions
 from larder.sources.feed import register_feed_source
+from larder.sources.store import Warehouse
+from larder.streaming.jobs import stream_stage_deliveries
 
 
 def _write_feed(path, n_seconds=3, per_second=51):
@@ -64,3 +67,40 @@ def test_positions_are_exact_and_distributed(spark):
     page = top_positions(df, ["k"], 101, 150).collect()
     assert sorted(r["position"] for r in page) == list(range(101, 151))
     assert all(r["position"] == r["k"] + 1 for r in page)
+
+
+def _feed(reader, path):
+    return reader.format("larder_feed").option("fetch", "tests.feed_stub:fetch").option("endpoint", str(path)).option("partitions", "2")
+
+
+def test_a_condition_on_the_order_time_sets_the_range_of_the_requests(spark, tmp_path):
+    path = tmp_path / "feed.jsonl"
+    _write_feed(path, n_seconds=9)
+    register_feed_source(spark)
+    ranges = {
+        "order_ts >= timestamp_ntz '2024-04-01 10:00:03' AND order_ts < timestamp_ntz '2024-04-01 10:00:05'": ("10:00:03", "10:00:05", 102),
+        "order_ts > timestamp_ntz '2024-04-01 10:00:03' AND order_ts <= timestamp_ntz '2024-04-01 10:00:05'": ("10:00:03", "10:00:06", 102),
+        "order_ts = timestamp_ntz '2024-04-01 10:00:04' AND key <> 'd04000'": ("10:00:04", "10:00:05", 50),
+    }
+    for condition, (start, end, rows) in ranges.items():
+        asked = tmp_path / "feed.jsonl.asked"
+        asked.write_text("")
+        assert len(_feed(spark.read, path).load().where(condition).collect()) == rows
+        bounds = [line.split(",") for line in asked.read_text().split("\n") if line]
+        assert min(b[0] for b in bounds)[11:] == start and max(b[1] for b in bounds)[11:] == end
+
+
+def test_the_feed_is_streamed_in_batches_with_restarts(spark, tmp_path):
+    path = tmp_path / "feed.jsonl"
+    register_feed_source(spark)
+    wh = Warehouse(spark, fresh_warehouse_root(spark, "feed_stream"))
+    checkpoint = f"{shared_folder(spark)}/larder/test-streams/feed-{tmp_path.name}"
+    for seconds in (0, 3, 3, 7):  # nothing yet, a first part, nothing new, the rest
+        rows = _write_feed(path, n_seconds=seconds)
+        stream = _feed(spark.readStream, path).option("from", "2024-04-01 10:00:00").option("page_size", "20").load()
+        staged = stream_stage_deliveries(stream, wh, checkpoint)
+        # the newest second may still get records, so it waits
+        expected = sorted(r["delivery_id"] for r in rows if r["order_ts"] < rows[-1]["order_ts"])
+        assert sorted(r.delivery_id for r in staged.collect()) == expected
+    asked = (tmp_path / "feed.jsonl.asked").read_text().split()
+    assert not any(line.endswith("10:00:07") for line in asked)
