@@ -132,7 +132,7 @@ def _commit_append(
     stats = _observed(obs)
     if not stats:
         # metrics unavailable: count what was written instead
-        written = wh.spark.read.parquet(wh.version_path(entity, version))
+        written = wh.spark.read.schema(inserted.schema).parquet(wh.version_path(entity, version))
         row = written.agg(F.count(F.lit(1)).alias("rows"), F.max(ts_col).alias("batch_max")).first()
         stats = {"rows": row["rows"], "batch_max": row["batch_max"]}
     batch_max = (_observed(read_obs).get("read_max") if read_obs else None) or stats.get("batch_max")
