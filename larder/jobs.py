@@ -346,6 +346,11 @@ def user_bonus_balance(spark: SparkSession, root: str) -> DataFrame:
     return reports.user_bonus_balance(_read(spark, root).events)
 
 
+def bonus_liability_ageing(spark: SparkSession, root: str) -> DataFrame:
+    """Per loyalty user and month: bonuses granted, and how much of them is unspent."""
+    return reports.bonus_liability_ageing(_read(spark, root).events)
+
+
 def restaurant_delivery_rating_month(spark: SparkSession, root: str) -> DataFrame:
     """Delivery volume and customer rating per restaurant and month."""
     m = _model(spark, root)

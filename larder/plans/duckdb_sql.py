@@ -419,6 +419,30 @@ SELECT user_id, count(*) AS transactions, CAST(sum(g) AS DECIMAL(18,2)) AS grant
        CAST(sum(g) - sum(p) AS DECIMAL(18,2)) AS balance
 FROM per_event WHERE user_id IS NOT NULL GROUP BY user_id"""
 
+# Each grant line takes the part of the user's spending that older grants leave, line by line.
+UNSPENT_BONUSES_BY_MONTH = f"""
+WITH ev AS (
+  SELECT DISTINCT event_ts, event_value FROM {_checked('bonussystem_events', 'event_value')}
+  WHERE event_type = 'bonus_transaction' AND {_valid('event_value')}
+),
+lines AS (
+  SELECT event_ts, event_value->>'$.user_id' AS user_id,
+         unnest(json_transform(event_value->'$.product_payments', '[{{"bonus_payment":"DECIMAL(14,2)","bonus_grant":"DECIMAL(14,2)"}}]')) AS l
+  FROM ev
+),
+moves AS (
+  SELECT user_id, event_ts, unnest([l.bonus_grant, -l.bonus_payment]) AS amount FROM lines WHERE user_id IS NOT NULL
+),
+spending AS (SELECT user_id, coalesce(-sum(amount) FILTER (WHERE amount < 0), 0) AS spent FROM moves GROUP BY user_id),
+grants AS (
+  SELECT user_id, event_ts, amount,
+         coalesce(sum(amount) OVER (PARTITION BY user_id ORDER BY event_ts, amount ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS older
+  FROM moves WHERE amount > 0
+)
+SELECT user_id, CAST(date_trunc('month', event_ts) AS DATE) AS grant_month, CAST(sum(amount) AS DECIMAL(18,2)) AS granted,
+       CAST(sum(amount - least(amount, greatest(spent - older, 0))) AS DECIMAL(18,2)) AS unspent
+FROM grants JOIN spending USING (user_id) GROUP BY ALL"""
+
 DELIVERY_RATINGS_PER_RESTAURANT_MONTH = f"""WITH {_BASE}
 SELECT o.restaurant_id, CAST(year(o.order_ts) AS INTEGER) AS year, CAST(month(o.order_ts) AS INTEGER) AS month,
        count(*) AS deliveries, count(d.rate) AS rated, avg(d.rate) AS rate_avg, count(*) FILTER (WHERE d.rate <= 2) AS low_rated
@@ -884,6 +908,7 @@ ORACLE_SQL = {
     "top_products_per_restaurant_month": TOP_THREE_PRODUCTS,
     "user_order_summary": CUSTOMER_SUMMARY,
     "user_bonus_balance": LOYALTY_BALANCES,
+    "bonus_liability_ageing": UNSPENT_BONUSES_BY_MONTH,
     "restaurant_delivery_rating_month": DELIVERY_RATINGS_PER_RESTAURANT_MONTH,
     "restaurant_current_menu": CURRENT_MENUS,
     "order_sales_reconciliation": ORDER_COST_VS_SALES,

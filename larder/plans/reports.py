@@ -136,19 +136,20 @@ def user_order_summary(orders: DataFrame, sales: DataFrame, users: DataFrame) ->
 
 def _array_sum(array_col: str, field: str) -> F.Column:
     """Exact sum of one decimal field over an array of structs, without exploding it."""
+    return _array_total(array_col, f"coalesce(x.{field}, 0)")
+
+
+def _array_total(array_col: str, value: str) -> F.Column:
+    """Exact sum of an SQL expression over the elements ``x`` of an array."""
     zero = "cast(0 as decimal(38,2))"
     return F.expr(
         f"aggregate(coalesce({array_col}, array()), {zero}, "
-        f"(acc, x) -> cast(acc + coalesce(x.{field}, 0) as decimal(38,2)))"
+        f"(acc, x) -> cast(acc + {value} as decimal(38,2)))"
     )
 
 
-def user_bonus_balance(events_env: DataFrame) -> DataFrame:
-    """Per loyalty user: distinct bonus transactions, bonuses granted and spent, and the balance.
-
-    Re-sent copies (same time and payload) count once. Lines are summed inside each
-    event, so no explode or second shuffle is needed.
-    """
+def _bonus_transactions(events_env: DataFrame) -> DataFrame:
+    """Parsed bonus transactions of known users; re-sent copies (same time and payload) count once."""
     distinct_events = (
         events_env.where(F.col("event_type") == schemas.BONUS_TRANSACTION)
         .select("event_ts", "event_value")
@@ -156,8 +157,37 @@ def user_bonus_balance(events_env: DataFrame) -> DataFrame:
         .withColumn("id", F.lit(None).cast("long"))
         .withColumn("event_type", F.lit(schemas.BONUS_TRANSACTION))
     )
-    parsed = shred.bonus_events(distinct_events).where("valid and user_id is not null")
-    per_event = parsed.select(
+    return shred.bonus_events(distinct_events).where("valid and user_id is not null")
+
+
+def bonus_liability_ageing(events_env: DataFrame) -> DataFrame:
+    """Per loyalty user and month of grants: what was granted, and what is still unspent.
+
+    All spending uses up a user's oldest grants first. A negative grant is spending and
+    negative spending a grant. Events are summed to one row per user and month before
+    months are put in order.
+    """
+    grant, payment = "coalesce(x.bonus_grant, 0)", "coalesce(x.bonus_payment, 0)"
+    per_event = _bonus_transactions(events_env).select(
+        "user_id",
+        F.trunc("event_ts", "month").alias("grant_month"),
+        _array_total("product_payments", f"greatest({grant}, 0) + greatest(-{payment}, 0)").alias("granted"),
+        _array_total("product_payments", f"greatest({payment}, 0) + greatest(-{grant}, 0)").alias("spent"),
+    )
+    months = per_event.groupBy("user_id", "grant_month").agg(as_total(F.sum("granted")).alias("granted"), as_total(F.sum("spent")).alias("spent"))
+    user = Window.partitionBy("user_id")
+    so_far = F.sum("granted").over(user.orderBy("grant_month").rowsBetween(Window.unboundedPreceding, 0))
+    left = months.withColumn("left", so_far - F.sum("spent").over(user)).where("granted > 0")
+    return left.select("user_id", "grant_month", "granted", as_total(F.greatest(F.least("left", "granted"), F.lit(0))).alias("unspent"))
+
+
+def user_bonus_balance(events_env: DataFrame) -> DataFrame:
+    """Per loyalty user: distinct bonus transactions, bonuses granted and spent, and the balance.
+
+    Re-sent copies (same time and payload) count once. Lines are summed inside each
+    event, so no explode or second shuffle is needed.
+    """
+    per_event = _bonus_transactions(events_env).select(
         "user_id",
         _array_sum("product_payments", "bonus_grant").alias("granted"),
         _array_sum("product_payments", "bonus_payment").alias("spent"),

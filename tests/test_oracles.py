@@ -24,7 +24,7 @@ ODD_CASES = [
     "user_bonus_balance", "product_price_history", "stage_couriers", "fact_deliveries_incremental",
     "restaurant_category_sales_month", "sales_menu_price_audit", "restaurant_stage_times_month",
     "settlement_statement_reissue", "courier_payout_arrears", "facts_retry_daily", "feed_ingestion_catchup",
-    "settlement_journal", "stream_menu_history",
+    "settlement_journal", "stream_menu_history", "bonus_liability_ageing",
 ]
 
 
