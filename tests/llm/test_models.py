@@ -5,8 +5,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
-from larder.llm.language_model import _interpolated, document_quality, train_language_model
+from larder.llm import language_model
+from larder.llm.language_model import _document_grams, _interpolated, _sum_up, document_quality, train_language_model, trigrams
 from larder.llm.personal_data import find_by_pattern, find_spans, fit, mask_personal_data, personal_data, train_personal_data
 from larder.llm.toxicity import toxicity_scores, train_toxicity, without_toxic
 from larder.llm.vector_search import top_k
@@ -88,6 +90,32 @@ def test_shuffled_words_and_noise_in_any_script_are_set_apart(spark):
     assert sizes[1] > 1.5 * sizes[0]  # the model grows with the text
 
 
+def test_document_ngrams_travel_in_one_row_for_each_shard():
+    texts = [sentence(k, 5 + k) for k in range(40)] + ["ka ka ka ka " * 20, None, ""]
+    packed = pa.Table.from_batches(_document_grams(4)([pa.record_batch({"row": range(len(texts)), "text": texts})]))
+    assert packed["shard"].to_pylist() == [0, 1, 2, 3]
+    grams = {g for part in packed["grams"].to_pylist() for g in part}
+    assert len(grams) == sum(map(len, packed["grams"].to_pylist()))
+    weights = pa.table({"gram": [*grams], "weight": [1.0] * len(grams), "without": [0.5] * len(grams)})
+    sums = np.zeros((len(texts), 4))
+    for k in range(4):
+        for row, *values in zip(*_sum_up(packed[k : k + 1], weights).to_pydict().values(), strict=True):
+            sums[row] += values
+    for row, text in enumerate(texts):
+        a, _, c, _ = trigrams([text or ""])
+        uses = c.size + bool(c.size) + c.size + np.count_nonzero(a)  # words, the beginning, pairs and triples
+        assert sums[row].tolist() == [uses, uses / 2, c.size, bool(c.size)]
+
+
+def test_quality_is_the_same_with_any_number_of_shards(spark, monkeypatch):
+    docs = documents(spark, [*(sentence(k % 90, 30) for k in range(100)), None, ""])
+    found = []
+    for size in (1 << 20, 500):
+        monkeypatch.setattr(language_model, "SHARD_BYTES", size)
+        found.append({r.doc_id: (r.perplexity, r.lowest, r.highest) for r in document_quality(docs, spark.range(60).toDF("doc_id")).collect()})
+    assert len(found[0]) == 102 and all(np.allclose(found[0][k], found[1][k], rtol=1e-9) for k in found[0])
+
+
 #: the definitions of the kinds, searched the plain way
 PATTERNS = (
     r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
